@@ -193,3 +193,57 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     cols = list(CELL_KEYS) + [c for c in OBSERVATION_COLUMNS if c not in CELL_KEYS]
     both = current.select(*OBSERVATION_COLUMNS).unionByName(updates.select(*OBSERVATION_COLUMNS))
     return latest_observation_per_cell(both).select(*cols)
+
+
+_COLS_SQL = ", ".join(OBSERVATION_COLUMNS)
+_ZONE_SQL = "lower(regexp_replace(zone_type, '^\\s+|\\s+$', '', 'g'))"
+
+
+def _nan_sql(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+CONFORM_RECORDS_SQL = "SELECT " + ", ".join(
+    f"{_ZONE_SQL} AS zone_type"
+    if c == "zone_type"
+    else f"{_nan_sql(c)} AS {c}"
+    if c in DOUBLE_COLUMNS
+    else "coalesce(scrape_success, false) AS scrape_success"
+    if c == "scrape_success"
+    else c
+    for c in OBSERVATION_COLUMNS
+) + " FROM observations"
+
+SUCCESSFUL_OBSERVATIONS_SQL = f"SELECT {_COLS_SQL} FROM observations WHERE scrape_success"
+FILTER_OBSERVATIONS_SQL = f"SELECT {_COLS_SQL} FROM observations"
+TAG_SIDE_SQL = """
+SELECT platform, address_label, product_name, scrape_timestamp, scrape_success,
+       platform IS NOT DISTINCT FROM 'Prontito' AS is_focal
+FROM observations"""
+DEDUPE_OBSERVATIONS_SQL = f"SELECT DISTINCT {_COLS_SQL} FROM observations"
+VALIDATE_OBSERVATIONS_SQL = f"""
+WITH o AS (
+  SELECT platform, address_label, product_name, scrape_timestamp, coalesce(scrape_success, false) AS ok,
+         {_nan_sql('product_price')} AS p, {_nan_sql('total_final_price')} AS t,
+         coalesce({_nan_sql('delivery_fee')}, 0) + coalesce({_nan_sql('service_fee')}, 0) AS fees,
+         {_ZONE_SQL} AS z
+  FROM observations)
+SELECT platform, address_label, product_name, scrape_timestamp, 'null_platform' AS rule FROM o WHERE platform IS NULL
+UNION ALL SELECT platform, address_label, product_name, scrape_timestamp, 'success_without_price' FROM o
+  WHERE ok AND p IS NULL
+UNION ALL SELECT platform, address_label, product_name, scrape_timestamp, 'price_without_success' FROM o
+  WHERE p IS NOT NULL AND NOT ok
+UNION ALL SELECT platform, address_label, product_name, scrape_timestamp, 'total_mismatch' FROM o
+  WHERE p IS NOT NULL AND (t IS NULL OR abs(t - (p + fees)) > 0.005)
+UNION ALL SELECT platform, address_label, product_name, scrape_timestamp, 'unknown_zone' FROM o
+  WHERE z IS NULL OR z NOT IN ('wealthy', 'middle', 'popular')
+"""
+LATEST_OBSERVATION_PER_CELL_SQL = """
+SELECT platform, address_label, product_name, city, zone_type, product_id, product_price, delivery_fee,
+       service_fee, estimated_delivery_minutes, active_promotions, total_final_price, restaurant_name,
+       scrape_timestamp, scrape_success, error_message
+FROM (SELECT DISTINCT * FROM observations WHERE platform IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY platform, address_label, product_name
+                           ORDER BY scrape_timestamp DESC, scrape_success DESC,
+                                    product_price DESC NULLS LAST, error_message ASC NULLS LAST) = 1
+"""
