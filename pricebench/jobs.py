@@ -11,15 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
+from pyspark.sql import functions as F
+
+from pricebench.operators import assemble as AS
 from pricebench.operators import compare as C
+from pricebench.operators import extract as X
 from pricebench.operators import insights as I
 from pricebench.operators import normalize as N
 from pricebench.operators import observations as O
 from pricebench.operators import report as R
 from pricebench.plans import analysis as A
-from pricebench.schema import DEFAULT_FOCAL
+from pricebench.schema import DEFAULT_FOCAL, OBSERVATION_COLUMNS
+from pricebench.session import new_work_dir
+from pricebench.sources import exports as EX
 from pricebench.sources import records as RR
-from pricebench.sources.tables import read_observations, read_table
+from pricebench.sources.tables import read_observations, read_table, table_stream_path
+from pricebench.streaming import ingest as SI
+from pricebench.streaming import observations as SO
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +168,6 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.dedupe_observations(_obs(spark, data_dir))
 
 
-def latest_observation_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.latest_observation_per_cell(_obs(spark, data_dir))
-
-
 # Report tables
 def with_display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.with_display_labels(C.zone_comparison(_obs(spark, data_dir)))
@@ -225,3 +231,178 @@ def normalize_service_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.with_totals(read_table(spark, data_dir, "offer_texts"))
+
+
+# Checks and merges that store their result
+def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes clean rows and rule violations apart; returns the violations as stored."""
+    out = new_work_dir(spark, "validate_observations")
+    obs = _obs(spark, data_dir)
+    O.clean_rows(obs).write.mode("overwrite").parquet(os.path.join(out, "clean"))
+    O.validate_observations(obs).write.mode("overwrite").parquet(os.path.join(out, "violations"))
+    return spark.read.parquet(os.path.join(out, "violations"))
+
+
+def latest_observation_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the observations into a current-per-cell table and returns it as stored."""
+    out = new_work_dir(spark, "current_cells")
+    empty = spark.createDataFrame([], _obs(spark, data_dir).schema)
+    O.merge_latest(empty, _obs(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def ingest_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conforms landed records, writing the observation table and the quarantine."""
+    out = new_work_dir(spark, "ingest_raw_records")
+    accepted, quarantine = RR.ingest_raw_records(read_table(spark, data_dir, "raw_records"))
+    accepted.write.mode("overwrite").parquet(os.path.join(out, "observations"))
+    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return spark.read.parquet(os.path.join(out, "observations"))
+
+
+def ingest_raw_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the landed records into a new observation table and returns it."""
+    out = new_work_dir(spark, "ingest_stream")
+    stream = SI.record_stream(spark, table_stream_path(data_dir, "raw_records"))
+    SI.run_ingest(stream, out, os.path.join(out, "_checkpoint"))
+    return SI.read_ingested(spark, out)
+
+
+def combine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted, _ = RR.ingest_raw_records(read_table(spark, data_dir, "raw_records"))
+    return AS.combine_batches(_obs(spark, data_dir), accepted.drop("record_id"))
+
+
+def fallback_if_no_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AS.fallback_if_no_success(_obs(spark, data_dir), DEFAULT_FOCAL, "Comal Express")
+
+
+# Exports
+def write_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "json_export")
+    EX.write_json(_obs(spark, data_dir), out)
+    return EX.read_json(spark, out)
+
+
+def write_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "csv_export")
+    EX.write_csv(_obs(spark, data_dir), out)
+    return EX.read_csv(spark, out)
+
+
+def write_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "by_platform")
+    EX.write_by_platform(_obs(spark, data_dir), out)
+    return EX.records_per_platform(spark, out)
+
+
+def save_combined_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the per-platform batches as one JSON output, one CSV export and one
+    JSON output per platform; returns every row with its platform_slug as written."""
+    out = new_work_dir(spark, "combined_results")
+    obs = _obs(spark, data_dir)
+    slugs = F.col("platform")
+    batches = [obs.where(slugs.isNotNull()), obs.where(slugs.isNull())]
+    combined = AS.combine_batches(*batches)
+    EX.write_json(combined, os.path.join(out, "combined_json"))
+    EX.write_csv(combined, os.path.join(out, "combined_csv"))
+    EX.write_by_platform(combined, os.path.join(out, "by_platform"))
+    return EX.read_by_platform(spark, os.path.join(out, "by_platform")).select(*OBSERVATION_COLUMNS, "platform_slug")
+
+
+def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every report table as Parquet; returns (table_name, path, rows) as stored."""
+    out = new_work_dir(spark, "report_tables")
+    tables = A.report_tables(_obs(spark, data_dir), read_table(spark, data_dir, "insight_templates"))
+    return A.publish(spark, tables, out)
+
+
+# Collection from stored pages
+def collection_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AS.collection_grid(
+        read_table(spark, data_dir, "platforms"),
+        read_table(spark, data_dir, "addresses"),
+        read_table(spark, data_dir, "products"),
+    )
+
+
+def failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AS.failure_rows(
+        read_table(spark, data_dir, "snapshots"),
+        read_table(spark, data_dir, "addresses"),
+        read_table(spark, data_dir, "products"),
+    )
+
+
+def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.page_elements(read_table(spark, data_dir, "snapshots"))
+
+
+def _chosen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.match_selectors(
+        X.page_elements(read_table(spark, data_dir, "snapshots")),
+        read_table(spark, data_dir, "selector_rules"),
+        read_table(spark, data_dir, "products"),
+    )
+
+
+def match_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _chosen(spark, data_dir)
+
+
+def extract_delivery_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.extract_delivery_info(_chosen(spark, data_dir))
+
+
+def extract_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    ok = read_table(spark, data_dir, "snapshots").where(F.col("status") == "ok")
+    return X.extract_offers(
+        ok, _chosen(spark, data_dir), read_table(spark, data_dir, "products"), read_table(spark, data_dir, "platforms")
+    )
+
+
+def assemble_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.observations_from_pages(
+        read_table(spark, data_dir, "snapshots"),
+        read_table(spark, data_dir, "selector_rules"),
+        read_table(spark, data_dir, "addresses"),
+        read_table(spark, data_dir, "products"),
+        read_table(spark, data_dir, "platforms"),
+    )
+
+
+def collect_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages to saved observation rows, end to end; returns them as stored."""
+    out = new_work_dir(spark, "collected")
+    rows = assemble_observations(spark, data_dir)
+    platforms = read_table(spark, data_dir, "platforms").where(F.col("enabled")).select(F.col("name").alias("platform"))
+    rows = rows.join(F.broadcast(platforms), "platform", "left_semi")
+    EX.write_by_platform(rows.select(*OBSERVATION_COLUMNS), os.path.join(out, "by_platform"))
+    rows.write.mode("overwrite").parquet(os.path.join(out, "observations"))
+    return spark.read.parquet(os.path.join(out, "observations"))
+
+
+# Streams
+def _observation_source(data_dir: str) -> str:
+    return table_stream_path(data_dir, "observations")
+
+
+def _run_stream(spark: SparkSession, name: str, aggregate: DataFrame) -> DataFrame:
+    out = new_work_dir(spark, name)
+    SO.run_complete(aggregate, os.path.join(out, "result"), os.path.join(out, "_checkpoint"))
+    return spark.read.parquet(os.path.join(out, "result"))
+
+
+def streaming_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = SO.observation_stream(spark, _observation_source(data_dir))
+    return _run_stream(spark, "stream_price_comparison", SO.price_comparison_stream(stream))
+
+
+def streaming_promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = SO.observation_stream(spark, _observation_source(data_dir))
+    return _run_stream(spark, "stream_promotion_summary", SO.promotion_summary_stream(stream))
+
+
+def streaming_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = SO.observation_stream(spark, _observation_source(data_dir))
+    return _run_stream(spark, "stream_hourly_coverage", SO.hourly_coverage_stream(stream))

@@ -86,3 +86,31 @@ def dashboard_view(
     tables = {"facet_values": C.facet_values(obs)}
     tables.update(report_tables(chosen, templates, focal))
     return tables
+
+
+def publish(spark, tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Writes each table to ``path/<name>`` as Parquet and returns an index of
+    (table_name, path, rows) read back from what was written."""
+    import os
+
+    index = None
+    for name, df in tables.items():
+        target = os.path.join(path, name)
+        df.write.mode("overwrite").parquet(target)
+        part = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(target).alias("path"), "rows"
+        )
+        index = part if index is None else index.unionByName(part)
+    return index
+
+
+def observations_from_pages(snapshots, rules, addresses, products, platforms) -> DataFrame:
+    """Observation rows (with visit_id) from stored pages: extraction, then assembly."""
+    from pricebench.operators import assemble as AS
+    from pricebench.operators import extract as X
+
+    chosen = X.match_selectors(X.page_elements(snapshots), rules, products)
+    ok = snapshots.where(F.col("status") == "ok")
+    offers = X.extract_offers(ok, chosen, products, platforms)
+    delivery = X.extract_delivery_info(chosen)
+    return AS.assemble_observations(snapshots, addresses, products, offers, delivery)

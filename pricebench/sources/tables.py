@@ -15,3 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation fact table, projected to the 16 record fields in order."""
     return read_table(spark, data_dir, "observations").select(*OBSERVATION_COLUMNS)
+
+
+def table_stream_path(data_dir: str, name: str) -> str:
+    """A streaming source path for stored table ``name``.
+
+    File stream sources watch a folder or a glob. A stored table may be a
+    single Parquet file, which a source cannot watch directly, so the table
+    is addressed through a glob that matches exactly ``<name>.parquet``
+    (file or folder); new files landing under a folder table are picked up.
+    """
+    stem = f"{data_dir.rstrip('/')}/{name}.parque"
+    return stem + "[t]"
