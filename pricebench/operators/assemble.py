@@ -138,3 +138,31 @@ def assemble_observations(
         "error_message",
     )
     return good.unionByName(failure_rows(snapshots, addresses, products))
+
+
+_OBS_SQL = ", ".join(OBSERVATION_COLUMNS)
+# Reference SQL (DuckDB) with the default parameters of the registered jobs.
+FALLBACK_IF_NO_SUCCESS_SQL = f"""
+WITH f AS (SELECT coalesce(bool_or(scrape_success), false) AS ok FROM observations WHERE platform = 'Prontito')
+SELECT {_OBS_SQL}, NOT f.ok AS is_fallback FROM observations, f
+WHERE CASE WHEN f.ok THEN platform = 'Prontito' ELSE platform = 'Comal Express' END
+"""
+COLLECTION_GRID_SQL = """
+WITH a AS (SELECT * FROM addresses ORDER BY position LIMIT 3)
+SELECT p.name AS platform, a.label AS address_label, CAST(a.position AS BIGINT) AS position, a.city, a.zone_type,
+       pr.product_id, pr.product_name
+FROM platforms p, a, products pr WHERE p.enabled
+"""
+FAILURE_ROWS_SQL = """
+SELECT s.visit_id, pr.product_id, s.platform, s.address_label, a.city, a.zone_type, pr.product_name,
+       NULL::DOUBLE AS product_price, NULL::DOUBLE AS delivery_fee, NULL::DOUBLE AS service_fee,
+       NULL::INTEGER AS estimated_delivery_minutes, NULL::VARCHAR AS active_promotions,
+       NULL::DOUBLE AS total_final_price, NULL::VARCHAR AS restaurant_name, s.captured_at AS scrape_timestamp,
+       false AS scrape_success, s.error_message
+FROM snapshots s CROSS JOIN products pr LEFT JOIN addresses a ON a.label = s.address_label
+WHERE s.status <> 'ok'
+"""
+
+
+def combine_batches_sql(ingest_sql: str) -> str:
+    return f"SELECT {_OBS_SQL} FROM observations UNION ALL SELECT {_OBS_SQL} FROM ({ingest_sql})"

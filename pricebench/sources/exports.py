@@ -85,3 +85,19 @@ def read_by_platform(spark: SparkSession, path: str) -> DataFrame:
 def records_per_platform(spark: SparkSession, path: str) -> DataFrame:
     """(platform_slug, records) counted from a per-platform output as written."""
     return read_by_platform(spark, path).groupBy("platform_slug").agg(F.count(F.lit(1)).alias("records"))
+
+
+# Reference SQL (DuckDB): what reading each export back must give.
+_OBS_COLS_SQL = ", ".join(OBSERVATION_COLUMNS)
+WRITE_JSON_EXPORT_SQL = f"SELECT {_OBS_COLS_SQL} FROM observations"
+# CSV cannot tell an empty text from a missing one, so an empty promotion reads back as null.
+WRITE_CSV_EXPORT_SQL = "SELECT " + ", ".join(
+    "nullif(active_promotions, '') AS active_promotions" if c == "active_promotions" else c
+    for c in OBSERVATION_COLUMNS
+) + " FROM observations"
+WRITE_BY_PLATFORM_SQL = """
+SELECT replace(lower(platform), ' ', '_') AS platform_slug, count(*) AS records
+FROM observations GROUP BY 1"""
+SAVE_COMBINED_RESULTS_SQL = (
+    f"SELECT {_OBS_COLS_SQL}, replace(lower(platform), ' ', '_') AS platform_slug FROM observations"
+)

@@ -174,33 +174,85 @@ def ingest_raw_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return observations, quarantine
 
 
-_SQL_NUM = "CASE WHEN regexp_full_match({v}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') THEN TRY_CAST(trim({v}) AS DOUBLE) END"
+# Reference SQL (DuckDB) for the record readers.
+_SQL_NUM = (
+    "CASE WHEN regexp_full_match({v}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+    "THEN TRY_CAST(trim({v}) AS DOUBLE) END"
+)
+_SQL_INT_STRICT = "CASE WHEN regexp_full_match({v}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({v}) AS INTEGER) END"
+_SQL_INT_TRUNC = "TRY_CAST(trunc(" + _SQL_NUM + ") AS INTEGER)"
 _SQL_TS = (
     "TRY_CAST(CASE WHEN regexp_matches(trim({v}), '(?i)(z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') THEN trim({v}) "
     "ELSE trim({v}) || 'Z' END AS TIMESTAMPTZ)"
 )
+_SQL_IS_OBJECT = "(json_valid(payload) AND json_type(payload) = 'OBJECT')"
+_SQL_HAS_ID = "list_contains(json_keys(payload), 'product_id')"
 
 
 def _sql_field(name: str) -> str:
     return f"json_extract_string(payload, '$.\"{name}\"')"
 
 
+def _sql_typed(name: str, v: str, ints: str, booleans: str) -> str:
+    dtype = _TYPES[name]
+    if isinstance(dtype, T.DoubleType):
+        return _SQL_NUM.format(v=v)
+    if isinstance(dtype, T.IntegerType):
+        return (ints).format(v=v)
+    if isinstance(dtype, T.BooleanType):
+        return booleans.format(v=v)
+    if isinstance(dtype, T.TimestampType):
+        return _SQL_TS.format(v=v)
+    return v
+
+
 READ_CSV_EXPORT_SQL = (
     "SELECT record_id, "
     + ", ".join(
-        (
-            f"{_SQL_NUM.format(v=f'nullif({_sql_field(c)}, {chr(39)}{chr(39)})')} AS {c}"
-            if isinstance(_TYPES[c], T.DoubleType)
-            else f"TRY_CAST({_SQL_NUM.format(v=f'nullif({_sql_field(c)}, {chr(39)}{chr(39)})')} AS INTEGER) AS {c}"
-            if isinstance(_TYPES[c], T.IntegerType)
-            else f"CASE lower(nullif({_sql_field(c)}, '')) WHEN 'true' THEN true WHEN 'false' THEN false END AS {c}"
-            if isinstance(_TYPES[c], T.BooleanType)
-            else f"{_SQL_TS.format(v=f'nullif({_sql_field(c)}, {chr(39)}{chr(39)})')} AS {c}"
-            if isinstance(_TYPES[c], T.TimestampType)
-            else f"nullif({_sql_field(c)}, '') AS {c}"
+        _sql_typed(
+            c,
+            f"nullif({_sql_field(c)}, '')",
+            _SQL_INT_TRUNC,
+            "CASE lower({v}) WHEN 'true' THEN true WHEN 'false' THEN false END",
         )
+        + f" AS {c}"
         for c in EXPORT_COLUMNS
     )
-    + " FROM raw_records WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' "
-    + "AND NOT list_contains(json_keys(payload), 'product_id')"
+    + f" FROM raw_records WHERE {_SQL_IS_OBJECT} AND NOT {_SQL_HAS_ID}"
+)
+
+READ_JSON_RECORDS_SQL = (
+    "SELECT record_id, "
+    + ", ".join(
+        _sql_typed(
+            c, _sql_field(c), _SQL_INT_STRICT, "CASE {v} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        )
+        + f" AS {c}"
+        for c in OBSERVATION_COLUMNS
+    )
+    + f" FROM raw_records WHERE {_SQL_IS_OBJECT} AND {_SQL_HAS_ID}"
 )
+
+
+def _sql_conformed(c: str) -> str:
+    v = f"CASE WHEN {_SQL_HAS_ID} THEN {_sql_field(c)} ELSE nullif({_sql_field(c)}, '') END"
+    if c == "zone_type":
+        return f"lower(regexp_replace({v}, '^\\s+|\\s+$', '', 'g')) AS {c}"
+    if isinstance(_TYPES[c], T.BooleanType):
+        return f"coalesce(lower(trim({v})) = 'true', false) AS {c}"
+    if isinstance(_TYPES[c], T.TimestampType):
+        return f"coalesce({_SQL_TS.format(v=v)}, loaded_at) AS {c}"
+    return _sql_typed(c, v, _SQL_INT_TRUNC, "") + f" AS {c}"
+
+
+INGEST_RAW_RECORDS_SQL = f"""
+WITH accepted AS (
+  SELECT * FROM raw_records
+  WHERE {_SQL_IS_OBJECT}
+    AND coalesce({_sql_field('platform')}, '') <> ''
+    AND coalesce({_sql_field('address_label')}, '') <> ''
+    AND coalesce({_sql_field('product_name')}, '') <> ''
+  QUALIFY row_number() OVER (PARTITION BY payload ORDER BY record_id) = 1)
+SELECT record_id, {', '.join(_sql_conformed(c) for c in OBSERVATION_COLUMNS)}
+FROM accepted
+"""

@@ -73,3 +73,14 @@ def run_complete(aggregate: DataFrame, result_path: str, checkpoint: str) -> Non
         .start()
     )
     query.awaitTermination()
+
+
+# Reference SQL (DuckDB) for the final state of the streams.
+STREAMING_PRICE_COMPARISON_SQL = C.PRICE_COMPARISON_SQL
+STREAMING_PROMOTION_SUMMARY_SQL = C.PROMOTION_SUMMARY_SQL
+STREAMING_HOURLY_COVERAGE_SQL = """
+SELECT platform, date_trunc('hour', scrape_timestamp) AS window_start,
+       date_trunc('hour', scrape_timestamp) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS total_records, CAST(count(*) FILTER (WHERE scrape_success) AS BIGINT) AS successful_records
+FROM observations WHERE platform IS NOT NULL GROUP BY ALL
+"""
