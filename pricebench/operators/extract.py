@@ -19,15 +19,18 @@ order, subtree range, tag, attributes, text, visibility) inside
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebench.functions import parse_delivery_fee, parse_eta_minutes, parse_price
+from pricebench.session import materialize
 
 ELEMENT_SCHEMA = T.StructType(
     [
@@ -162,9 +165,28 @@ def _elements_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 
 
 def page_elements(snapshots: DataFrame) -> DataFrame:
-    """One row per element of each stored page (pages without HTML give none)."""
+    """One row per element of each stored page (pages without HTML give none).
+
+    The parser is shipped to the executors by value, so workers need only
+    the standard library and pandas, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pages = snapshots.where(F.col("html").isNotNull()).select("visit_id", "platform", "html")
-    return pages.mapInPandas(_elements_of_batches, ELEMENT_SCHEMA)
+    return spread(pages).mapInPandas(_elements_of_batches, ELEMENT_SCHEMA)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over at least the cluster's default parallelism.
+
+    Parsing costs far more per row than reading, and a small table of large
+    pages may arrive as one split. A fixed partition count (rather than
+    ``repartition(col)``) keeps adaptive execution from coalescing the
+    partitions back together; tables already split wider are left as they are.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    return pages.repartition(target, "visit_id")
 
 
 # Fields searched on the whole page and inside a product card.
@@ -198,8 +220,10 @@ def _rule_predicate() -> Column:
 def rule_candidates(elements: DataFrame, rules: DataFrame, products: DataFrame) -> DataFrame:
     """Elements matching a selector rule of their platform, before any shuffle.
 
-    Rules and products are fixed tables and are broadcast; rules that name the
-    product are matched once per product.
+    Rules and products are fixed tables and are broadcast. A rule that names
+    the product is matched once per product whose name the element contains;
+    other rules pair with the extra "no product" row of the product side, so
+    one join serves both kinds and each page is parsed once.
     """
     r = F.broadcast(
         rules.select(
@@ -213,16 +237,20 @@ def rule_candidates(elements: DataFrame, rules: DataFrame, products: DataFrame)
     )
     el = elements.withColumn("mtext", _match_text(F.col("text")))
     matched = el.join(r, el["platform"] == r["r_platform"]).where(_rule_predicate())
+    spark = elements.sparkSession
+    no_product = spark.createDataFrame([(None, None)], "product_id string, p_text string")
+    prods = F.broadcast(
+        products.select("product_id", _match_text(F.col("product_name")).alias("p_text")).unionByName(no_product)
+    )
     needs_product = F.array_contains(F.col("r_text"), F.lit(PRODUCT_TOKEN))
-    plain = matched.where(~needs_product).withColumn("product_id", F.lit(None).cast("string"))
-    prods = F.broadcast(products.select("product_id", _match_text(F.col("product_name")).alias("p_text")))
-    named = (
-        matched.where(needs_product)
-        .join(prods, F.col("mtext").contains(F.col("p_text")))
-        .drop("p_text")
+    pairs = matched.join(
+        prods,
+        F.when(needs_product, F.col("p_text").isNotNull() & F.col("mtext").contains(F.col("p_text"))).otherwise(
+            F.col("p_text").isNull()
+        ),
     )
     keep = ["visit_id", "platform", "field", "rank", "product_id", "node_id", "last_descendant_id", "text", "visible"]
-    return plain.select(*keep).unionByName(named.select(*keep))
+    return pairs.select(*keep)
 
 
 def _accepted(field: Column, text: Column, visible: Column) -> Column:
@@ -253,8 +281,12 @@ def match_selectors(elements: DataFrame, rules: DataFrame, products: DataFrame)
     fees; per product card for price and promotion.
 
     Columns: visit_id, platform, field, product_id, rank, node_id, last_descendant_id, text.
+
+    The matched candidates (a small fraction of the elements) are written once
+    to the shared work folder: both cascades read them, the page parse runs
+    once, and a lost executor does not send the pages back through Python.
     """
-    cands = rule_candidates(elements, rules, products)
+    cands = materialize(rule_candidates(elements, rules, products), "selector_candidates")
     page = _cascade(
         cands.where(F.col("field").isin(*PAGE_FIELDS)), ["visit_id", "platform", "field", "product_id"]
     )

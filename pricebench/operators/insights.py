@@ -27,6 +27,7 @@ from pricebench.functions import clean_double, normalize_zone, round_half_even,
 from pricebench.operators.compare import SIMILAR_PRICE_BAND, price_position
 from pricebench.operators.observations import is_focal, successful
 from pricebench.schema import DEFAULT_FOCAL, INSIGHT_COLUMNS
+from pricebench.session import materialize
 
 # Rule thresholds (all strict): minutes, percent, points, percent, percent.
 ETA_GAP_MINUTES = 3.0
@@ -397,9 +398,13 @@ def all_rules(obs: DataFrame, scope: Sequence[str] = (), focal: str | None = Non
 
     Columns: scope..., focal, rule_id, outcome, category, priority,
     focal_value, benchmark_value, gap, subject, other_subject, rule_order.
+
+    The measures (a few rows per platform and dimension value) are written
+    once to the shared work folder, so the observations are scanned once
+    however many rules read them.
     """
     scope = list(scope)
-    measures = rule_measures(obs, scope, focal)
+    measures = materialize(rule_measures(obs, scope, focal), "rule_measures")
     parts = [
         price_position_rule(measures, scope, focal),
         delivery_time_rule(measures, scope),
