@@ -1,6 +1,13 @@
 """Column expressions: rounding, cleaning and text parsing."""
 
-from pricebench.functions.numeric import clean_double, round_half_even, safe_pct
+from pricebench.functions.numeric import (
+    clean_double,
+    exact_mean,
+    mean_rounded,
+    round_decimal,
+    round_half_even,
+    safe_pct,
+)
 from pricebench.functions.text import (
     normalize_zone,
     parse_delivery_fee,
@@ -11,6 +18,9 @@ from pricebench.functions.text import (
 
 __all__ = [
     "clean_double",
+    "exact_mean",
+    "mean_rounded",
+    "round_decimal",
     "round_half_even",
     "safe_pct",
     "normalize_zone",

@@ -28,3 +28,47 @@ def round_half_even(c: Column | str, places: int) -> Column:
 def safe_pct(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator * 100, null when the denominator is 0 or null."""
     return F.try_divide(numerator, F.nullif(denominator, F.lit(0.0))) * F.lit(100.0)
+
+
+# Means are summed as exact decimals: the result does not depend on row order
+# or partitioning, and a tie such as 23.115 is seen as a tie.
+EXACT_TYPE = "decimal(38,9)"
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Aggregate: mean of the non-null values, from an exact decimal sum
+    (divided to 9 places, half up); null when there are none."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(EXACT_TYPE)) / F.count(c)
+
+
+def round_decimal(c: Column, places: int) -> Column:
+    """A decimal rounded half to even at ``places``, as a double."""
+    return F.bround(c, places).cast("double")
+
+
+def mean_rounded(c: Column | str, places: int) -> Column:
+    """Aggregate: exact mean rounded half to even at ``places``."""
+    return round_decimal(exact_mean(c), places)
+
+
+def mean_units_sql(x: str) -> str:
+    """DuckDB twin of :func:`exact_mean`, in integer units of 10^-9 (non-negative values)."""
+    u = f"CAST(sum(CAST({x} AS DECIMAL(38,9))) * 1000000000 AS HUGEINT)"
+    n = f"CAST(count({x}) AS HUGEINT)"
+    return f"(CASE WHEN count({x}) > 0 THEN (({u}) * 2 + {n}) // ({n} * 2) END)"
+
+
+def mean_raw_sql(x: str) -> str:
+    """DuckDB twin of ``exact_mean(x)`` cast to double."""
+    return f"(CAST({mean_units_sql(x)} AS DOUBLE) / 1000000000)"
+
+
+def mean_rounded_sql(x: str, places: int) -> str:
+    """DuckDB twin of :func:`mean_rounded`."""
+    m = mean_units_sql(x)
+    d = 10 ** (9 - places)
+    q = f"({m} // {d})"
+    r = f"({m} % {d})"
+    bump = f"CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
+    return f"(CAST({q} + {bump} AS DOUBLE) / {10**places})"

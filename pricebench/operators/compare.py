@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricebench.functions import clean_double, normalize_zone, round_half_even, safe_pct
+from pricebench.functions import (
+    clean_double,
+    exact_mean,
+    mean_rounded,
+    normalize_zone,
+    round_decimal,
+    round_half_even,
+    safe_pct,
+)
+from pricebench.functions.numeric import mean_raw_sql, mean_rounded_sql
 from pricebench.operators.observations import is_focal, successful
 from pricebench.schema import DEFAULT_FOCAL
 
@@ -42,7 +51,7 @@ def price_comparison(obs: DataFrame) -> DataFrame:
         _ok(obs)
         .groupBy("platform", "product_name")
         .agg(
-            _r2(F.avg(price)).alias("mean_price"),
+            mean_rounded(price, 2).alias("mean_price"),
             _r2(F.median(price)).alias("median_price"),
             _r2(F.min(price)).alias("min_price"),
             _r2(F.max(price)).alias("max_price"),
@@ -51,9 +60,9 @@ def price_comparison(obs: DataFrame) -> DataFrame:
     )
 
 
-PRICE_COMPARISON_SQL = """
+PRICE_COMPARISON_SQL = f"""
 SELECT platform, product_name,
-       round_even(avg(p) * 100, 0) / 100 AS mean_price,
+       {mean_rounded_sql('p', 2)} AS mean_price,
        round_even(median(p) * 100, 0) / 100 AS median_price,
        round_even(min(p) * 100, 0) / 100 AS min_price,
        round_even(max(p) * 100, 0) / 100 AS max_price,
@@ -92,23 +101,23 @@ def delivery_fee_comparison(obs: DataFrame) -> DataFrame:
         .where(fee.isNotNull())
         .groupBy("platform")
         .agg(
-            _r2(F.avg(fee)).alias("mean_delivery_fee"),
+            mean_rounded(fee, 2).alias("mean_delivery_fee"),
             _r2(F.median(fee)).alias("median_delivery_fee"),
             _r2(F.min(fee)).alias("min_delivery_fee"),
             _r2(F.max(fee)).alias("max_delivery_fee"),
-            _r2(F.avg(svc)).alias("mean_service_fee"),
+            mean_rounded(svc, 2).alias("mean_service_fee"),
             F.count(F.lit(1)).alias("sample_count"),
         )
     )
 
 
-DELIVERY_FEE_COMPARISON_SQL = """
+DELIVERY_FEE_COMPARISON_SQL = f"""
 SELECT platform,
-       round_even(avg(f) * 100, 0) / 100 AS mean_delivery_fee,
+       {mean_rounded_sql('f', 2)} AS mean_delivery_fee,
        round_even(median(f) * 100, 0) / 100 AS median_delivery_fee,
        round_even(min(f) * 100, 0) / 100 AS min_delivery_fee,
        round_even(max(f) * 100, 0) / 100 AS max_delivery_fee,
-       round_even(avg(s) * 100, 0) / 100 AS mean_service_fee,
+       {mean_rounded_sql('s', 2)} AS mean_service_fee,
        count(*) AS sample_count
 FROM (SELECT platform,
              CASE WHEN isnan(delivery_fee) THEN NULL ELSE delivery_fee END AS f,
@@ -131,7 +140,7 @@ def delivery_time_comparison(obs: DataFrame) -> DataFrame:
         .where(eta.isNotNull())
         .groupBy("platform")
         .agg(
-            _r1(F.avg(eta)).alias("mean_delivery_minutes"),
+            mean_rounded(eta, 1).alias("mean_delivery_minutes"),
             _r1(F.median(eta)).alias("median_delivery_minutes"),
             F.min(eta).alias("min_delivery_minutes"),
             F.max(eta).alias("max_delivery_minutes"),
@@ -140,9 +149,9 @@ def delivery_time_comparison(obs: DataFrame) -> DataFrame:
     )
 
 
-DELIVERY_TIME_COMPARISON_SQL = """
+DELIVERY_TIME_COMPARISON_SQL = f"""
 SELECT platform,
-       round_even(avg(estimated_delivery_minutes) * 10, 0) / 10 AS mean_delivery_minutes,
+       {mean_rounded_sql('estimated_delivery_minutes', 1)} AS mean_delivery_minutes,
        round_even(median(estimated_delivery_minutes::DOUBLE) * 10, 0) / 10 AS median_delivery_minutes,
        min(estimated_delivery_minutes) AS min_delivery_minutes,
        max(estimated_delivery_minutes) AS max_delivery_minutes,
@@ -161,16 +170,16 @@ def total_cost_comparison(obs: DataFrame) -> DataFrame:
         .where(total.isNotNull())
         .groupBy("platform", "product_name")
         .agg(
-            _r2(F.avg(total)).alias("mean_total_price"),
+            mean_rounded(total, 2).alias("mean_total_price"),
             _r2(F.median(total)).alias("median_total_price"),
             F.count(F.lit(1)).alias("sample_count"),
         )
     )
 
 
-TOTAL_COST_COMPARISON_SQL = """
+TOTAL_COST_COMPARISON_SQL = f"""
 SELECT platform, product_name,
-       round_even(avg(t) * 100, 0) / 100 AS mean_total_price,
+       {mean_rounded_sql('t', 2)} AS mean_total_price,
        round_even(median(t) * 100, 0) / 100 AS median_total_price,
        count(*) AS sample_count
 FROM (SELECT platform, product_name,
@@ -187,10 +196,10 @@ def _place_means(obs: DataFrame, key: str, key_expr: Column) -> DataFrame:
         _ok(obs)
         .groupBy("platform", key_expr.alias(key))
         .agg(
-            _r2(F.avg(price)).alias("mean_product_price"),
-            _r2(F.avg(clean_double("delivery_fee"))).alias("mean_delivery_fee"),
-            _r2(F.avg(clean_double("total_final_price"))).alias("mean_total_price"),
-            _r2(F.avg("estimated_delivery_minutes")).alias("mean_delivery_minutes"),
+            mean_rounded(price, 2).alias("mean_product_price"),
+            mean_rounded(clean_double("delivery_fee"), 2).alias("mean_delivery_fee"),
+            mean_rounded(clean_double("total_final_price"), 2).alias("mean_total_price"),
+            mean_rounded(F.col("estimated_delivery_minutes"), 2).alias("mean_delivery_minutes"),
             F.count(price).alias("sample_count"),
         )
     )
@@ -206,12 +215,12 @@ def zone_comparison(obs: DataFrame) -> DataFrame:
     return _place_means(obs, "zone_type", normalize_zone("zone_type"))
 
 
-_PLACE_MEANS_SQL = """
-SELECT platform, {key_expr} AS {key},
-       round_even(avg(p) * 100, 0) / 100 AS mean_product_price,
-       round_even(avg(f) * 100, 0) / 100 AS mean_delivery_fee,
-       round_even(avg(t) * 100, 0) / 100 AS mean_total_price,
-       round_even(avg(estimated_delivery_minutes) * 100, 0) / 100 AS mean_delivery_minutes,
+_PLACE_MEANS_SQL = f"""
+SELECT platform, {{key_expr}} AS {{key}},
+       {mean_rounded_sql('p', 2)} AS mean_product_price,
+       {mean_rounded_sql('f', 2)} AS mean_delivery_fee,
+       {mean_rounded_sql('t', 2)} AS mean_total_price,
+       {mean_rounded_sql('estimated_delivery_minutes', 2)} AS mean_delivery_minutes,
        count(p) AS sample_count
 FROM (SELECT *,
              CASE WHEN isnan(product_price) THEN NULL ELSE product_price END AS p,
@@ -282,16 +291,18 @@ def competitive_position(obs: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFram
     ]
     for name, column, _ in POSITION_MEASURES:
         value = clean_double(column) if column != "estimated_delivery_minutes" else F.col(column)
-        aggs.append(F.avg(F.when(F.col("_focal"), value)).alias(f"_f_{name}"))
-        aggs.append(F.avg(F.when(~F.col("_focal"), value)).alias(f"_r_{name}"))
+        aggs.append(exact_mean(F.when(F.col("_focal"), value)).alias(f"_f_{name}"))
+        aggs.append(exact_mean(F.when(~F.col("_focal"), value)).alias(f"_r_{name}"))
     pooled = ok.agg(*aggs)
     computed = (F.col("_n_focal") > 0) & (F.col("_n_rival") > 0)
-    gap = safe_pct(F.col("_f_product_price") - F.col("_r_product_price"), F.col("_r_product_price"))
+    f_price = F.col("_f_product_price").cast("double")
+    r_price = F.col("_r_product_price").cast("double")
+    gap = safe_pct(f_price - r_price, r_price)
     cols = []
     for name, _, places in POSITION_MEASURES:
-        cols.append(F.when(computed, round_half_even(F.col(f"_f_{name}"), places)).alias(f"focal_avg_{name}"))
+        cols.append(F.when(computed, round_decimal(F.col(f"_f_{name}"), places)).alias(f"focal_avg_{name}"))
         cols.append(
-            F.when(computed, round_half_even(F.col(f"_r_{name}"), places)).alias(f"competitor_avg_{name}")
+            F.when(computed, round_decimal(F.col(f"_r_{name}"), places)).alias(f"competitor_avg_{name}")
         )
     cols.append(F.when(computed, round_half_even(gap, 1)).alias("price_difference_pct"))
     cols.append(F.when(computed, price_position(gap)).alias("price_position"))
@@ -299,7 +310,20 @@ def competitive_position(obs: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFram
     return pooled.select(*cols)
 
 
-COMPETITIVE_POSITION_SQL = """
+def _position_sql() -> str:
+    sides = {"f": "is_focal", "r": "NOT is_focal"}
+    measures = {"p": ("product_price", 2), "f": ("delivery_fee", 2), "t": ("total_price", 2), "m": ("delivery_minutes", 1)}
+    aggs = ["count(*) FILTER (WHERE is_focal) AS nf", "count(*) FILTER (WHERE NOT is_focal) AS nr"]
+    for side, cond in sides.items():
+        for col, (_, places) in measures.items():
+            x = f"CASE WHEN {cond} THEN {col} END"
+            aggs.append(f"{mean_rounded_sql(x, places)} AS {side}{col}_r")
+            aggs.append(f"{mean_raw_sql(x)} AS {side}{col}")
+    outs = []
+    for col, (name, _) in measures.items():
+        outs.append(f"CASE WHEN ok_ THEN f{col}_r END AS focal_avg_{name}")
+        outs.append(f"CASE WHEN ok_ THEN r{col}_r END AS competitor_avg_{name}")
+    return f"""
 WITH ok AS (
   SELECT platform IS NOT DISTINCT FROM 'Prontito' AS is_focal,
          CASE WHEN isnan(product_price) THEN NULL ELSE product_price END AS p,
@@ -307,22 +331,9 @@ WITH ok AS (
          CASE WHEN isnan(total_final_price) THEN NULL ELSE total_final_price END AS t,
          estimated_delivery_minutes AS m
   FROM observations WHERE scrape_success),
-agg AS (
-  SELECT count(*) FILTER (WHERE is_focal) AS nf, count(*) FILTER (WHERE NOT is_focal) AS nr,
-         avg(p) FILTER (WHERE is_focal) AS fp, avg(p) FILTER (WHERE NOT is_focal) AS rp,
-         avg(f) FILTER (WHERE is_focal) AS ff, avg(f) FILTER (WHERE NOT is_focal) AS rf,
-         avg(t) FILTER (WHERE is_focal) AS ft, avg(t) FILTER (WHERE NOT is_focal) AS rt,
-         avg(m) FILTER (WHERE is_focal) AS fm, avg(m) FILTER (WHERE NOT is_focal) AS rm
-  FROM ok),
+agg AS (SELECT {", ".join(aggs)} FROM ok),
 g AS (SELECT *, nf > 0 AND nr > 0 AS ok_, (fp - rp) / nullif(rp, 0) * 100 AS gap FROM agg)
-SELECT CASE WHEN ok_ THEN round_even(fp * 100, 0) / 100 END AS focal_avg_product_price,
-       CASE WHEN ok_ THEN round_even(rp * 100, 0) / 100 END AS competitor_avg_product_price,
-       CASE WHEN ok_ THEN round_even(ff * 100, 0) / 100 END AS focal_avg_delivery_fee,
-       CASE WHEN ok_ THEN round_even(rf * 100, 0) / 100 END AS competitor_avg_delivery_fee,
-       CASE WHEN ok_ THEN round_even(ft * 100, 0) / 100 END AS focal_avg_total_price,
-       CASE WHEN ok_ THEN round_even(rt * 100, 0) / 100 END AS competitor_avg_total_price,
-       CASE WHEN ok_ THEN round_even(fm * 10, 0) / 10 END AS focal_avg_delivery_minutes,
-       CASE WHEN ok_ THEN round_even(rm * 10, 0) / 10 END AS competitor_avg_delivery_minutes,
+SELECT {", ".join(outs)},
        CASE WHEN ok_ THEN round_even(gap * 10, 0) / 10 END AS price_difference_pct,
        CASE WHEN NOT ok_ OR gap IS NULL THEN NULL WHEN gap < -2 THEN 'cheaper'
             WHEN gap > 2 THEN 'more_expensive' ELSE 'similar' END AS price_position,
@@ -331,6 +342,9 @@ FROM g
 """
 
 
+COMPETITIVE_POSITION_SQL = _position_sql()
+
+
 def coverage(obs: DataFrame) -> DataFrame:
     """One row: total rows, successful rows and success rate (0.0 when empty)."""
     counts = obs.agg(
@@ -442,34 +456,36 @@ def price_gap_by_product(obs: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFram
         successful(obs)
         .groupBy("product_name")
         .agg(
-            F.avg(F.when(side, price)).alias("_f"),
-            F.avg(F.when(~side, price)).alias("_r"),
+            exact_mean(F.when(side, price)).alias("_f"),
+            exact_mean(F.when(~side, price)).alias("_r"),
             F.count(F.when(side, price)).alias("focal_count"),
             F.count(F.when(~side, price)).alias("rival_count"),
         )
         .where((F.col("focal_count") > 0) & (F.col("rival_count") > 0))
     )
+    f = F.col("_f").cast("double")
+    r = F.col("_r").cast("double")
     return per_product.select(
         "product_name",
-        _r2(F.col("_f")).alias("focal_mean_price"),
-        _r2(F.col("_r")).alias("rival_mean_price"),
-        _r1(safe_pct(F.col("_f") - F.col("_r"), F.col("_r"))).alias("gap_pct"),
+        round_decimal(F.col("_f"), 2).alias("focal_mean_price"),
+        round_decimal(F.col("_r"), 2).alias("rival_mean_price"),
+        _r1(safe_pct(f - r, r)).alias("gap_pct"),
         "focal_count",
         "rival_count",
     )
 
 
-PRICE_GAP_BY_PRODUCT_SQL = """
+PRICE_GAP_BY_PRODUCT_SQL = f"""
 WITH a AS (
   SELECT product_name,
-         avg(p) FILTER (WHERE f) AS fm, avg(p) FILTER (WHERE NOT f) AS rm,
+         {mean_raw_sql("CASE WHEN f THEN p END")} AS fm, {mean_raw_sql("CASE WHEN NOT f THEN p END")} AS rm,
+         {mean_rounded_sql("CASE WHEN f THEN p END", 2)} AS fm_r, {mean_rounded_sql("CASE WHEN NOT f THEN p END", 2)} AS rm_r,
          count(p) FILTER (WHERE f) AS focal_count, count(p) FILTER (WHERE NOT f) AS rival_count
   FROM (SELECT product_name, platform IS NOT DISTINCT FROM 'Prontito' AS f,
                CASE WHEN isnan(product_price) THEN NULL ELSE product_price END AS p
         FROM observations WHERE scrape_success)
   GROUP BY product_name)
-SELECT product_name, round_even(fm * 100, 0) / 100 AS focal_mean_price,
-       round_even(rm * 100, 0) / 100 AS rival_mean_price,
+SELECT product_name, fm_r AS focal_mean_price, rm_r AS rival_mean_price,
        round_even((fm - rm) / nullif(rm, 0) * 100 * 10, 0) / 10 AS gap_pct,
        CAST(focal_count AS BIGINT) AS focal_count, CAST(rival_count AS BIGINT) AS rival_count
 FROM a WHERE focal_count > 0 AND rival_count > 0
@@ -488,7 +504,7 @@ def approx_price_comparison(obs: DataFrame, accuracy: int = APPROX_ACCURACY) ->
         _ok(obs)
         .groupBy("platform", "product_name")
         .agg(
-            _r2(F.avg(price)).alias("mean_price"),
+            mean_rounded(price, 2).alias("mean_price"),
             _r2(F.percentile_approx(price, 0.5, accuracy)).alias("median_price"),
             _r2(F.min(price)).alias("min_price"),
             _r2(F.max(price)).alias("max_price"),
@@ -506,7 +522,7 @@ def approx_delivery_time_comparison(obs: DataFrame, accuracy: int = APPROX_ACCUR
         .where(eta.isNotNull())
         .groupBy("platform")
         .agg(
-            _r1(F.avg(eta)).alias("mean_delivery_minutes"),
+            mean_rounded(eta, 1).alias("mean_delivery_minutes"),
             quantiles.alias("_q"),
             F.min(eta).alias("min_delivery_minutes"),
             F.max(eta).alias("max_delivery_minutes"),

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricebench.functions import clean_double, normalize_zone, round_half_even, safe_pct
+from pricebench.functions import clean_double, exact_mean, normalize_zone, round_decimal, round_half_even, safe_pct
+from pricebench.functions.numeric import EXACT_TYPE
 from pricebench.operators.compare import SIMILAR_PRICE_BAND, price_position
 from pricebench.operators.observations import is_focal, successful
 from pricebench.schema import DEFAULT_FOCAL, INSIGHT_COLUMNS
@@ -71,7 +72,8 @@ def rule_measures(obs: DataFrame, scope: Sequence[str] = (), focal: str | None =
     same means as the comparison tables (computed the same way, so rounding
     agrees with them). With a single focal platform a ``side`` set adds the
     pooled focal and rival means; without one, rival pools are derived from
-    the per-platform sums. The column ``_set`` names the grouping set.
+    the per-platform sums. ``_gid`` identifies the grouping set (see ``_of``).
+    Means are exact (decimal sums), so no result depends on partitioning.
     """
     price = clean_double("product_price")
     fee = clean_double("delivery_fee")
@@ -93,44 +95,47 @@ def rule_measures(obs: DataFrame, scope: Sequence[str] = (), focal: str | None =
         eta.alias("_eta"),
         F.col("active_promotions").isNotNull().alias("_promo"),
     )
-    all_keys = list(dict.fromkeys(k for s in sets for k in keys[s]))
-    grouped = rows.groupingSets([[F.col(k) for k in keys[s]] for s in sets], *all_keys)
-    measures = grouped.agg(
+    all_keys = _all_keys(scope)
+    unique_sets = list(dict.fromkeys(tuple(keys[s]) for s in sets))
+    grouped = rows.groupingSets([[F.col(k) for k in ks] for ks in unique_sets], *all_keys)
+    return grouped.agg(
         F.grouping_id(*all_keys).alias("_gid"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("_promo")).alias("n_promo"),
         F.count("_price").alias("n_price"),
-        F.sum("_price").alias("s_price"),
-        F.avg("_price").alias("m_price"),
+        F.sum(F.col("_price").cast(EXACT_TYPE)).alias("s_price"),
+        exact_mean("_price").alias("m_price"),
         F.count("_fee").alias("n_fee"),
-        F.avg("_fee").alias("m_fee"),
-        F.avg("_svc").alias("m_svc"),
+        exact_mean("_fee").alias("m_fee"),
+        exact_mean("_svc").alias("m_svc"),
         F.count("_total").alias("n_total"),
-        F.avg("_total").alias("m_total"),
+        exact_mean("_total").alias("m_total"),
         F.count("_eta").alias("n_eta"),
-        F.avg("_eta").alias("m_eta"),
+        exact_mean("_eta").alias("m_eta"),
     )
-    # grouping_id has one bit per key, most significant first; a bit is 1 when the key is absent.
-    gid_to_set = []
-    for s in sets:
-        bits = 0
-        for i, k in enumerate(all_keys):
-            if k not in keys[s]:
-                bits |= 1 << (len(all_keys) - 1 - i)
-        gid_to_set.append((bits, s))
-    label = F.lit(None).cast("string")
-    for bits, s in reversed(gid_to_set):
-        label = F.when(F.col("_gid") == F.lit(bits), F.lit(s)).otherwise(label)
-    return measures.withColumn("_set", label)
 
 
-def _of(measures: DataFrame, name: str) -> DataFrame:
-    return measures.where(F.col("_set") == F.lit(name))
+def _all_keys(scope: Sequence[str]) -> list[str]:
+    keys = _set_keys(scope)
+    return list(dict.fromkeys(k for s in _SETS for k in keys[s]))
+
+
+def _of(measures: DataFrame, name: str, scope: Sequence[str]) -> DataFrame:
+    """Rows of one grouping set. grouping_id has one bit per key, most
+    significant first, set when the key is not grouped; sets with the same
+    keys (the city set when the scope is the city) share their rows."""
+    all_keys = _all_keys(scope)
+    wanted = _set_keys(scope)[name]
+    bits = 0
+    for i, k in enumerate(all_keys):
+        if k not in wanted:
+            bits |= 1 << (len(all_keys) - 1 - i)
+    return measures.where(F.col("_gid") == F.lit(bits))
 
 
 def _units(value: Column, places: int) -> Column:
-    """A value rounded to ``places`` as an exact integer count of 10^-places."""
-    return F.rint(value * F.lit(float(10**places))).cast("bigint")
+    """A value rounded half to even at ``places``, as an exact integer count of 10^-places."""
+    return (F.bround(value.cast(EXACT_TYPE), places) * F.lit(10**places)).cast("bigint")
 
 
 def _rows(
@@ -163,7 +168,7 @@ def _rows(
 
 
 def _price_position_rows(df: DataFrame, scope, f: Column, r: Column, computed: Column) -> DataFrame:
-    gap = safe_pct(f - r, r)
+    gap = safe_pct(f.cast("double") - r.cast("double"), r.cast("double"))
     position = F.when(computed, price_position(gap, SIMILAR_PRICE_BAND))
     return _rows(
         df,
@@ -172,8 +177,8 @@ def _price_position_rows(df: DataFrame, scope, f: Column, r: Column, computed: C
         position,
         "pricing",
         F.when(position == "more_expensive", "high").otherwise("medium"),
-        round_half_even(f, 2),
-        round_half_even(r, 2),
+        round_decimal(f, 2),
+        round_decimal(r, 2),
         round_half_even(gap, 1),
     )
 
@@ -181,7 +186,7 @@ def _price_position_rows(df: DataFrame, scope, f: Column, r: Column, computed: C
 def price_position_rule(measures: DataFrame, scope: Sequence[str], focal: str | None) -> DataFrame:
     """R1: pooled focal means against all other rows pooled (null platforms included)."""
     if focal is not None:
-        side = _of(measures, "side")
+        side = _of(measures, "side", scope)
         pooled = side.groupBy(*scope).agg(
             F.sum(F.when(F.col("_is_focal"), F.col("n_rows"))).alias("n_rows"),
             F.sum(F.when(~F.col("_is_focal"), F.col("n_rows"))).alias("o_rows"),
@@ -196,7 +201,7 @@ def price_position_rule(measures: DataFrame, scope: Sequence[str], focal: str |
     def other(c: str) -> Column:
         return F.sum(c).over(w) - F.col(c)
 
-    df = _of(measures, "platform").select(
+    df = _of(measures, "platform", scope).select(
         *scope,
         "platform",
         "n_rows",
@@ -208,14 +213,15 @@ def price_position_rule(measures: DataFrame, scope: Sequence[str], focal: str |
     ).where(F.col("platform").isNotNull())
     f = F.when(F.col("n_price") > 0, F.col("s_price") / F.col("n_price"))
     r = F.when(F.col("o_n_price") > 0, F.col("o_s_price") / F.col("o_n_price"))
+    # s_* are exact decimal sums, so these leave-one-out means equal direct ones.
     computed = (F.col("n_rows") > 0) & (F.col("o_rows") > 0)
     return _price_position_rows(df, scope, f, r, computed)
 
 
 def delivery_time_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     """R2: focal mean ETA (1 place) against the fastest other platform, named."""
-    per = _of(measures, "platform").where(F.col("platform").isNotNull() & (F.col("n_eta") > 0)).select(
-        *scope, "platform", round_half_even(F.col("m_eta"), 1).alias("eta")
+    per = _of(measures, "platform", scope).where(F.col("platform").isNotNull() & (F.col("n_eta") > 0)).select(
+        *scope, "platform", round_decimal(F.col("m_eta"), 1).alias("eta")
     )
     w = (
         Window.partitionBy(*scope)
@@ -258,7 +264,7 @@ def _leave_one_out_mean(units: str, places: int, scope: Sequence[str]) -> Column
 
 def fee_structure_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     """R3: focal delivery + service fee against the mean of the other platforms' means."""
-    per = _of(measures, "platform").where(F.col("platform").isNotNull() & (F.col("n_fee") > 0)).select(
+    per = _of(measures, "platform", scope).where(F.col("platform").isNotNull() & (F.col("n_fee") > 0)).select(
         *scope,
         "platform",
         _units(F.col("m_fee"), 2).alias("fee_u"),
@@ -288,7 +294,7 @@ def fee_structure_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def promotion_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     """R4: focal promotion rate (1 place) against the mean of the other platforms' rates."""
-    per = _of(measures, "platform").where(F.col("platform").isNotNull() & (F.col("n_rows") > 0)).select(
+    per = _of(measures, "platform", scope).where(F.col("platform").isNotNull() & (F.col("n_rows") > 0)).select(
         *scope,
         "platform",
         _units(F.col("n_promo") / F.col("n_rows") * F.lit(100.0), 1).alias("rate_u"),
@@ -312,7 +318,7 @@ def promotion_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def city_spread_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     """R5: spread of the focal platform's city mean prices, naming dearest and cheapest."""
-    city_means = _of(measures, "city").where(
+    city_means = _of(measures, "city", scope).where(
         F.col("platform").isNotNull() & F.col("m_price").isNotNull()
     ).select(*scope, "platform", "city", _units(F.col("m_price"), 2).alias("u"))
     per = city_means.groupBy(*scope, "platform").agg(
@@ -343,7 +349,7 @@ def city_spread_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def total_cost_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     """R6: unweighted mean of the focal platform's product totals against all other cells."""
-    product_means = _of(measures, "product").where(
+    product_means = _of(measures, "product", scope).where(
         F.col("platform").isNotNull() & (F.col("n_total") > 0)
     ).select(*scope, "platform", _units(F.col("m_total"), 2).alias("u"))
     per = product_means.groupBy(*scope, "platform").agg(
@@ -365,7 +371,7 @@ def total_cost_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
 def zone_fee_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
     """R7: focal mean delivery fee in popular zones above that in wealthy zones."""
     zone_fees = (
-        _of(measures, "zone")
+        _of(measures, "zone", scope)
         .where(F.col("platform").isNotNull() & F.col("zone").isin("popular", "wealthy"))
         .groupBy(*scope, "platform")
         .agg(
@@ -373,8 +379,8 @@ def zone_fee_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
             F.max(F.when(F.col("zone") == "wealthy", F.col("m_fee"))).alias("m_w"),
         )
     )
-    p = round_half_even(F.col("m_p"), 2)
-    w = round_half_even(F.col("m_w"), 2)
+    p = round_decimal(F.col("m_p"), 2)
+    w = round_decimal(F.col("m_w"), 2)
     gap = p - w
     outcome = F.when(gap > 0, "popular_higher")
     return _rows(

@@ -238,12 +238,13 @@ UNION ALL SELECT platform, address_label, product_name, scrape_timestamp, 'total
 UNION ALL SELECT platform, address_label, product_name, scrape_timestamp, 'unknown_zone' FROM o
   WHERE z IS NULL OR z NOT IN ('wealthy', 'middle', 'popular')
 """
-LATEST_OBSERVATION_PER_CELL_SQL = """
+LATEST_OBSERVATION_PER_CELL_SQL = f"""
 SELECT platform, address_label, product_name, city, zone_type, product_id, product_price, delivery_fee,
        service_fee, estimated_delivery_minutes, active_promotions, total_final_price, restaurant_name,
        scrape_timestamp, scrape_success, error_message
 FROM (SELECT DISTINCT * FROM observations WHERE platform IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY platform, address_label, product_name
                            ORDER BY scrape_timestamp DESC, scrape_success DESC,
-                                    product_price DESC NULLS LAST, error_message ASC NULLS LAST) = 1
+                                    product_price DESC NULLS LAST, error_message ASC NULLS LAST,
+                                    {", ".join(c + " ASC NULLS FIRST" for c in OBSERVATION_COLUMNS)}) = 1
 """
