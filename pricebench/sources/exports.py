@@ -8,6 +8,7 @@ export back with the declared schema (no inference).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,3 +102,46 @@ FROM observations GROUP BY 1"""
 SAVE_COMBINED_RESULTS_SQL = (
     f"SELECT {_OBS_COLS_SQL}, replace(lower(platform), ' ', '_') AS platform_slug FROM observations"
 )
+
+
+def read_json_first(spark: SparkSession, *paths: str, multi_line: bool = False) -> DataFrame:
+    """Observations from the first of ``paths`` that exists (JSON Lines, or a JSON
+    array per file with ``multi_line``); an empty table with the schema if none does."""
+    for path in paths:
+        try:
+            return (
+                spark.read.schema(OBSERVATION_SCHEMA)
+                .options(timestampFormat=TIMESTAMP_FORMAT, multiLine=str(multi_line).lower())
+                .json(path)
+            )
+        except AnalysisException:
+            continue
+    return spark.createDataFrame([], OBSERVATION_SCHEMA)
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export read as text and typed by column name: empty is null,
+    'True'/'False' in any case, ETAs like '13.0', naive times as UTC, a missing
+    product_id column as null. Zone case is kept (see ``conform``)."""
+    from pricebench.sources.records import parse_int_truncated, parse_iso_timestamp, parse_number
+
+    raw = spark.read.options(header="true", escape='"', multiLine="true", encoding="UTF-8").csv(path)
+    cols = []
+    for field in OBSERVATION_SCHEMA.fields:
+        if field.name not in raw.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        v = F.nullif(F.col(field.name), F.lit(""))
+        if isinstance(field.dataType, T.DoubleType):
+            out = parse_number(v)
+        elif isinstance(field.dataType, T.IntegerType):
+            out = parse_int_truncated(v)
+        elif isinstance(field.dataType, T.BooleanType):
+            lv = F.lower(v)
+            out = F.when(lv == "true", F.lit(True)).when(lv == "false", F.lit(False))
+        elif isinstance(field.dataType, T.TimestampType):
+            out = parse_iso_timestamp(v)
+        else:
+            out = v
+        cols.append(out.cast(field.dataType).alias(field.name))
+    return raw.select(*cols)

@@ -143,3 +143,26 @@ def test_latest_per_cell_prefers_newest_then_success(spark):
     assert got["Taco"]["error_message"] == "a" and got["Other"]["product_price"] == 9.0
     merged = O.merge_latest(O.latest_observation_per_cell(obs), make_obs(spark, [row("Alfa", 11.0, ts=t1)]))
     assert {r["product_name"]: r["error_message"] for r in merged.collect()}["Taco"] == "a"
+
+
+def test_read_first_existing_and_export_csv(spark, tmp_path):
+    missing = str(tmp_path / "missing")
+    empty = EX.read_json_first(spark, missing)
+    assert empty.count() == 0 and empty.columns[0] == "platform"
+    array_file = tmp_path / "sample.json"
+    # Made-up records in the collector's JSON array form.
+    array_file.write_text(json.dumps([{"platform": "Alfa", "product_name": "Taco", "product_price": 9.5}]))
+    got = EX.read_json_first(spark, missing, str(array_file), multi_line=True).collect()
+    assert len(got) == 1 and got[0]["product_price"] == 9.5
+    csv_file = tmp_path / "export.csv"
+    # Made-up export in the shipped CSV layout (no product_id, text values).
+    csv_file.write_text(
+        "platform,address_label,city,zone_type,product_name,product_price,delivery_fee,service_fee,"
+        "estimated_delivery_minutes,active_promotions,total_final_price,restaurant_name,scrape_timestamp,"
+        "scrape_success,error_message\n"
+        'Alfa,"Centro, 1",Norte,Wealthy,Taco,12.5,,,13.0,,12.5,Casa,2026-01-05T23:46:05.697822,True,\n',
+        encoding="utf-8",
+    )
+    r = EX.read_export_csv(spark, str(csv_file)).collect()[0]
+    assert r["address_label"] == "Centro, 1" and r["product_id"] is None and r["estimated_delivery_minutes"] == 13
+    assert r["scrape_success"] is True and r["delivery_fee"] is None and r["zone_type"] == "Wealthy"
