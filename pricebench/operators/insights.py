@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricebench.functions import clean_double, exact_mean, normalize_zone, round_decimal, round_half_even, safe_pct
+from pricebench.functions import clean_double, normalize_zone, round_decimal, round_half_even, safe_pct
 from pricebench.functions.numeric import EXACT_TYPE
 from pricebench.operators.compare import SIMILAR_PRICE_BAND, price_position
-from pricebench.operators.observations import is_focal, successful
+from pricebench.operators.observations import successful
 from pricebench.schema import DEFAULT_FOCAL, INSIGHT_COLUMNS
-from pricebench.session import materialize
 
 # Rule thresholds (all strict): minutes, percent, points, percent, percent.
 ETA_GAP_MINUTES = 3.0
@@ -50,383 +49,217 @@ RULE_ORDER = (
 PRIORITY_ORDER = ("high", "medium", "low")
 DEFAULT_TOP_K = 5
 
-# Grouping sets of the single measuring pass (values of grouping_id are computed per scope).
-_SETS = ("platform", "city", "product", "zone", "side")
+def _exact(c: Column) -> Column:
+    return c.cast(EXACT_TYPE)
 
 
-def _set_keys(scope: Sequence[str]) -> dict[str, list[str]]:
-    scope = list(scope)
-    return {
-        "platform": [*scope, "platform"],
-        "city": list(dict.fromkeys([*scope, "platform", "city"])),
-        "product": [*scope, "platform", "product_name"],
-        "zone": [*scope, "platform", "zone"],
-        "side": [*scope, "_is_focal"],
-    }
+def _mean(s: str, n: str) -> Column:
+    return F.when(F.col(n) > 0, F.col(s) / F.col(n))
 
 
-def rule_measures(obs: DataFrame, scope: Sequence[str] = (), focal: str | None = None) -> DataFrame:
-    """One scan, one shuffle: every mean the rules read, per grouping set.
+def _units(value: Column, places: int) -> Column:
+    """A value rounded half to even at ``places``, as an exact integer count of 10^-places."""
+    return (F.bround(value.cast(EXACT_TYPE), places) * F.lit(10**places)).cast("bigint")
 
-    Grouping sets ``platform``, ``city``, ``product`` and ``zone`` hold the
-    same means as the comparison tables (computed the same way, so rounding
-    agrees with them). With a single focal platform a ``side`` set adds the
-    pooled focal and rival means; without one, rival pools are derived from
-    the per-platform sums. ``_gid`` identifies the grouping set (see ``_of``).
-    Means are exact (decimal sums), so no result depends on partitioning.
-    """
-    price = clean_double("product_price")
-    fee = clean_double("delivery_fee")
-    svc = clean_double("service_fee")
-    total = clean_double("total_final_price")
-    eta = F.col("estimated_delivery_minutes")
-    keys = _set_keys(scope)
-    sets = [s for s in _SETS if s != "side" or focal is not None]
-    side = is_focal(focal) if focal is not None else F.lit(None).cast("boolean")
-    rows = successful(obs).select(
-        *scope,
-        *[c for c in ("platform", "city", "product_name") if c not in scope],
-        normalize_zone("zone_type").alias("zone"),
-        side.alias("_is_focal"),
-        price.alias("_price"),
-        fee.alias("_fee"),
-        F.when(fee.isNotNull(), svc).alias("_svc"),
-        total.alias("_total"),
-        eta.alias("_eta"),
-        F.col("active_promotions").isNotNull().alias("_promo"),
-    )
-    all_keys = _all_keys(scope)
-    unique_sets = list(dict.fromkeys(tuple(keys[s]) for s in sets))
-    grouped = rows.groupingSets([[F.col(k) for k in ks] for ks in unique_sets], *all_keys)
-    return grouped.agg(
-        F.grouping_id(*all_keys).alias("_gid"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("_promo")).alias("n_promo"),
-        F.count("_price").alias("n_price"),
-        F.sum(F.col("_price").cast(EXACT_TYPE)).alias("s_price"),
-        exact_mean("_price").alias("m_price"),
-        F.count("_fee").alias("n_fee"),
-        exact_mean("_fee").alias("m_fee"),
-        exact_mean("_svc").alias("m_svc"),
-        F.count("_total").alias("n_total"),
-        exact_mean("_total").alias("m_total"),
-        F.count("_eta").alias("n_eta"),
-        exact_mean("_eta").alias("m_eta"),
-    )
 
+_MEASURES = ("price", "fee", "svc", "total", "eta")
 
-def _all_keys(scope: Sequence[str]) -> list[str]:
-    keys = _set_keys(scope)
-    return list(dict.fromkeys(k for s in _SETS for k in keys[s]))
 
+def measure_cells(obs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Counts and exact decimal sums over successful rows, per scope, platform,
+    product, city and zone (null platforms kept: they are rivals in the
+    pooled position). Its size follows the dimensions, not the row count."""
+    price = clean_double("product_price")
+    fee = clean_double("delivery_fee")
+    values = {
+        "price": price,
+        "fee": fee,
+        "svc": F.when(fee.isNotNull(), clean_double("service_fee")),
+        "total": clean_double("total_final_price"),
+        "eta": F.col("estimated_delivery_minutes"),
+    }
+    keys = list(dict.fromkeys([*scope, "platform", "product_name", "city"]))
+    return (
+        successful(obs)
+        .groupBy(*keys, normalize_zone("zone_type").alias("zone"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count("active_promotions").alias("n_promo"),
+            *[a for m, v in values.items() for a in (F.count(v).alias(f"n_{m}"), F.sum(_exact(v)).alias(f"s_{m}"))],
+        )
+    )
 
-def _of(measures: DataFrame, name: str, scope: Sequence[str]) -> DataFrame:
-    """Rows of one grouping set. grouping_id has one bit per key, most
-    significant first, set when the key is not grouped; sets with the same
-    keys (the city set when the scope is the city) share their rows."""
-    all_keys = _all_keys(scope)
-    wanted = _set_keys(scope)[name]
-    bits = 0
-    for i, k in enumerate(all_keys):
-        if k not in wanted:
-            bits |= 1 << (len(all_keys) - 1 - i)
-    return measures.where(F.col("_gid") == F.lit(bits))
 
+def platform_profile(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One wide row per scope and platform (null platform included) with every
+    value a rule reads: pooled counts and sums, rounded means of the
+    comparison tables, and per-product, per-city and per-zone summaries.
 
-def _units(value: Column, places: int) -> Column:
-    """A value rounded half to even at ``places``, as an exact integer count of 10^-places."""
-    return (F.bround(value.cast(EXACT_TYPE), places) * F.lit(10**places)).cast("bigint")
+    Cells are rolled up to (platform), (platform, product), (platform, city)
+    and (platform, zone) in one grouping-sets pass, then folded into one row
+    per platform with conditional aggregates: two small shuffles in all.
+    """
+    scope = list(scope)
+    sets = {
+        "platform": [*scope, "platform"],
+        "product": [*scope, "platform", "product_name"],
+        "city": list(dict.fromkeys([*scope, "platform", "city"])),
+        "zone": [*scope, "platform", "zone"],
+    }
+    keys = list(dict.fromkeys(k for ks in sets.values() for k in ks))
+    sums = [c for c in cells.columns if c.startswith(("n_", "s_"))]
+    rolled = cells.groupingSets(
+        [[F.col(k) for k in ks] for ks in dict.fromkeys(tuple(v) for v in sets.values())], *keys
+    ).agg(F.grouping_id(*keys).alias("_gid"), *[F.sum(c).alias(c) for c in sums])
+
+    def is_set(name: str) -> Column:
+        bits = 0
+        for i, k in enumerate(keys):
+            if k not in sets[name]:
+                bits |= 1 << (len(keys) - 1 - i)
+        return F.col("_gid") == F.lit(bits)
+
+    def at(name: str, value: Column) -> Column:
+        return F.when(is_set(name), value)
+
+    city_u = _units(_mean("s_price", "n_price"), 2)
+    product_u = _units(_mean("s_total", "n_total"), 2)
+    city_ok = is_set("city") & (F.col("n_price") > 0)
+    product_ok = is_set("product") & (F.col("n_total") > 0)
+    return rolled.groupBy(*scope, "platform").agg(
+        *[F.max(at("platform", F.col(c))).alias(c) for c in sums],
+        F.count(F.when(city_ok, F.lit(1))).alias("n_cities"),
+        F.sum(F.when(city_ok, city_u)).alias("s_city_u"),
+        F.min(F.when(city_ok, F.struct((-city_u).alias("k"), F.col("city").alias("city")))).alias("hi"),
+        F.min(F.when(city_ok, F.struct(city_u.alias("k"), F.col("city").alias("city")))).alias("lo"),
+        F.count(F.when(product_ok, F.lit(1))).alias("n_cells"),
+        F.sum(F.when(product_ok, product_u)).alias("s_cell_u"),
+        F.max(F.when(is_set("zone") & (F.col("zone") == "popular"), _mean("s_fee", "n_fee"))).alias("m_popular"),
+        F.max(F.when(is_set("zone") & (F.col("zone") == "wealthy"), _mean("s_fee", "n_fee"))).alias("m_wealthy"),
+    )
 
 
-def _rows(
-    df: DataFrame,
-    scope: Sequence[str],
-    rule_id: str,
-    outcome: Column,
-    category: str,
-    priority: Column,
-    focal_value: Column,
-    benchmark_value: Column,
-    gap: Column,
-    subject: Column | None = None,
-    other_subject: Column | None = None,
-) -> DataFrame:
+def _rule(rule_id, outcome, category, priority, focal_value, benchmark_value, gap, subject=None, other=None):
     none = F.lit(None).cast("string")
-    return df.select(
-        *scope,
-        F.col("platform").alias("focal"),
+    return F.struct(
         F.lit(rule_id).alias("rule_id"),
-        outcome.alias("outcome"),
+        outcome.cast("string").alias("outcome"),
         F.lit(category).alias("category"),
-        priority.alias("priority"),
+        priority.cast("string").alias("priority"),
         focal_value.cast("double").alias("focal_value"),
         benchmark_value.cast("double").alias("benchmark_value"),
         gap.cast("double").alias("gap"),
         (subject if subject is not None else none).alias("subject"),
-        (other_subject if other_subject is not None else none).alias("other_subject"),
-    ).where(F.col("outcome").isNotNull())
-
-
-def _price_position_rows(df: DataFrame, scope, f: Column, r: Column, computed: Column) -> DataFrame:
-    gap = safe_pct(f.cast("double") - r.cast("double"), r.cast("double"))
-    position = F.when(computed, price_position(gap, SIMILAR_PRICE_BAND))
-    return _rows(
-        df,
-        scope,
-        "price_position",
-        position,
-        "pricing",
-        F.when(position == "more_expensive", "high").otherwise("medium"),
-        round_decimal(f, 2),
-        round_decimal(r, 2),
-        round_half_even(gap, 1),
+        (other if other is not None else none).alias("other_subject"),
     )
 
 
-def price_position_rule(measures: DataFrame, scope: Sequence[str], focal: str | None) -> DataFrame:
-    """R1: pooled focal means against all other rows pooled (null platforms included)."""
-    if focal is not None:
-        side = _of(measures, "side", scope)
-        pooled = side.groupBy(*scope).agg(
-            F.sum(F.when(F.col("_is_focal"), F.col("n_rows"))).alias("n_rows"),
-            F.sum(F.when(~F.col("_is_focal"), F.col("n_rows"))).alias("o_rows"),
-            F.max(F.when(F.col("_is_focal"), F.col("m_price"))).alias("f"),
-            F.max(F.when(~F.col("_is_focal"), F.col("m_price"))).alias("r"),
-        )
-        df = pooled.withColumn("platform", F.lit(focal))
-        computed = (F.coalesce(F.col("n_rows"), F.lit(0)) > 0) & (F.coalesce(F.col("o_rows"), F.lit(0)) > 0)
-        return _price_position_rows(df, scope, F.col("f"), F.col("r"), computed)
+def _rule_structs(scope: Sequence[str]) -> list[Column]:
+    """The seven rules as struct columns over a platform profile row (the focal
+    platform) and window aggregates over its scope (all platforms)."""
     w = Window.partitionBy(*scope)
-
-    def other(c: str) -> Column:
-        return F.sum(c).over(w) - F.col(c)
-
-    df = _of(measures, "platform", scope).select(
-        *scope,
-        "platform",
-        "n_rows",
-        "n_price",
-        "s_price",
-        other("n_rows").alias("o_rows"),
-        other("n_price").alias("o_n_price"),
-        other("s_price").alias("o_s_price"),
-    ).where(F.col("platform").isNotNull())
-    f = F.when(F.col("n_price") > 0, F.col("s_price") / F.col("n_price"))
-    r = F.when(F.col("o_n_price") > 0, F.col("o_s_price") / F.col("o_n_price"))
-    # s_* are exact decimal sums, so these leave-one-out means equal direct ones.
-    computed = (F.col("n_rows") > 0) & (F.col("o_rows") > 0)
-    return _price_position_rows(df, scope, f, r, computed)
-
-
-def delivery_time_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """R2: focal mean ETA (1 place) against the fastest other platform, named."""
-    per = _of(measures, "platform", scope).where(F.col("platform").isNotNull() & (F.col("n_eta") > 0)).select(
-        *scope, "platform", round_decimal(F.col("m_eta"), 1).alias("eta")
-    )
-    w = (
-        Window.partitionBy(*scope)
-        .orderBy(F.col("eta").asc(), F.col("platform").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    ranked = per.select(
-        "*",
-        F.nth_value("platform", 1).over(w).alias("p1"),
-        F.nth_value("eta", 1).over(w).alias("e1"),
-        F.nth_value("platform", 2).over(w).alias("p2"),
-        F.nth_value("eta", 2).over(w).alias("e2"),
-    )
-    first_is_self = F.col("p1") == F.col("platform")
-    rival = F.when(first_is_self, F.col("p2")).otherwise(F.col("p1"))
-    r = F.when(first_is_self, F.col("e2")).otherwise(F.col("e1"))
-    gap = F.col("eta") - r
-    outcome = F.when(gap > ETA_GAP_MINUTES, "slower").when(gap < -ETA_GAP_MINUTES, "faster")
-    return _rows(
-        ranked,
-        scope,
-        "delivery_time",
-        outcome,
-        "operations",
-        F.when(outcome == "slower", "high").otherwise("medium"),
-        F.col("eta"),
-        r,
-        gap,
-        subject=rival,
-    )
-
-
-def _leave_one_out_mean(units: str, places: int, scope: Sequence[str]) -> Column:
-    """Mean of the other platforms' rounded values, from exact integer sums."""
-    w = Window.partitionBy(*scope)
-    others = F.count(F.lit(1)).over(w) - F.lit(1)
-    total = F.sum(units).over(w) - F.col(units)
-    return F.when(others > 0, total / others / F.lit(float(10**places)))
-
-
-def fee_structure_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """R3: focal delivery + service fee against the mean of the other platforms' means."""
-    per = _of(measures, "platform", scope).where(F.col("platform").isNotNull() & (F.col("n_fee") > 0)).select(
-        *scope,
-        "platform",
-        _units(F.col("m_fee"), 2).alias("fee_u"),
-        F.coalesce(_units(F.col("m_svc"), 2), F.lit(0).cast("bigint")).alias("svc_u"),
-    )
-    df = per.select(
-        "*",
-        _leave_one_out_mean("fee_u", 2, scope).alias("r_fee"),
-        _leave_one_out_mean("svc_u", 2, scope).alias("r_svc"),
-    )
-    f = F.col("fee_u") / F.lit(100.0) + F.col("svc_u") / F.lit(100.0)
-    r = F.col("r_fee") + F.col("r_svc")
-    gap = F.when(r > 0, (f - r) / r * F.lit(100.0)).otherwise(F.lit(0.0))
-    outcome = F.when(r.isNull(), None).when(gap > FEE_GAP_PCT, "higher").when(gap < -FEE_GAP_PCT, "lower")
-    return _rows(
-        df,
-        scope,
-        "fee_structure",
-        outcome,
-        "pricing",
-        F.when(outcome == "higher", "high").otherwise("medium"),
-        f,
-        r,
-        gap,
-    )
-
-
-def promotion_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """R4: focal promotion rate (1 place) against the mean of the other platforms' rates."""
-    per = _of(measures, "platform", scope).where(F.col("platform").isNotNull() & (F.col("n_rows") > 0)).select(
-        *scope,
-        "platform",
-        _units(F.col("n_promo") / F.col("n_rows") * F.lit(100.0), 1).alias("rate_u"),
-    )
-    df = per.select("*", _leave_one_out_mean("rate_u", 1, scope).alias("r"))
-    f = F.col("rate_u") / F.lit(10.0)
-    r = F.col("r")
-    outcome = F.when(f < r - PROMO_GAP_POINTS, "fewer").when(f > r + PROMO_GAP_POINTS, "more")
-    return _rows(
-        df,
-        scope,
-        "promotion",
-        outcome,
-        "marketing",
-        F.when(outcome == "fewer", "medium").otherwise("low"),
-        f,
-        r,
-        f - r,
-    )
-
-
-def city_spread_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """R5: spread of the focal platform's city mean prices, naming dearest and cheapest."""
-    city_means = _of(measures, "city", scope).where(
-        F.col("platform").isNotNull() & F.col("m_price").isNotNull()
-    ).select(*scope, "platform", "city", _units(F.col("m_price"), 2).alias("u"))
-    per = city_means.groupBy(*scope, "platform").agg(
-        F.count(F.lit(1)).alias("n_cities"),
-        F.sum("u").alias("s_u"),
-        F.min(F.struct((-F.col("u")).alias("k"), F.col("city"))).alias("hi"),
-        F.min(F.struct(F.col("u").alias("k"), F.col("city"))).alias("lo"),
+    named = F.col("platform").isNotNull()
+
+    def total(c: Column) -> Column:
+        return F.sum(c).over(w)
+
+    # R1: pooled focal means against every other row pooled (null platforms included).
+    f = _mean("s_price", "n_price")
+    o_n = total(F.col("n_price")) - F.col("n_price")
+    r = F.when(o_n > 0, (total(F.col("s_price")) - F.col("s_price")) / o_n)
+    computed = (F.col("n_rows") > 0) & (total(F.col("n_rows")) - F.col("n_rows") > 0)
+    gap1 = safe_pct(f.cast("double") - r.cast("double"), r.cast("double"))
+    pos = F.when(computed, price_position(gap1, SIMILAR_PRICE_BAND))
+    r1 = _rule("price_position", pos, "pricing", F.when(pos == "more_expensive", "high").otherwise("medium"),
+               round_decimal(f, 2), round_decimal(r, 2), round_half_even(gap1, 1))
+
+    # R2: focal mean ETA against the fastest other platform (ties: first name).
+    eta = F.when(named & (F.col("n_eta") > 0), round_decimal(_mean("s_eta", "n_eta"), 1))
+    ordered = Window.partitionBy(*scope).orderBy(eta.asc_nulls_last(), F.col("platform").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
+    p1, e1 = F.nth_value("platform", 1).over(ordered), F.nth_value(eta, 1).over(ordered)
+    p2, e2 = F.nth_value("platform", 2).over(ordered), F.nth_value(eta, 2).over(ordered)
+    self_first = p1 == F.col("platform")
+    rival = F.when(self_first, p2).otherwise(p1)
+    r_eta = F.when(self_first, e2).otherwise(e1)
+    gap2 = eta - r_eta
+    out2 = F.when(gap2 > ETA_GAP_MINUTES, "slower").when(gap2 < -ETA_GAP_MINUTES, "faster")
+    r2 = _rule("delivery_time", out2, "operations", F.when(out2 == "slower", "high").otherwise("medium"),
+               eta, r_eta, gap2, subject=F.when(r_eta.isNotNull(), rival))
+
+    # R3: delivery + service fee against the mean of the other platforms' means.
+    has_fee = named & (F.col("n_fee") > 0)
+    fee_u = F.when(has_fee, _units(_mean("s_fee", "n_fee"), 2))
+    svc_u = F.when(has_fee, F.coalesce(_units(_mean("s_svc", "n_svc"), 2), F.lit(0).cast("bigint")))
+    k3 = total(has_fee.cast("int")) - F.lit(1)
+    r_fee = F.when(has_fee & (k3 > 0), (total(fee_u) - fee_u) / k3 / F.lit(100.0))
+    r_svc = F.when(has_fee & (k3 > 0), (total(svc_u) - svc_u) / k3 / F.lit(100.0))
+    f3 = fee_u / F.lit(100.0) + svc_u / F.lit(100.0)
+    r3v = r_fee + r_svc
+    gap3 = F.when(r3v > 0, (f3 - r3v) / r3v * F.lit(100.0)).otherwise(F.lit(0.0))
+    out3 = F.when(r3v.isNull(), None).when(gap3 > FEE_GAP_PCT, "higher").when(gap3 < -FEE_GAP_PCT, "lower")
+    r3 = _rule("fee_structure", out3, "pricing", F.when(out3 == "higher", "high").otherwise("medium"), f3, r3v, gap3)
+
+    # R4: promotion rate against the mean of the other platforms' rates.
+    has_rows = named & (F.col("n_rows") > 0)
+    rate_u = F.when(has_rows, _units(F.col("n_promo") / F.col("n_rows") * F.lit(100.0), 1))
+    k4 = total(has_rows.cast("int")) - F.lit(1)
+    f4 = rate_u / F.lit(10.0)
+    r4v = F.when(has_rows & (k4 > 0), (total(rate_u) - rate_u) / k4 / F.lit(10.0))
+    out4 = F.when(f4 < r4v - PROMO_GAP_POINTS, "fewer").when(f4 > r4v + PROMO_GAP_POINTS, "more")
+    r4 = _rule("promotion", out4, "marketing", F.when(out4 == "fewer", "medium").otherwise("low"), f4, r4v, f4 - r4v)
+
+    # R5: spread of the focal platform's city mean prices.
     hi = -F.col("hi.k") / F.lit(100.0)
     lo = F.col("lo.k") / F.lit(100.0)
-    m = F.col("s_u") / F.col("n_cities") / F.lit(100.0)
-    gap = F.try_divide(hi - lo, F.nullif(m, F.lit(0.0))) * F.lit(100.0)
-    outcome = F.when((F.col("n_cities") >= 2) & (gap > CITY_SPREAD_PCT), "wide")
-    return _rows(
-        per,
-        scope,
-        "city_spread",
-        outcome,
-        "strategy",
-        F.lit("medium"),
-        hi,
-        lo,
-        gap,
-        subject=F.col("hi.city"),
-        other_subject=F.col("lo.city"),
-    )
-
-
-def total_cost_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """R6: unweighted mean of the focal platform's product totals against all other cells."""
-    product_means = _of(measures, "product", scope).where(
-        F.col("platform").isNotNull() & (F.col("n_total") > 0)
-    ).select(*scope, "platform", _units(F.col("m_total"), 2).alias("u"))
-    per = product_means.groupBy(*scope, "platform").agg(
-        F.count(F.lit(1)).alias("n_cells"), F.sum("u").alias("s_u")
-    )
-    w = Window.partitionBy(*scope)
-    df = per.select(
-        "*",
-        (F.sum("n_cells").over(w) - F.col("n_cells")).alias("o_cells"),
-        (F.sum("s_u").over(w) - F.col("s_u")).alias("o_u"),
-    )
-    f = F.col("s_u") / F.col("n_cells") / F.lit(100.0)
-    r = F.when(F.col("o_cells") > 0, F.col("o_u") / F.col("o_cells") / F.lit(100.0))
-    gap = safe_pct(f - r, r)
-    outcome = F.when(F.abs(gap) > TOTAL_COST_GAP_PCT, F.when(gap > 0, "higher").otherwise("lower"))
-    return _rows(df, scope, "total_cost", outcome, "strategy", F.lit("high"), f, r, gap)
-
-
-def zone_fee_rule(measures: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """R7: focal mean delivery fee in popular zones above that in wealthy zones."""
-    zone_fees = (
-        _of(measures, "zone", scope)
-        .where(F.col("platform").isNotNull() & F.col("zone").isin("popular", "wealthy"))
-        .groupBy(*scope, "platform")
-        .agg(
-            F.max(F.when(F.col("zone") == "popular", F.col("m_fee"))).alias("m_p"),
-            F.max(F.when(F.col("zone") == "wealthy", F.col("m_fee"))).alias("m_w"),
-        )
-    )
-    p = round_decimal(F.col("m_p"), 2)
-    w = round_decimal(F.col("m_w"), 2)
-    gap = p - w
-    outcome = F.when(gap > 0, "popular_higher")
-    return _rows(
-        zone_fees,
-        scope,
-        "zone_fee",
-        outcome,
-        "operations",
-        F.lit("high"),
-        p,
-        w,
-        gap,
-        subject=F.lit("popular"),
-        other_subject=F.lit("wealthy"),
-    )
+    m5 = F.col("s_city_u") / F.col("n_cities") / F.lit(100.0)
+    gap5 = F.try_divide(hi - lo, F.nullif(m5, F.lit(0.0))) * F.lit(100.0)
+    out5 = F.when((F.col("n_cities") >= 2) & (gap5 > CITY_SPREAD_PCT), "wide")
+    r5 = _rule("city_spread", out5, "strategy", F.lit("medium"), hi, lo, gap5, F.col("hi.city"), F.col("lo.city"))
+
+    # R6: unweighted mean of the focal product totals against all other platforms' cells.
+    cells = F.when(named, F.col("n_cells"))
+    cell_u = F.when(named, F.col("s_cell_u"))
+    f6 = F.when(F.col("n_cells") > 0, F.col("s_cell_u") / F.col("n_cells") / F.lit(100.0))
+    o_cells = total(cells) - F.col("n_cells")
+    r6v = F.when(o_cells > 0, (total(cell_u) - F.col("s_cell_u")) / o_cells / F.lit(100.0))
+    gap6 = safe_pct(f6 - r6v, r6v)
+    out6 = F.when(F.abs(gap6) > TOTAL_COST_GAP_PCT, F.when(gap6 > 0, "higher").otherwise("lower"))
+    r6 = _rule("total_cost", out6, "strategy", F.lit("high"), f6, r6v, gap6)
+
+    # R7: focal delivery fee in popular zones above that in wealthy zones.
+    p7 = round_decimal(F.col("m_popular"), 2)
+    w7 = round_decimal(F.col("m_wealthy"), 2)
+    out7 = F.when(p7 - w7 > 0, "popular_higher")
+    r7 = _rule("zone_fee", out7, "operations", F.lit("high"), p7, w7, p7 - w7, F.lit("popular"), F.lit("wealthy"))
+    return [r1, r2, r3, r4, r5, r6, r7]
 
 
 def all_rules(obs: DataFrame, scope: Sequence[str] = (), focal: str | None = None) -> DataFrame:
-    """Every rule's finding per scope, for one focal platform or (``focal=None``)
-    for every platform as focal.
+    """Every rule's finding per scope, for every platform as focal (or only ``focal``).
 
     Columns: scope..., focal, rule_id, outcome, category, priority,
     focal_value, benchmark_value, gap, subject, other_subject, rule_order.
 
-    The measures (a few rows per platform and dimension value) are written
-    once to the shared work folder, so the observations are scanned once
-    however many rules read them.
+    A linear plan: one scan into cells, a grouping-sets roll-up and a fold
+    into one profile row per platform, one window over each scope, and the
+    seven rules as an ``inline`` of structs, so there are no per-rule branches
+    and no self-joins. A rival's value is the scope total minus the focal
+    platform's share; sums are exact decimals or integer units, so these
+    leave-one-out values equal direct computations.
     """
     scope = list(scope)
-    measures = materialize(rule_measures(obs, scope, focal), "rule_measures")
-    parts = [
-        price_position_rule(measures, scope, focal),
-        delivery_time_rule(measures, scope),
-        fee_structure_rule(measures, scope),
-        promotion_rule(measures, scope),
-        city_spread_rule(measures, scope),
-        total_cost_rule(measures, scope),
-        zone_fee_rule(measures, scope),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    profile = platform_profile(measure_cells(obs, scope), scope)
+    evaluated = profile.select(*scope, F.col("platform").alias("focal"), F.array(*_rule_structs(scope)).alias("rules"))
+    rules = evaluated.select(*scope, "focal", F.posexplode("rules").alias("rule_index", "r"))
+    out = rules.where(F.col("focal").isNotNull() & F.col("r.outcome").isNotNull()).select(
+        *scope, "focal", *[F.col(f"r.{c}").alias(c) for c in INSIGHT_COLUMNS],
+        (F.col("rule_index") + F.lit(1)).cast("int").alias("rule_order"),
+    )
     if focal is not None:
         out = out.where(F.col("focal") == F.lit(focal))
-    order = F.array_position(F.array(*[F.lit(r) for r in RULE_ORDER]), F.col("rule_id")).cast("int")
-    return out.withColumn("rule_order", order)
+    return out
 
 
 def rule_for(obs: DataFrame, rule_id: str, focal: str = DEFAULT_FOCAL) -> DataFrame:

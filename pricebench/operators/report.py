@@ -78,8 +78,13 @@ def with_display_labels(zones: DataFrame, labels: dict[str, str] | None = None)
 
 def city_platform_matrix(obs: DataFrame) -> DataFrame:
     """Mean total price per filled (city, platform) cell, read as a city x platform matrix."""
-    geo = C.geographic_comparison(obs.where(F.col("city").isNotNull()))
-    return geo.where(F.col("mean_total_price").isNotNull()).select("city", "platform", "mean_total_price")
+    return matrix_from_geographic(C.geographic_comparison(obs))
+
+
+def matrix_from_geographic(geo: DataFrame) -> DataFrame:
+    """The city x platform matrix cells taken from a geographic comparison."""
+    filled = F.col("city").isNotNull() & F.col("mean_total_price").isNotNull()
+    return geo.where(filled).select("city", "platform", "mean_total_price")
 
 
 def chart_series(analysis: dict[str, DataFrame]) -> DataFrame:

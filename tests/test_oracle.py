@@ -151,3 +151,23 @@ def test_insights_by_city_equals_city_filtered_runs(spark, data_root):
     assert oracle.spark_rows(got, ["city", *cols]) == sorted(
         expected, key=lambda r: tuple((x is None, str(x)) for x in r)
     )
+
+
+def test_fused_analysis_equals_single_tables(spark, data_root):
+    from pricebench.plans.analysis import full_analysis
+
+    obs = read_observations(spark, os.path.join(data_root, "odd"))
+    fused = full_analysis(obs)
+    singles = {
+        "price_comparison": C.price_comparison,
+        "delivery_fee_comparison": C.delivery_fee_comparison,
+        "delivery_time_comparison": C.delivery_time_comparison,
+        "total_cost_comparison": C.total_cost_comparison,
+        "geographic_comparison": C.geographic_comparison,
+        "zone_comparison": C.zone_comparison,
+        "promotion_summary": C.promotion_summary,
+    }
+    for name, fn in singles.items():
+        expected = fn(obs)
+        assert fused[name].columns == expected.columns, name
+        assert sorted(map(repr, fused[name].collect())) == sorted(map(repr, expected.collect())), name
