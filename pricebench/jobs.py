@@ -93,6 +93,10 @@ def price_gap_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.price_gap_by_product(_obs(spark, data_dir), DEFAULT_FOCAL)
 
 
+def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.weekly_price_index(_obs(spark, data_dir), DEFAULT_FOCAL)
+
+
 def approx_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.approx_price_comparison(_obs(spark, data_dir))
 

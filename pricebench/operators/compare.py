@@ -538,3 +538,52 @@ def approx_delivery_time_comparison(obs: DataFrame, accuracy: int = APPROX_ACCUR
             "sample_count",
         )
     )
+
+
+def weekly_price_index(obs: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
+    """Focal against pooled rival mean price per week of scrape time (weeks start
+    on Monday, UTC), with the percent gap: the price position followed over time.
+
+    One grouped pass with conditional exact means; weeks with prices on only
+    one side keep a null gap.
+    """
+    price = clean_double("product_price")
+    side = is_focal(focal)
+    weekly = (
+        successful(obs)
+        .groupBy(F.date_trunc("week", F.col("scrape_timestamp")).alias("week_start"))
+        .agg(
+            exact_mean(F.when(side, price)).alias("_f"),
+            exact_mean(F.when(~side, price)).alias("_r"),
+            F.count(F.when(side, price)).alias("focal_count"),
+            F.count(F.when(~side, price)).alias("rival_count"),
+        )
+    )
+    f = F.col("_f").cast("double")
+    r = F.col("_r").cast("double")
+    return weekly.select(
+        "week_start",
+        round_decimal(F.col("_f"), 2).alias("focal_mean_price"),
+        round_decimal(F.col("_r"), 2).alias("rival_mean_price"),
+        _r1(safe_pct(f - r, r)).alias("gap_pct"),
+        "focal_count",
+        "rival_count",
+    )
+
+
+WEEKLY_PRICE_INDEX_SQL = f"""
+WITH a AS (
+  SELECT date_trunc('week', scrape_timestamp AT TIME ZONE 'UTC') AS week_start,
+         {mean_raw_sql("CASE WHEN f THEN p END")} AS fm, {mean_raw_sql("CASE WHEN NOT f THEN p END")} AS rm,
+         {mean_rounded_sql("CASE WHEN f THEN p END", 2)} AS fm_r,
+         {mean_rounded_sql("CASE WHEN NOT f THEN p END", 2)} AS rm_r,
+         count(p) FILTER (WHERE f) AS focal_count, count(p) FILTER (WHERE NOT f) AS rival_count
+  FROM (SELECT scrape_timestamp, platform IS NOT DISTINCT FROM 'Prontito' AS f,
+               CASE WHEN isnan(product_price) THEN NULL ELSE product_price END AS p
+        FROM observations WHERE scrape_success)
+  GROUP BY 1)
+SELECT week_start, fm_r AS focal_mean_price, rm_r AS rival_mean_price,
+       round_even((fm - rm) / nullif(rm, 0) * 100 * 10, 0) / 10 AS gap_pct,
+       CAST(focal_count AS BIGINT) AS focal_count, CAST(rival_count AS BIGINT) AS rival_count
+FROM a
+"""

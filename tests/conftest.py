@@ -54,7 +54,7 @@ def row(
     error=None,
     product_id=None,
 ):
-    """One observation; success defaults to 'has a price', total to price plus known fees."""
+    """One made-up observation; success defaults to "has a price", total to price plus known fees."""
     if success is None:
         success = price is not None
     if total is None and price is not None:

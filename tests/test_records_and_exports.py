@@ -70,6 +70,7 @@ def test_ingest_keeps_each_payload_once_and_quarantines(spark):
     assert reasons == {3: "missing_platform", 5: "not_a_json_object"}
 
 
+# Made-up observations with awkward text: commas, quotes, newlines, leading spaces, accents, NaN.
 ODD_TEXT = [
     row("Alfa", 10.0, promo="", error=None, city="Río, Norte"),
     row("Alfa", None, error='he said "no"\nthen left', address="  spaced"),
