@@ -97,6 +97,10 @@ def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.weekly_price_index(_obs(spark, data_dir), DEFAULT_FOCAL)
 
 
+def matched_basket_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.matched_basket_comparison(_obs(spark, data_dir), DEFAULT_FOCAL)
+
+
 def approx_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.approx_price_comparison(_obs(spark, data_dir))
 

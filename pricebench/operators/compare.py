@@ -26,7 +26,7 @@ from pricebench.functions import (
     round_half_even,
     safe_pct,
 )
-from pricebench.functions.numeric import mean_raw_sql, mean_rounded_sql
+from pricebench.functions.numeric import mean_raw_sql, mean_rounded_sql, mean_units_sql
 from pricebench.operators.observations import is_focal, successful
 from pricebench.schema import DEFAULT_FOCAL
 
@@ -587,3 +587,73 @@ SELECT week_start, fm_r AS focal_mean_price, rm_r AS rival_mean_price,
        CAST(focal_count AS BIGINT) AS focal_count, CAST(rival_count AS BIGINT) AS rival_count
 FROM a
 """
+
+
+def matched_basket_comparison(obs: DataFrame, focal: str = DEFAULT_FOCAL) -> DataFrame:
+    """Focal against rival prices on matched baskets only: cells of (address,
+    product, week) priced on the focal platform and on at least one rival.
+
+    Pooled means compare whatever each platform happened to list; here each
+    matched cell weighs once, with the focal mean price of the cell against
+    the pooled rival mean of the same cell. Two grouped passes, both combined
+    map-side, so the hot address adds no skew. One row: matched_cells, the
+    unweighted means over cells (2 places) and the percent gap (1 place).
+    """
+    price = clean_double("product_price")
+    side = is_focal(focal)
+    cells = (
+        successful(obs)
+        .groupBy(
+            "address_label",
+            "product_name",
+            F.date_trunc("week", F.col("scrape_timestamp")).alias("week_start"),
+        )
+        .agg(
+            exact_mean(F.when(side, price)).alias("f"),
+            exact_mean(F.when(~side, price)).alias("r"),
+        )
+        .where(F.col("f").isNotNull() & F.col("r").isNotNull())
+    )
+    pooled = cells.agg(
+        F.count(F.lit(1)).alias("matched_cells"),
+        exact_mean(F.col("f")).alias("_f"),
+        exact_mean(F.col("r")).alias("_r"),
+    )
+    f = F.col("_f").cast("double")
+    r = F.col("_r").cast("double")
+    return pooled.select(
+        "matched_cells",
+        round_decimal(F.col("_f"), 2).alias("focal_mean_price"),
+        round_decimal(F.col("_r"), 2).alias("rival_mean_price"),
+        _r1(safe_pct(f - r, r)).alias("gap_pct"),
+    )
+
+
+def _units_round_sql(m: str, places: int) -> str:
+    d = 10 ** (9 - places)
+    q = f"({m} // {d})"
+    r = f"({m} % {d})"
+    bump = f"CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
+    return f"(CAST({q} + {bump} AS DOUBLE) / {10**places})"
+
+
+MATCHED_BASKET_COMPARISON_SQL = f"""
+WITH o AS (
+  SELECT address_label, product_name, date_trunc('week', scrape_timestamp AT TIME ZONE 'UTC') AS w,
+         platform IS NOT DISTINCT FROM 'Prontito' AS f,
+         CASE WHEN isnan(product_price) THEN NULL ELSE product_price END AS p
+  FROM observations WHERE scrape_success),
+c AS (
+  SELECT {mean_units_sql("CASE WHEN f THEN p END")} AS fu, {mean_units_sql("CASE WHEN NOT f THEN p END")} AS ru
+  FROM o GROUP BY address_label, product_name, w),
+m AS (
+  SELECT count(*) AS n, (sum(fu) * 2 + count(*)) // (count(*) * 2) AS fm,
+         (sum(ru) * 2 + count(*)) // (count(*) * 2) AS rm
+  FROM c WHERE fu IS NOT NULL AND ru IS NOT NULL)
+SELECT CAST(n AS BIGINT) AS matched_cells,
+       CASE WHEN n > 0 THEN {_units_round_sql("fm", 2)} END AS focal_mean_price,
+       CASE WHEN n > 0 THEN {_units_round_sql("rm", 2)} END AS rival_mean_price,
+       round_even((CAST(fm AS DOUBLE) / 1e9 - CAST(rm AS DOUBLE) / 1e9) / nullif(CAST(rm AS DOUBLE) / 1e9, 0)
+                  * 100 * 10, 0) / 10 AS gap_pct
+FROM m
+"""

@@ -35,6 +35,7 @@ OBS_CASES = {
     "failure_reasons": (C.failure_reasons, C.FAILURE_REASONS_SQL),
     "price_gap_by_product": (C.price_gap_by_product, C.PRICE_GAP_BY_PRODUCT_SQL),
     "weekly_price_index": (C.weekly_price_index, C.WEEKLY_PRICE_INDEX_SQL),
+    "matched_basket_comparison": (C.matched_basket_comparison, C.MATCHED_BASKET_COMPARISON_SQL),
     "conform_records": (O.conform, O.CONFORM_RECORDS_SQL),
     "dedupe_observations": (O.dedupe_observations, O.DEDUPE_OBSERVATIONS_SQL),
     "validate_observations": (O.validate_observations, O.VALIDATE_OBSERVATIONS_SQL),

@@ -129,3 +129,20 @@ def test_top_insights_orders_by_priority_then_rule(spark):
     assert [r["insight_number"] for r in got] == list(range(1, len(got) + 1))
     assert len(got) <= 5
     assert I.top_insights(make_obs(spark, [row("Alfa", 10.0)]), "Alfa").collect() == []
+
+
+def test_matched_basket_counts_only_cells_priced_on_both_sides(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 7)
+    rows = [
+        row("Alfa", 10.0, ts=t), row("Beta", 8.0, ts=t), row("Gama", 14.0, ts=t),
+        row("Alfa", 30.0, ts=t, address="B"), row("Beta", 20.0, ts=t, address="B"),
+        row("Alfa", 99.0, ts=t, product="Solo"),
+        row("Beta", 5.0, ts=t, address="Z"),
+        row("Alfa", 50.0, ts=t + dt.timedelta(days=7)), row("Beta", None, ts=t + dt.timedelta(days=7)),
+    ]
+    got = C.matched_basket_comparison(make_obs(spark, rows), "Alfa").collect()[0]
+    assert got["matched_cells"] == 2
+    assert got["focal_mean_price"] == 20.0 and got["rival_mean_price"] == 15.5
+    assert got["gap_pct"] == 29.0
