@@ -9,10 +9,9 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebench.operators import assemble as AS
@@ -243,10 +242,14 @@ def with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Checks and merges that store their result
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes clean rows and rule violations apart; returns the violations as stored."""
+    """Writes the clean rows, the quarantined rows (with the rules each breaks) and
+    the list of violations apart; returns the violations as stored."""
     out = new_work_dir(spark, "validate_observations")
     obs = _obs(spark, data_dir)
-    O.clean_rows(obs).write.mode("overwrite").parquet(os.path.join(out, "clean"))
+    checked = O.with_broken_rules(obs)
+    clean = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
+    clean.write.mode("overwrite").parquet(os.path.join(out, "clean"))
+    checked.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     O.validate_observations(obs).write.mode("overwrite").parquet(os.path.join(out, "violations"))
     return spark.read.parquet(os.path.join(out, "violations"))
 
