@@ -143,97 +143,121 @@ def _rule(rule_id, outcome, category, priority, focal_value, benchmark_value, ga
     none = F.lit(None).cast("string")
     return F.struct(
         F.lit(rule_id).alias("rule_id"),
-        outcome.cast("string").alias("outcome"),
+        F.col(outcome).cast("string").alias("outcome"),
         F.lit(category).alias("category"),
         priority.cast("string").alias("priority"),
-        focal_value.cast("double").alias("focal_value"),
-        benchmark_value.cast("double").alias("benchmark_value"),
-        gap.cast("double").alias("gap"),
+        F.col(focal_value).cast("double").alias("focal_value"),
+        F.col(benchmark_value).cast("double").alias("benchmark_value"),
+        F.col(gap).cast("double").alias("gap"),
         (subject if subject is not None else none).alias("subject"),
         (other if other is not None else none).alias("other_subject"),
     )
 
 
-def _rule_structs(scope: Sequence[str]) -> list[Column]:
-    """The seven rules as struct columns over a platform profile row (the focal
-    platform) and window aggregates over its scope (all platforms)."""
+def _evaluate_rules(profile: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The seven rules as an array of structs per profile row (the focal platform).
+
+    Built in stages so each expression stays small: per-platform values, then
+    totals over the scope (windows), then each rule's values, then the structs.
+    """
+    c = F.col
+    named = c("platform").isNotNull()
+    has_fee = named & (c("n_fee") > 0)
+    has_rows = named & (c("n_rows") > 0)
+    values = profile.select(
+        "*",
+        _mean("s_price", "n_price").alias("f_price"),
+        F.when(named & (c("n_eta") > 0), round_decimal(_mean("s_eta", "n_eta"), 1)).alias("eta"),
+        has_fee.alias("has_fee"),
+        F.when(has_fee, _units(_mean("s_fee", "n_fee"), 2)).alias("fee_u"),
+        F.when(has_fee, F.coalesce(_units(_mean("s_svc", "n_svc"), 2), F.lit(0).cast("bigint"))).alias("svc_u"),
+        has_rows.alias("has_rows"),
+        F.when(has_rows, _units(c("n_promo") / c("n_rows") * F.lit(100.0), 1)).alias("rate_u"),
+        F.when(named, c("n_cells")).alias("named_cells"),
+        F.when(named, c("s_cell_u")).alias("named_cell_u"),
+    )
     w = Window.partitionBy(*scope)
-    named = F.col("platform").isNotNull()
-
-    def total(c: Column) -> Column:
-        return F.sum(c).over(w)
-
-    # R1: pooled focal means against every other row pooled (null platforms included).
-    f = _mean("s_price", "n_price")
-    o_n = total(F.col("n_price")) - F.col("n_price")
-    r = F.when(o_n > 0, (total(F.col("s_price")) - F.col("s_price")) / o_n)
-    computed = (F.col("n_rows") > 0) & (total(F.col("n_rows")) - F.col("n_rows") > 0)
-    gap1 = safe_pct(f.cast("double") - r.cast("double"), r.cast("double"))
-    pos = F.when(computed, price_position(gap1, SIMILAR_PRICE_BAND))
-    r1 = _rule("price_position", pos, "pricing", F.when(pos == "more_expensive", "high").otherwise("medium"),
-               round_decimal(f, 2), round_decimal(r, 2), round_half_even(gap1, 1))
-
-    # R2: focal mean ETA against the fastest other platform (ties: first name).
-    eta = F.when(named & (F.col("n_eta") > 0), round_decimal(_mean("s_eta", "n_eta"), 1))
-    ordered = Window.partitionBy(*scope).orderBy(eta.asc_nulls_last(), F.col("platform").asc()).rowsBetween(
+    ordered = Window.partitionBy(*scope).orderBy(c("eta").asc_nulls_last(), c("platform").asc()).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    p1, e1 = F.nth_value("platform", 1).over(ordered), F.nth_value(eta, 1).over(ordered)
-    p2, e2 = F.nth_value("platform", 2).over(ordered), F.nth_value(eta, 2).over(ordered)
-    self_first = p1 == F.col("platform")
-    rival = F.when(self_first, p2).otherwise(p1)
-    r_eta = F.when(self_first, e2).otherwise(e1)
-    gap2 = eta - r_eta
-    out2 = F.when(gap2 > ETA_GAP_MINUTES, "slower").when(gap2 < -ETA_GAP_MINUTES, "faster")
-    r2 = _rule("delivery_time", out2, "operations", F.when(out2 == "slower", "high").otherwise("medium"),
-               eta, r_eta, gap2, subject=F.when(r_eta.isNotNull(), rival))
-
-    # R3: delivery + service fee against the mean of the other platforms' means.
-    has_fee = named & (F.col("n_fee") > 0)
-    fee_u = F.when(has_fee, _units(_mean("s_fee", "n_fee"), 2))
-    svc_u = F.when(has_fee, F.coalesce(_units(_mean("s_svc", "n_svc"), 2), F.lit(0).cast("bigint")))
-    k3 = total(has_fee.cast("int")) - F.lit(1)
-    r_fee = F.when(has_fee & (k3 > 0), (total(fee_u) - fee_u) / k3 / F.lit(100.0))
-    r_svc = F.when(has_fee & (k3 > 0), (total(svc_u) - svc_u) / k3 / F.lit(100.0))
-    f3 = fee_u / F.lit(100.0) + svc_u / F.lit(100.0)
-    r3v = r_fee + r_svc
-    gap3 = F.when(r3v > 0, (f3 - r3v) / r3v * F.lit(100.0)).otherwise(F.lit(0.0))
-    out3 = F.when(r3v.isNull(), None).when(gap3 > FEE_GAP_PCT, "higher").when(gap3 < -FEE_GAP_PCT, "lower")
-    r3 = _rule("fee_structure", out3, "pricing", F.when(out3 == "higher", "high").otherwise("medium"), f3, r3v, gap3)
-
-    # R4: promotion rate against the mean of the other platforms' rates.
-    has_rows = named & (F.col("n_rows") > 0)
-    rate_u = F.when(has_rows, _units(F.col("n_promo") / F.col("n_rows") * F.lit(100.0), 1))
-    k4 = total(has_rows.cast("int")) - F.lit(1)
-    f4 = rate_u / F.lit(10.0)
-    r4v = F.when(has_rows & (k4 > 0), (total(rate_u) - rate_u) / k4 / F.lit(10.0))
-    out4 = F.when(f4 < r4v - PROMO_GAP_POINTS, "fewer").when(f4 > r4v + PROMO_GAP_POINTS, "more")
-    r4 = _rule("promotion", out4, "marketing", F.when(out4 == "fewer", "medium").otherwise("low"), f4, r4v, f4 - r4v)
-
-    # R5: spread of the focal platform's city mean prices.
-    hi = -F.col("hi.k") / F.lit(100.0)
-    lo = F.col("lo.k") / F.lit(100.0)
-    m5 = F.col("s_city_u") / F.col("n_cities") / F.lit(100.0)
-    gap5 = F.try_divide(hi - lo, F.nullif(m5, F.lit(0.0))) * F.lit(100.0)
-    out5 = F.when((F.col("n_cities") >= 2) & (gap5 > CITY_SPREAD_PCT), "wide")
-    r5 = _rule("city_spread", out5, "strategy", F.lit("medium"), hi, lo, gap5, F.col("hi.city"), F.col("lo.city"))
-
-    # R6: unweighted mean of the focal product totals against all other platforms' cells.
-    cells = F.when(named, F.col("n_cells"))
-    cell_u = F.when(named, F.col("s_cell_u"))
-    f6 = F.when(F.col("n_cells") > 0, F.col("s_cell_u") / F.col("n_cells") / F.lit(100.0))
-    o_cells = total(cells) - F.col("n_cells")
-    r6v = F.when(o_cells > 0, (total(cell_u) - F.col("s_cell_u")) / o_cells / F.lit(100.0))
-    gap6 = safe_pct(f6 - r6v, r6v)
-    out6 = F.when(F.abs(gap6) > TOTAL_COST_GAP_PCT, F.when(gap6 > 0, "higher").otherwise("lower"))
-    r6 = _rule("total_cost", out6, "strategy", F.lit("high"), f6, r6v, gap6)
-
-    # R7: focal delivery fee in popular zones above that in wealthy zones.
-    p7 = round_decimal(F.col("m_popular"), 2)
-    w7 = round_decimal(F.col("m_wealthy"), 2)
-    out7 = F.when(p7 - w7 > 0, "popular_higher")
-    r7 = _rule("zone_fee", out7, "operations", F.lit("high"), p7, w7, p7 - w7, F.lit("popular"), F.lit("wealthy"))
-    return [r1, r2, r3, r4, r5, r6, r7]
+    totals = values.select(
+        "*",
+        *[F.sum(x).over(w).alias(f"t_{x}") for x in ("n_rows", "n_price", "s_price", "fee_u", "svc_u", "rate_u",
+                                                      "named_cells", "named_cell_u")],
+        F.sum(c("has_fee").cast("int")).over(w).alias("t_has_fee"),
+        F.sum(c("has_rows").cast("int")).over(w).alias("t_has_rows"),
+        F.nth_value("platform", 1).over(ordered).alias("p1"),
+        F.nth_value("eta", 1).over(ordered).alias("e1"),
+        F.nth_value("platform", 2).over(ordered).alias("p2"),
+        F.nth_value("eta", 2).over(ordered).alias("e2"),
+    )
+    # Rival values: the scope total minus the focal platform's own share.
+    rivals = totals.select(
+        "*",
+        F.when(c("t_n_price") - c("n_price") > 0,
+               (c("t_s_price") - c("s_price")) / (c("t_n_price") - c("n_price"))).alias("r_price"),
+        ((c("n_rows") > 0) & (c("t_n_rows") - c("n_rows") > 0)).alias("computed"),
+        F.when(c("p1") == c("platform"), c("p2")).otherwise(c("p1")).alias("rival"),
+        F.when(c("p1") == c("platform"), c("e2")).otherwise(c("e1")).alias("r_eta"),
+        (c("t_has_fee") - F.lit(1)).alias("k_fee"),
+        (c("t_has_rows") - F.lit(1)).alias("k_rows"),
+        (c("t_named_cells") - c("n_cells")).alias("o_cells"),
+    )
+    measured = rivals.select(
+        "*",
+        safe_pct(c("f_price").cast("double") - c("r_price").cast("double"), c("r_price").cast("double")).alias("gap1"),
+        round_decimal(c("f_price"), 2).alias("f1"),
+        round_decimal(c("r_price"), 2).alias("b1"),
+        (c("eta") - c("r_eta")).alias("gap2"),
+        (c("fee_u") / F.lit(100.0) + c("svc_u") / F.lit(100.0)).alias("f3"),
+        F.when(c("has_fee") & (c("k_fee") > 0),
+               (c("t_fee_u") - c("fee_u")) / c("k_fee") / F.lit(100.0)
+               + (c("t_svc_u") - c("svc_u")) / c("k_fee") / F.lit(100.0)).alias("b3"),
+        (c("rate_u") / F.lit(10.0)).alias("f4"),
+        F.when(c("has_rows") & (c("k_rows") > 0),
+               (c("t_rate_u") - c("rate_u")) / c("k_rows") / F.lit(10.0)).alias("b4"),
+        (-c("hi.k") / F.lit(100.0)).alias("f5"),
+        (c("lo.k") / F.lit(100.0)).alias("b5"),
+        (c("s_city_u") / c("n_cities") / F.lit(100.0)).alias("m5"),
+        F.when(c("n_cells") > 0, c("s_cell_u") / c("n_cells") / F.lit(100.0)).alias("f6"),
+        F.when(c("o_cells") > 0, (c("t_named_cell_u") - c("s_cell_u")) / c("o_cells") / F.lit(100.0)).alias("b6"),
+        round_decimal(c("m_popular"), 2).alias("f7"),
+        round_decimal(c("m_wealthy"), 2).alias("b7"),
+    )
+    gaps = measured.select(
+        "*",
+        round_half_even(c("gap1"), 1).alias("g1"),
+        F.when(c("computed"), price_position(c("gap1"), SIMILAR_PRICE_BAND)).alias("o1"),
+        F.when(c("gap2") > ETA_GAP_MINUTES, "slower").when(c("gap2") < -ETA_GAP_MINUTES, "faster").alias("o2"),
+        F.when(c("b3") > 0, (c("f3") - c("b3")) / c("b3") * F.lit(100.0)).otherwise(F.lit(0.0)).alias("g3"),
+        (c("f4") - c("b4")).alias("g4"),
+        (F.try_divide(c("f5") - c("b5"), F.nullif(c("m5"), F.lit(0.0))) * F.lit(100.0)).alias("g5"),
+        safe_pct(c("f6") - c("b6"), c("b6")).alias("g6"),
+        (c("f7") - c("b7")).alias("g7"),
+    )
+    outcomes = gaps.select(
+        "*",
+        F.when(c("b3").isNull(), None).when(c("g3") > FEE_GAP_PCT, "higher").when(c("g3") < -FEE_GAP_PCT, "lower")
+        .alias("o3"),
+        F.when(c("f4") < c("b4") - PROMO_GAP_POINTS, "fewer").when(c("f4") > c("b4") + PROMO_GAP_POINTS, "more")
+        .alias("o4"),
+        F.when((c("n_cities") >= 2) & (c("g5") > CITY_SPREAD_PCT), "wide").alias("o5"),
+        F.when(F.abs(c("g6")) > TOTAL_COST_GAP_PCT, F.when(c("g6") > 0, "higher").otherwise("lower")).alias("o6"),
+        F.when(c("g7") > 0, "popular_higher").alias("o7"),
+    )
+    structs = [
+        _rule("price_position", "o1", "pricing", F.when(c("o1") == "more_expensive", "high").otherwise("medium"),
+              "f1", "b1", "g1"),
+        _rule("delivery_time", "o2", "operations", F.when(c("o2") == "slower", "high").otherwise("medium"),
+              "eta", "r_eta", "gap2", subject=F.when(c("r_eta").isNotNull(), c("rival"))),
+        _rule("fee_structure", "o3", "pricing", F.when(c("o3") == "higher", "high").otherwise("medium"),
+              "f3", "b3", "g3"),
+        _rule("promotion", "o4", "marketing", F.when(c("o4") == "fewer", "medium").otherwise("low"), "f4", "b4", "g4"),
+        _rule("city_spread", "o5", "strategy", F.lit("medium"), "f5", "b5", "g5", c("hi.city"), c("lo.city")),
+        _rule("total_cost", "o6", "strategy", F.lit("high"), "f6", "b6", "g6"),
+        _rule("zone_fee", "o7", "operations", F.lit("high"), "f7", "b7", "g7", F.lit("popular"), F.lit("wealthy")),
+    ]
+    return outcomes.select(*scope, F.col("platform").alias("focal"), F.array(*structs).alias("rules"))
 
 
 def all_rules(obs: DataFrame, scope: Sequence[str] = (), focal: str | None = None) -> DataFrame:
@@ -243,15 +267,14 @@ def all_rules(obs: DataFrame, scope: Sequence[str] = (), focal: str | None = Non
     focal_value, benchmark_value, gap, subject, other_subject, rule_order.
 
     A linear plan: one scan into cells, a grouping-sets roll-up and a fold
-    into one profile row per platform, one window over each scope, and the
-    seven rules as an ``inline`` of structs, so there are no per-rule branches
-    and no self-joins. A rival's value is the scope total minus the focal
-    platform's share; sums are exact decimals or integer units, so these
+    into one profile row per platform, windows over each scope, and the
+    seven rules as an exploded array of structs, so there are no per-rule
+    branches and no self-joins. A rival's value is the scope total minus the
+    focal platform's share; sums are exact decimals or integer units, so these
     leave-one-out values equal direct computations.
     """
     scope = list(scope)
-    profile = platform_profile(measure_cells(obs, scope), scope)
-    evaluated = profile.select(*scope, F.col("platform").alias("focal"), F.array(*_rule_structs(scope)).alias("rules"))
+    evaluated = _evaluate_rules(platform_profile(measure_cells(obs, scope), scope), scope)
     rules = evaluated.select(*scope, "focal", F.posexplode("rules").alias("rule_index", "r"))
     out = rules.where(F.col("focal").isNotNull() & F.col("r.outcome").isNotNull()).select(
         *scope, "focal", *[F.col(f"r.{c}").alias(c) for c in INSIGHT_COLUMNS],
