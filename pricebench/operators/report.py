@@ -237,3 +237,21 @@ FROM t LEFT JOIN m ON t.rule_id = m.rule_id AND t.outcome = m.outcome
 
 
 DESCRIBE_INSIGHTS_SQL = describe_insights_sql()
+
+
+CHART_SERIES_SQL = f"""
+WITH pc AS ({C.PRICE_COMPARISON_SQL}), fc AS ({C.DELIVERY_FEE_COMPARISON_SQL}),
+     tc AS ({C.DELIVERY_TIME_COMPARISON_SQL}), cc AS ({C.TOTAL_COST_COMPARISON_SQL}),
+     gc AS ({C.GEOGRAPHIC_COMPARISON_SQL}), zc AS ({C.ZONE_COMPARISON_SQL}), ps AS ({C.PROMOTION_SUMMARY_SQL})
+SELECT 'price_comparison' AS chart, platform, product_name AS category, mean_price AS value,
+       NULL::DOUBLE AS err_minus, NULL::DOUBLE AS err_plus FROM pc
+UNION ALL SELECT 'delivery_fee_comparison', platform, 'delivery_fee', mean_delivery_fee, NULL, NULL FROM fc
+UNION ALL SELECT 'delivery_fee_comparison', platform, 'service_fee', coalesce(mean_service_fee, 0), NULL, NULL FROM fc
+UNION ALL SELECT 'delivery_time_comparison', platform, 'delivery_minutes', mean_delivery_minutes,
+       round_even((mean_delivery_minutes - min_delivery_minutes) * 10, 0) / 10,
+       round_even((max_delivery_minutes - mean_delivery_minutes) * 10, 0) / 10 FROM tc
+UNION ALL SELECT 'total_cost_comparison', platform, product_name, mean_total_price, NULL, NULL FROM cc
+UNION ALL SELECT 'geographic_heatmap', platform, city, mean_total_price, NULL, NULL FROM gc
+UNION ALL SELECT 'zone_comparison', platform, zone_type, mean_product_price, NULL, NULL FROM zc
+UNION ALL SELECT 'promotion_rates', platform, 'promotion_rate_pct', promotion_rate_pct, NULL, NULL FROM ps
+"""

@@ -173,3 +173,12 @@ def test_fused_analysis_equals_single_tables(spark, data_root):
         expected = fn(obs)
         assert fused[name].columns == expected.columns, name
         assert sorted(map(repr, fused[name].collect())) == sorted(map(repr, expected.collect())), name
+
+
+def test_chart_series(spark, data_root):
+    from pricebench.plans.analysis import full_analysis
+
+    for dataset in DATASETS:
+        d = os.path.join(data_root, dataset)
+        series = R.chart_series(full_analysis(read_observations(spark, d)))
+        oracle.assert_same_rows(series, oracle.duckdb_result(R.CHART_SERIES_SQL, d))
