@@ -64,3 +64,42 @@ def test_templates_are_broadcast(spark, data_root):
     obs = read_observations(spark, d)
     plan = _plan(R.describe_insights(I.top_insights(obs), read_table(spark, d, "insight_templates")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _within_rank(values, got, target_rank, n):
+    """True when some occurrence of ``got`` among the sorted values sits within
+    max(1, 0.01 n) of ``target_rank`` (1-based ranks)."""
+    tol = max(1.0, 0.01 * n)
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return any(abs(r - target_rank) <= tol for r in ranks)
+
+
+def test_approximate_percentiles_are_within_rank_bounds(spark, data_root):
+    obs = read_observations(spark, os.path.join(data_root, "sf0.01"))
+    ok = obs.where(F.col("scrape_success") & F.col("platform").isNotNull())
+    prices = {}
+    for r in ok.where(~F.isnan("product_price") & F.col("product_price").isNotNull()).select(
+        "platform", "product_name", "product_price"
+    ).collect():
+        prices.setdefault((r[0], r[1]), []).append(r[2])
+    for r in C.approx_price_comparison(obs).collect():
+        values = sorted(prices.get((r["platform"], r["product_name"]), []))
+        if not values:
+            assert r["median_price"] is None
+            continue
+        n = len(values)
+        rounded = sorted({round(v, 2) for v in values})
+        assert r["median_price"] in rounded
+        raw = [v for v in values if round(v, 2) == r["median_price"]][0]
+        assert _within_rank(values, raw, (n + 1) / 2, n)
+    etas = {}
+    for r in ok.where(F.col("estimated_delivery_minutes").isNotNull()).select(
+        "platform", "estimated_delivery_minutes"
+    ).collect():
+        etas.setdefault(r[0], []).append(r[1])
+    for r in C.approx_delivery_time_comparison(obs).collect():
+        values = sorted(etas[r["platform"]])
+        n = len(values)
+        assert _within_rank(values, r["median_delivery_minutes"], 0.5 * n, n)
+        assert _within_rank(values, r["p90_delivery_minutes"], 0.9 * n, n)
+        assert r["sample_count"] == n
