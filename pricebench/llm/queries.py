@@ -18,6 +18,7 @@ from pricebench.llm import language as LG
 from pricebench.llm import line_quality as LQ
 from pricebench.llm import main_text as MT
 from pricebench.llm import quality_rules as QR
+from pricebench.llm import repeats as RE
 from pricebench.llm import simhash as SH
 from pricebench.llm import token_files as TF
 from pricebench.llm.batches import text_function
@@ -138,3 +139,15 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = SH.near_duplicates(read_table(spark, data_dir, "documents"))
     shown = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return found.select("doc_id", shown, "component_id")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of earlier documents, as sizes and a digest."""
+    found = RE.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
