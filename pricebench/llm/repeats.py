@@ -165,13 +165,13 @@ def _send_segments(shards: int):
 
     def flush(held: dict[bytes, list], removed: list[tuple[int, int, int, int]]) -> pd.DataFrame:
         by_shard: dict[int, list] = defaultdict(list)
-        for text, (shard, doc_id, places) in held.items():
-            by_shard[shard] += [(text, doc_id, key, start) for key, start in places]
+        for text, (anchor, doc_id, places) in held.items():
+            by_shard[(anchor >> 20) % shards] += [(text, doc_id, key, start, anchor >> 32) for key, start in places]
         rows = []
         for shard, found in by_shard.items():
-            texts, ids, keys, starts = zip(*found, strict=True)
-            lengths = np.array([len(t) for t in texts])
-            rows.append((shard, _packed(b"".join(texts), lengths, np.array(ids), np.array(keys), np.array(starts))))
+            texts, ids, keys, starts, prints = zip(*found, strict=True)
+            columns = [np.array(x) for x in ([len(t) for t in texts], ids, keys, starts)]
+            rows.append((shard, _packed(b"".join(texts), *columns, np.array(prints, np.uint32))))
         if removed:
             rows.append((rows[0][0], _packed(np.array(removed))))
         return pd.DataFrame(rows, columns=["shard", "content"])
@@ -185,13 +185,13 @@ def _send_segments(shards: int):
                 data = text.encode()
                 starts, ends, hashes = _segments(data)
                 chosen = np.unique(np.concatenate([np.frombuffer(f, np.int64) for f in found]))
-                shard = (hashes[chosen] >> np.uint64(20)) % np.uint64(shards)
-                for start, end, at in zip(starts[chosen].tolist(), ends[chosen].tolist(), shard.tolist(), strict=True):
+                columns = (starts[chosen].tolist(), ends[chosen].tolist(), hashes[chosen].tolist())
+                for start, end, anchor in zip(*columns, strict=True):
                     end += LENGTH - 1
                     segment = data[start:end]
                     entry = held.get(segment)
                     if entry is None:
-                        held[segment] = [at, doc_id, [(key, start)]]
+                        held[segment] = [anchor, doc_id, [(key, start)]]
                         size += len(segment) + 100
                     elif doc_id > entry[1]:
                         removed.append((doc_id, key, start, end))
@@ -229,20 +229,45 @@ def repeated_strings(text: bytes, lengths: np.ndarray, ids: np.ndarray) -> tuple
 
 
 def _match_segments(shard: pd.DataFrame) -> pd.DataFrame:
-    """The removed ranges of the documents of a shard, as pairs of start and end."""
+    """The removed ranges of the documents of a shard, as pairs of start and end.
+
+    Of equal segments only one of the least document enters the suffix array,
+    and only where its anchor has other segments too; its findings hold for all."""
     parts = [_unpacked(content) for content in shard["content"]]
     ranges = [p[0] for p in parts if len(p) == 1]
     segments = [p for p in parts if len(p) > 1]
     if segments:
-        lengths, ids, keys, starts = (np.concatenate([p[k] for p in segments]) for k in range(1, 5))
-        segment, place = repeated_strings(b"".join(p[0] for p in segments), lengths, ids)
-        order = np.lexsort((place, segment))
-        segment, place = segment[order], place[order]
-        if len(place):
-            new = np.concatenate([[True], (segment[1:] != segment[:-1]) | (place[1:] != place[:-1] + 1)])
-            first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new)) - 1
-            s = segment[first]
-            ranges.append(np.column_stack([ids[s], keys[s], starts[s] + place[first], starts[s] + place[last] + LENGTH]))
+        lengths, ids, keys, starts, prints = (np.concatenate([p[k] for p in segments]) for k in range(1, 6))
+        text, ends = b"".join(p[0] for p in segments), np.cumsum(lengths).tolist()
+        numbers: dict[bytes, int] = {}
+        code = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in zip([0, *ends], ends, strict=False)])
+        texts = list(numbers)
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(least, code, ids)
+        later = ids > least[code]
+        ranges.append(np.column_stack([ids, keys, starts, starts + lengths])[later])
+        anchor = np.zeros(len(texts), np.uint32)
+        anchor[code] = prints
+        _, of, count = np.unique(anchor, return_inverse=True, return_counts=True)
+        compared = np.flatnonzero(count[of] > 1)
+        if len(compared):
+            joined = [texts[k] for k in compared.tolist()]
+            segment, place = repeated_strings(b"".join(joined), np.array([len(t) for t in joined]), least[compared])
+            order = np.lexsort((place, segment))
+            segment, place = compared[segment[order]], place[order]
+            new = np.ones(len(place), bool)
+            new[1:] = (segment[1:] != segment[:-1]) | (place[1:] != place[:-1] + 1)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(new))[: len(first)] - 1
+            # Every range holds for all places of its segment in the least document.
+            places = np.flatnonzero(~later)
+            places = places[np.argsort(code[places], kind="stable")]
+            begin = np.searchsorted(code[places], segment[first])
+            copies = np.searchsorted(code[places], segment[first], side="right") - begin
+            step = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+            at = places[np.repeat(begin, copies) + step]
+            start, end = np.repeat(place[first], copies), np.repeat(place[last] + LENGTH, copies)
+            ranges.append(np.column_stack([ids[at], keys[at], starts[at] + start, starts[at] + end]))
     found = np.concatenate(ranges) if ranges else np.zeros((0, 4), np.int64)
     return _by_document(found[:, 0], found[:, 1], found[:, 2:])
 
