@@ -37,6 +37,9 @@ from pricebench.llm.tokens import split_words
 END = 0
 BLOCK_BYTES = 1 << 18
 REMEMBERED = 400_000
+JOINED = 2_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 BLOCKS = (
     "part int, first_id long, n_ids long, doc_ids array<long>, counts array<long>, offsets array<long>,"
     " frames binary, dictionary string"
@@ -52,18 +55,33 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.after_space: dict[str, bytes] = {}
+        vocabulary_ids = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.opens = np.zeros(max(vocabulary_ids.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary_ids.items() if token.startswith(SPACE)]] = True
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words as they stand behind a space: many in one text, cut where a token begins with a space."""
+        plain = [word for word in words if word and word == word.strip() and " " not in word]
+        for at in range(0, len(plain), JOINED):
+            group = plain[at : at + JOINED]
+            ids = np.array(self.tokenizer.encode(" " + " ".join(group), add_special_tokens=False).ids, "<u4")
+            edges = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            if len(edges) == len(group) + 1:
+                stored = ids.tobytes()
+                self.after_space.update(zip(group, [stored[a:b] for a, b in zip(edges, edges[1:], strict=False)], strict=True))
+        rest = [word for word in words if word not in self.after_space]
+        self.after_space.update(zip(rest, self._ids([" " + word for word in rest]), strict=True))
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers, with the end id."""
         split = [split_words(text or "") for text in texts]
         known = self.after_space
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({word for _, *rest in split for word in rest}.difference(known))
-        known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
+        self._learn(list({word for _, *rest in split for word in rest}.difference(known)))
         end = END.to_bytes(4, "little")
         for first, (_, *rest) in zip(self._ids([parts[0] for parts in split]), split, strict=True):
             yield b"".join([first, *map(known.__getitem__, rest), end])
