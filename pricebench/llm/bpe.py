@@ -68,6 +68,7 @@ class BytePairCoder:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, longest)) + ")").split if longest else None
         self.lexicon = lexicon
         self.after_space: dict[str, tuple[int, ...]] = {}
+        self.merged: dict[str, list[int]] = {}
 
     def merge(self, word: str) -> list[int]:
         """Joins neighbouring tokens of one pretoken, lowest rank first, then leftmost."""
@@ -113,12 +114,19 @@ class BytePairCoder:
         if self.lexicon and (found := self.lexicon.get(part)) is not None:
             return found
         ids: list[int] = []
-        for piece in self.split_special(part) if self.split_special else [part]:
+        if len(self.merged) > REMEMBERED:
+            self.merged.clear()
+        for piece in self.split_special(part) if any(s in part for s in self.special) else [part]:
             if piece in self.special:
                 ids.append(self.special[piece])
-            else:
-                for pretoken in PRETOKENS.findall(piece):
-                    ids += self.merge(pretoken)
+                continue
+            for pretoken in PRETOKENS.findall(piece):
+                known = self.merged.get(pretoken)
+                if known is None:
+                    known = self.merge(pretoken)
+                    if len(pretoken) <= SHORT:
+                        self.merged[pretoken] = known
+                ids += known
         return tuple(ids)
 
     def encode(self, text: str | None) -> list[int]:
