@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import os
 
-from conftest import make_obs, row
+from rows import make_obs, row
 
 from pricebench.operators import assemble as AS
 from pricebench.operators import observations as O

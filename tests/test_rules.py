@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_obs, row
+from rows import make_obs, row
 
 from pricebench.operators import compare as C
 from pricebench.operators import insights as I
