@@ -23,7 +23,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import pandas as pd
 import regex
@@ -40,6 +40,9 @@ PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: Pretokens of up to so many bytes are merged without a queue.
 SHORT = 40
 REMEMBERED = 400_000
+ID_BITS = 32
+ID_MASK = (1 << ID_BITS) - 1
+NONE = 1 << 62
 COUNTED = 500_000
 
 
@@ -63,7 +66,8 @@ class BytePairCoder:
         for letter, byte in letters.items():
             self.letter_ids[byte] = tokens[letter]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in stored["model"]["merges"])
-        self.merges = {(tokens[a], tokens[b]): (rank, tokens[a + b]) for rank, (a, b) in enumerate(pairs)}
+        # A merge is one number: its rank, then the id of the new token.
+        self.merges = {(tokens[a], tokens[b]): rank << ID_BITS | tokens[a + b] for rank, (a, b) in enumerate(pairs)}
         longest = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, longest)) + ")").split if longest else None
         self.lexicon = lexicon
@@ -76,37 +80,39 @@ class BytePairCoder:
         return self._merge_short(ids) if len(ids) <= SHORT else self._merge_long(ids)
 
     def _merge_short(self, ids: list[int]) -> list[int]:
-        """Looks through all pairs for each merge."""
-        none = (len(self.merges), 0)
-        while len(ids) > 1:
-            found = [self.merges.get(pair, none) for pair in zip(ids, ids[1:], strict=False)]
-            best = min(found)
-            if best is none:
-                break
+        """Keeps the merge of every pair in a list; only those beside a merge are looked up again."""
+        merge = self.merges.get
+        found = list(map(merge, zip(ids, ids[1:], strict=False), repeat(NONE)))
+        while found and (best := min(found)) != NONE:
             at = found.index(best)
-            ids[at : at + 2] = [best[1]]
+            ids[at : at + 2] = [best & ID_MASK]
+            del found[at]
+            if at:
+                found[at - 1] = merge((ids[at - 1], ids[at]), NONE)
+            if at < len(found):
+                found[at] = merge((ids[at], ids[at + 1]), NONE)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """Keeps the pairs in a queue, so time grows little more than the length."""
         following, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [
-            (found[0], at, pair, found[1])
+            (found, at, pair)
             for at, pair in enumerate(zip(ids, ids[1:], strict=False))
-            if (found := self.merges.get(pair))
+            if (found := self.merges.get(pair)) is not None
         ]
         heapq.heapify(queue)
         while queue:
-            _, at, pair, new = heapq.heappop(queue)
+            found, at, pair = heapq.heappop(queue)
             right = following[at]
             if ids[at] != pair[0] or right >= len(ids) or ids[right] != pair[1]:
                 continue
-            ids[at], ids[right], following[at] = new, -1, following[right]
+            ids[at], ids[right], following[at] = found & ID_MASK, -1, following[right]
             if following[at] < len(ids):
                 before[following[at]] = at
             for left, here in ((before[at], at), (at, following[at])):
-                if left >= 0 and here < len(ids) and (found := self.merges.get((ids[left], ids[here]))):
-                    heapq.heappush(queue, (found[0], left, (ids[left], ids[here]), found[1]))
+                if left >= 0 and here < len(ids) and (new := self.merges.get((ids[left], ids[here]))) is not None:
+                    heapq.heappush(queue, (new, left, (ids[left], ids[here])))
         return [i for i in ids if i >= 0]
 
     def encode_part(self, part: str) -> tuple[int, ...]:
