@@ -30,8 +30,8 @@ def safe_pct(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, F.nullif(denominator, F.lit(0.0))) * F.lit(100.0)
 
 
-# Means are summed as exact decimals: the result does not depend on row order
-# or partitioning, and a tie such as 23.115 is seen as a tie.
+# Means are summed as exact decimals, so the result does not depend on row order
+# or partitioning; they are then rounded like every other value.
 EXACT_TYPE = "decimal(38,9)"
 
 
@@ -43,8 +43,8 @@ def exact_mean(c: Column | str) -> Column:
 
 
 def round_decimal(c: Column, places: int) -> Column:
-    """A decimal rounded half to even at ``places``, as a double."""
-    return F.bround(c, places).cast("double")
+    """A decimal turned into a double and rounded by :func:`round_half_even`."""
+    return round_half_even(c.cast("double"), places)
 
 
 def mean_rounded(c: Column | str, places: int) -> Column:
@@ -66,9 +66,4 @@ def mean_raw_sql(x: str) -> str:
 
 def mean_rounded_sql(x: str, places: int) -> str:
     """DuckDB twin of :func:`mean_rounded`."""
-    m = mean_units_sql(x)
-    d = 10 ** (9 - places)
-    q = f"({m} // {d})"
-    r = f"({m} % {d})"
-    bump = f"CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1) THEN 1 ELSE 0 END"
-    return f"(CAST({q} + {bump} AS DOUBLE) / {10**places})"
+    return f"(round_even({mean_raw_sql(x)} * {10**places}, 0) / {10**places})"

@@ -386,8 +386,6 @@ def collect_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pages to saved observation rows, end to end; returns them as stored."""
     out = new_work_dir(spark, "collected")
     rows = assemble_observations(spark, data_dir)
-    platforms = read_table(spark, data_dir, "platforms").where(F.col("enabled")).select(F.col("name").alias("platform"))
-    rows = rows.join(F.broadcast(platforms), "platform", "left_semi")
     EX.write_by_platform(rows.select(*OBSERVATION_COLUMNS), os.path.join(out, "by_platform"))
     rows.write.mode("overwrite").parquet(os.path.join(out, "observations"))
     return spark.read.parquet(os.path.join(out, "observations"))

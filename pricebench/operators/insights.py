@@ -59,7 +59,7 @@ def _mean(s: str, n: str) -> Column:
 
 def _units(value: Column, places: int) -> Column:
     """A value rounded half to even at ``places``, as an exact integer count of 10^-places."""
-    return (F.bround(value.cast(EXACT_TYPE), places) * F.lit(10**places)).cast("bigint")
+    return F.rint(value.cast("double") * F.lit(float(10**places))).cast("bigint")
 
 
 _MEASURES = ("price", "fee", "svc", "total", "eta")

@@ -30,6 +30,11 @@ OFFSET_PATTERN = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 _TYPES = {f.name: f.dataType for f in OBSERVATION_SCHEMA.fields}
 
+# The types of the collector's records: text in a numeric field doesn't fit. Times are parsed from text.
+STRICT_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType() if isinstance(t, T.TimestampType) else t) for n, t in _TYPES.items()]
+)
+
 
 def parse_number(text: Column) -> Column:
     """A decimal number from text; null for anything else (NaN, Infinity, words)."""
@@ -71,23 +76,12 @@ def _is_object() -> Column:
 def read_json_records(raw: DataFrame) -> DataFrame:
     """Collector-shape records (objects with a ``product_id`` key), typed strictly:
     a value that does not fit its declared type is null; nothing else changes."""
-    parsed = parse_payload(raw).where(_has_key("product_id"))
-    cols = [F.col("record_id")]
-    for name in OBSERVATION_COLUMNS:
-        v = F.col(f"_p.{name}")
-        dtype = _TYPES[name]
-        if isinstance(dtype, T.DoubleType):
-            out = parse_number(v)
-        elif isinstance(dtype, T.IntegerType):
-            out = parse_int_strict(v)
-        elif isinstance(dtype, T.BooleanType):
-            out = F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))
-        elif isinstance(dtype, T.TimestampType):
-            out = parse_iso_timestamp(v)
-        else:
-            out = v
-        cols.append(out.cast(dtype).alias(name))
-    return parsed.select(*cols)
+    typed = F.from_json("payload", STRICT_SCHEMA, {"allowNonNumericNumbers": "false"})
+    keys = F.json_object_keys("payload")
+    parsed = raw.where(F.array_contains(keys, "product_id")).select("record_id", typed.alias("_p"))
+    time = lambda name: isinstance(_TYPES[name], T.TimestampType)
+    values = [parse_iso_timestamp(F.col(f"_p.{c}")) if time(c) else F.col(f"_p.{c}") for c in OBSERVATION_COLUMNS]
+    return parsed.select("record_id", *[v.alias(c) for v, c in zip(values, OBSERVATION_COLUMNS, strict=True)])
 
 
 def read_csv_export(raw: DataFrame) -> DataFrame:

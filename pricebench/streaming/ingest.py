@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,11 +41,14 @@ def record_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there; any other trouble with reading is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str) -> None:
