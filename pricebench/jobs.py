@@ -4,7 +4,8 @@
 Every job reads whole tables and returns a DataFrame; jobs that write files
 (exports, published tables, ingestion, streams) write under the session's
 work folder (see :mod:`pricebench.session`) and return what they wrote,
-read back.
+read back. Streams and the table of current observations continue where the
+last run with the same ``data_dir`` and work folder stopped.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from pricebench.operators import observations as O
 from pricebench.operators import report as R
 from pricebench.plans import analysis as A
 from pricebench.schema import DEFAULT_FOCAL, OBSERVATION_COLUMNS
-from pricebench.session import new_work_dir
+from pricebench.session import lasting_dir, new_work_dir
 from pricebench.sources import exports as EX
 from pricebench.sources import records as RR
-from pricebench.sources.tables import read_observations, read_table, table_stream_path
+from pricebench.sources.tables import read_observations, read_table, read_version, table_stream_path, write_version
 from pricebench.streaming import ingest as SI
 from pricebench.streaming import observations as SO
 
@@ -245,35 +246,35 @@ def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clean rows, the quarantined rows (with the rules each breaks) and
     the list of violations apart; returns the violations as stored."""
     out = new_work_dir(spark, "validate_observations")
-    obs = _obs(spark, data_dir)
-    checked = O.with_broken_rules(obs)
+    checked = O.with_broken_rules(_obs(spark, data_dir))
     clean = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
     clean.write.mode("overwrite").parquet(os.path.join(out, "clean"))
     checked.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    O.validate_observations(obs).write.mode("overwrite").parquet(os.path.join(out, "violations"))
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).drop("broken_rules")
+    O.validate_observations(quarantine).write.mode("overwrite").parquet(os.path.join(out, "violations"))
     return spark.read.parquet(os.path.join(out, "violations"))
 
 
 def latest_observation_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the observations into a current-per-cell table and returns it as stored."""
-    out = new_work_dir(spark, "current_cells")
-    empty = spark.createDataFrame([], _obs(spark, data_dir).schema)
-    O.merge_latest(empty, _obs(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Merges the observations into the stored current-per-cell table and returns it as stored."""
+    path = lasting_dir(spark, "current_cells", data_dir)
+    obs = _obs(spark, data_dir)
+    current = read_version(spark, path)
+    return write_version(O.merge_latest(obs.limit(0) if current is None else current, obs), path)
 
 
 def ingest_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conforms landed records, writing the observation table and the quarantine."""
     out = new_work_dir(spark, "ingest_raw_records")
     accepted, quarantine = RR.ingest_raw_records(read_table(spark, data_dir, "raw_records"))
-    accepted.write.mode("overwrite").parquet(os.path.join(out, "observations"))
+    accepted.drop("payload_hash").write.mode("overwrite").parquet(os.path.join(out, "observations"))
     quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "observations"))
 
 
 def ingest_raw_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the landed records into a new observation table and returns it."""
-    out = new_work_dir(spark, "ingest_stream")
+    """Streams newly landed records into the stored observation table and returns it."""
+    out = lasting_dir(spark, "ingest_stream", data_dir)
     stream = SI.record_stream(spark, table_stream_path(data_dir, "raw_records"))
     SI.run_ingest(stream, out, os.path.join(out, "_checkpoint"))
     return SI.read_ingested(spark, out)
@@ -312,12 +313,9 @@ def save_combined_results(spark: SparkSession, data_dir: str) -> DataFrame:
     JSON output per platform; returns every row with its platform_slug as written."""
     out = new_work_dir(spark, "combined_results")
     obs = _obs(spark, data_dir)
-    slugs = F.col("platform")
-    batches = [obs.where(slugs.isNotNull()), obs.where(slugs.isNull())]
-    combined = AS.combine_batches(*batches)
-    EX.write_json(combined, os.path.join(out, "combined_json"))
-    EX.write_csv(combined, os.path.join(out, "combined_csv"))
-    EX.write_by_platform(combined, os.path.join(out, "by_platform"))
+    EX.write_json(obs, os.path.join(out, "combined_json"))
+    EX.write_csv(obs, os.path.join(out, "combined_csv"))
+    EX.write_by_platform(obs, os.path.join(out, "by_platform"))
     return EX.read_by_platform(spark, os.path.join(out, "by_platform")).select(*OBSERVATION_COLUMNS, "platform_slug")
 
 
@@ -349,16 +347,17 @@ def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.page_elements(read_table(spark, data_dir, "snapshots"))
 
 
-def _chosen(spark: SparkSession, data_dir: str) -> DataFrame:
+def _chosen(spark: SparkSession, data_dir: str, skip_unreadable: bool = True) -> DataFrame:
     return X.match_selectors(
         X.page_elements(read_table(spark, data_dir, "snapshots")),
         read_table(spark, data_dir, "selector_rules"),
         read_table(spark, data_dir, "products"),
+        skip_unreadable,
     )
 
 
 def match_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chosen(spark, data_dir)
+    return _chosen(spark, data_dir, skip_unreadable=False)
 
 
 def extract_delivery_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,22 +395,22 @@ def _observation_source(data_dir: str) -> str:
     return table_stream_path(data_dir, "observations")
 
 
-def _run_stream(spark: SparkSession, name: str, aggregate: DataFrame) -> DataFrame:
-    out = new_work_dir(spark, name)
+def _run_stream(spark: SparkSession, data_dir: str, name: str, aggregate: DataFrame) -> DataFrame:
+    out = lasting_dir(spark, name, data_dir)
     SO.run_complete(aggregate, os.path.join(out, "result"), os.path.join(out, "_checkpoint"))
     return spark.read.parquet(os.path.join(out, "result"))
 
 
 def streaming_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = SO.observation_stream(spark, _observation_source(data_dir))
-    return _run_stream(spark, "stream_price_comparison", SO.price_comparison_stream(stream))
+    return _run_stream(spark, data_dir, "stream_price_comparison", SO.price_comparison_stream(stream))
 
 
 def streaming_promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = SO.observation_stream(spark, _observation_source(data_dir))
-    return _run_stream(spark, "stream_promotion_summary", SO.promotion_summary_stream(stream))
+    return _run_stream(spark, data_dir, "stream_promotion_summary", SO.promotion_summary_stream(stream))
 
 
 def streaming_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = SO.observation_stream(spark, _observation_source(data_dir))
-    return _run_stream(spark, "stream_hourly_coverage", SO.hourly_coverage_stream(stream))
+    return _run_stream(spark, data_dir, "stream_hourly_coverage", SO.hourly_coverage_stream(stream))

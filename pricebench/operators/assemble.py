@@ -63,13 +63,13 @@ def failure_rows(snapshots: DataFrame, addresses: DataFrame, products: DataFrame
     """For each visit that failed before products could be read, one row per product
     with null metrics, success false and the visit's error message.
 
-    The product list is a fixed dimension, broadcast; addresses join on their
-    label and may be any size (the planner chooses the join)."""
+    Addresses join on their label, one row per visit, before visits are
+    multiplied by the fixed product list."""
     failed = snapshots.where(F.col("status") != F.lit("ok")).select(
         "visit_id", "platform", "address_label", "captured_at", "error_message"
     )
     items = F.broadcast(products.select("product_id", "product_name"))
-    rows = failed.crossJoin(items).join(_address_attrs(addresses), "address_label", "left")
+    rows = failed.join(_address_attrs(addresses), "address_label", "left").crossJoin(items)
     none_d = F.lit(None).cast("double")
     return rows.select(
         "visit_id",
@@ -106,12 +106,8 @@ def assemble_observations(
         "visit_id", "platform", "address_label", "captured_at"
     )
     names = F.broadcast(products.select("product_id", "product_name"))
-    rows = (
-        offers.join(ok, "visit_id")
-        .join(delivery, "visit_id", "left")
-        .join(names, "product_id", "left")
-        .join(_address_attrs(addresses), "address_label", "left")
-    )
+    visits = ok.join(_address_attrs(addresses), "address_label", "left").join(delivery, "visit_id", "left")
+    rows = offers.join(visits, "visit_id").join(names, "product_id", "left")
     crashed = F.coalesce(F.col("crashed"), F.lit(False))
     fee = F.when(~crashed, F.col("delivery_fee"))
     svc = F.when(~crashed, F.col("service_fee"))

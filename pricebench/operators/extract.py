@@ -11,7 +11,8 @@ order, subtree range, tag, attributes, text, visibility) inside
 * each rule's first match in document order is a grouped ``min`` of a
   struct keyed on ``node_id``; the cascade across ranks is a second ``min``
   over the ranks whose first match is accepted (visible, and for prices and
-  delivery times, parseable);
+  delivery times, parseable). Extraction passes over matches that are hidden
+  or unreadable first, so they never hide a readable one behind them;
 * prices and promotions are searched inside the chosen product card with an
   equi-join on ``visit_id`` plus a subtree range condition.
 """
@@ -139,18 +140,30 @@ class _PageParser(HTMLParser):
         return self.rows
 
 
+# Tag and field of the single row that stands for a page that could not be parsed.
+UNREADABLE = "#unreadable"
+# Elements handed over at once.
+ELEMENTS_PER_BATCH = 5_000
+
+
 def parse_page(html: str) -> list[list]:
-    """[node_id, last_descendant_id, tag, attrs, text, visible] for each element of a page."""
+    """[node_id, last_descendant_id, tag, attrs, text, visible] for each element of a page.
+
+    A page that the parser rejects gives one ``UNREADABLE`` row with the reason as text."""
     parser = _PageParser()
     try:
         parser.feed(html)
-    except Exception:
-        pass
-    return parser.finish()
+        return parser.finish()
+    except AssertionError as error:  # raised for declarations that aren't HTML
+        return [[0, 0, UNREADABLE, {}, f"page could not be read: {error}", False]]
 
 
 def _elements_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in ELEMENT_SCHEMA.fields]
+
+    def frame(rows: list[list]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=cols).astype({"node_id": "int32", "last_descendant_id": "int32"})
+
     for pdf in batches:
         out: list[list] = []
         for visit_id, platform, html in zip(pdf["visit_id"], pdf["platform"], pdf["html"]):
@@ -158,10 +171,10 @@ def _elements_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
                 continue
             for node_id, last, tag, attrs, text, visible in parse_page(html):
                 out.append([visit_id, platform, node_id, last, tag, attrs, text, visible])
-        frame = pd.DataFrame(out, columns=cols)
-        frame["node_id"] = frame["node_id"].astype("int32")
-        frame["last_descendant_id"] = frame["last_descendant_id"].astype("int32")
-        yield frame
+            if len(out) >= ELEMENTS_PER_BATCH:
+                yield frame(out)
+                out = []
+        yield frame(out)
 
 
 def page_elements(snapshots: DataFrame) -> DataFrame:
@@ -190,10 +203,12 @@ def spread(pages: DataFrame) -> DataFrame:
 
 
 # Fields searched on the whole page and inside a product card.
-PAGE_FIELDS = ("card", "eta", "delivery_fee", "service_fee")
+PAGE_FIELDS = ("card", "eta", "delivery_fee", "service_fee", UNREADABLE)
 CARD_FIELDS = ("price", "promotion")
 # Fields whose cascade continues past a visible match that does not parse.
 MUST_PARSE = {"price": parse_price, "eta": parse_eta_minutes}
+# The same when unreadable matches are passed over.
+READABLE = {**MUST_PARSE, "delivery_fee": parse_delivery_fee, "service_fee": parse_price}
 PRODUCT_TOKEN = "{product_name}"
 
 
@@ -225,8 +240,12 @@ def rule_candidates(elements: DataFrame, rules: DataFrame, products: DataFrame)
     other rules pair with the extra "no product" row of the product side, so
     one join serves both kinds and each page is parsed once.
     """
+    unreadable = rules.select("platform").distinct().select(
+        "platform", F.lit(UNREADABLE).alias("field"), F.lit(1).alias("rank"), F.lit(UNREADABLE).alias("tag"),
+        F.array().cast(rules.schema["attrs"].dataType).alias("attrs"), F.array().cast("array<string>").alias("text_contains"),
+    )
     r = F.broadcast(
-        rules.select(
+        rules.unionByName(unreadable, allowMissingColumns=True).select(
             F.col("platform").alias("r_platform"),
             "field",
             "rank",
@@ -253,19 +272,21 @@ def rule_candidates(elements: DataFrame, rules: DataFrame, products: DataFrame)
     return pairs.select(*keep)
 
 
-def _accepted(field: Column, text: Column, visible: Column) -> Column:
-    ok = visible
-    for name, parser in MUST_PARSE.items():
+def _accepted(field: Column, text: Column, visible: Column, parsers: dict) -> Column:
+    ok = visible | (field == F.lit(UNREADABLE))
+    for name, parser in parsers.items():
         ok = F.when(field == F.lit(name), visible & parser(text).isNotNull()).otherwise(ok)
     return ok
 
 
-def _cascade(cands: DataFrame, keys: list[str]) -> DataFrame:
+def _cascade(cands: DataFrame, keys: list[str], skip_unreadable: bool) -> DataFrame:
     """First match per rule rank in document order, then the first accepted rank."""
+    if skip_unreadable:
+        cands = cands.where(_accepted(F.col("field"), F.col("text"), F.col("visible"), READABLE))
     first = cands.groupBy(*keys, "rank").agg(
         F.min(F.struct("node_id", "last_descendant_id", "text", "visible")).alias("m")
     )
-    accepted = first.where(_accepted(F.col("field"), F.col("m.text"), F.col("m.visible")))
+    accepted = first.where(_accepted(F.col("field"), F.col("m.text"), F.col("m.visible"), MUST_PARSE))
     best = accepted.groupBy(*keys).agg(F.min(F.struct("rank", "m")).alias("b"))
     return best.select(
         *keys,
@@ -276,11 +297,18 @@ def _cascade(cands: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def match_selectors(elements: DataFrame, rules: DataFrame, products: DataFrame) -> DataFrame:
+def match_selectors(
+    elements: DataFrame, rules: DataFrame, products: DataFrame, skip_unreadable: bool = False
+) -> DataFrame:
     """The element each cascade chooses: per page for cards (per product), ETA and
     fees; per product card for price and promotion.
 
     Columns: visit_id, platform, field, product_id, rank, node_id, last_descendant_id, text.
+    A page that could not be parsed has one row, of field ``UNREADABLE``.
+
+    A rule stands for its first match, and is passed over if that is hidden or
+    (prices and delivery times) doesn't parse. With ``skip_unreadable`` it stands
+    for its first visible match that can be read, fees included.
 
     The matched candidates (a small fraction of the elements) are written once
     to the shared work folder: both cascades read them, the page parse runs
@@ -288,7 +316,7 @@ def match_selectors(elements: DataFrame, rules: DataFrame, products: DataFrame)
     """
     cands = materialize(rule_candidates(elements, rules, products), "selector_candidates")
     page = _cascade(
-        cands.where(F.col("field").isin(*PAGE_FIELDS)), ["visit_id", "platform", "field", "product_id"]
+        cands.where(F.col("field").isin(*PAGE_FIELDS)), ["visit_id", "platform", "field", "product_id"], skip_unreadable
     )
     cards = page.where(F.col("field") == "card").select(
         "visit_id",
@@ -306,13 +334,13 @@ def match_selectors(elements: DataFrame, rules: DataFrame, products: DataFrame)
         inner["visit_id"], "platform", "field", "rank", F.col("card_product").alias("product_id"),
         "node_id", "last_descendant_id", "text", "visible",
     )
-    card_scope = _cascade(in_card, ["visit_id", "platform", "field", "product_id"])
+    card_scope = _cascade(in_card, ["visit_id", "platform", "field", "product_id"], skip_unreadable)
     return page.unionByName(card_scope)
 
 
 def extract_delivery_info(chosen: DataFrame) -> DataFrame:
-    """One row per page with a choice: delivery fee (first visible, parsed or null),
-    service fee, and delivery minutes."""
+    """One row per page with a choice: delivery fee, service fee and delivery
+    minutes, each null if the chosen text doesn't parse."""
     page = chosen.where(F.col("field").isin("eta", "delivery_fee", "service_fee"))
     return page.groupBy("visit_id").agg(
         F.max(F.when(F.col("field") == "delivery_fee", parse_delivery_fee(F.col("text")))).alias("delivery_fee"),
@@ -328,6 +356,7 @@ def not_found_message(product_name: Column) -> Column:
 def extract_offers(visits: DataFrame, chosen: DataFrame, products: DataFrame, platforms: DataFrame) -> DataFrame:
     """One row per successful visit and product: price, promotion (text as shown),
     restaurant searched for, and a 'not found' message when no card holds the product.
+    ``crashed`` marks the products of pages that could not be parsed; their message is the reason.
 
     ``visits`` are the visits whose page was read; products is the fixed
     product list (broadcast), so the result has exactly visits x products rows.
@@ -339,11 +368,11 @@ def extract_offers(visits: DataFrame, chosen: DataFrame, products: DataFrame, pl
         F.max(F.when(F.col("field") == "price", parse_price(F.col("text")))).alias("product_price"),
         F.max(F.when(F.col("field") == "promotion", F.col("text"))).alias("active_promotions"),
     )
-    grid = visits.select("visit_id", "platform").crossJoin(
-        F.broadcast(products.select("product_id", "product_name"))
-    )
+    unreadable = chosen.where(F.col("field") == UNREADABLE).select("visit_id", F.col("text").alias("page_error"))
     names = F.broadcast(platforms.select(F.col("name").alias("platform"), F.col("search_restaurant")))
-    joined = grid.join(per_product, ["visit_id", "product_id"], "left").join(names, "platform", "left")
+    pages = visits.select("visit_id", "platform").join(unreadable, "visit_id", "left").join(names, "platform", "left")
+    grid = pages.crossJoin(F.broadcast(products.select("product_id", "product_name")))
+    joined = grid.join(per_product, ["visit_id", "product_id"], "left")
     found = F.coalesce(F.col("has_card"), F.lit(False))
     return joined.select(
         "visit_id",
@@ -351,6 +380,6 @@ def extract_offers(visits: DataFrame, chosen: DataFrame, products: DataFrame, pl
         F.when(found, F.col("product_price")).alias("product_price"),
         F.when(found, F.col("active_promotions")).alias("active_promotions"),
         F.col("search_restaurant").alias("restaurant_name"),
-        F.when(~found, not_found_message(F.col("product_name"))).alias("error_message"),
-        F.lit(False).alias("crashed"),
+        F.when(~found, F.coalesce("page_error", not_found_message(F.col("product_name")))).alias("error_message"),
+        F.col("page_error").isNotNull().alias("crashed"),
     )

@@ -157,9 +157,10 @@ CELL_KEYS = ("platform", "address_label", "product_name")
 def _preference_key() -> Column:
     """Sort key whose minimum is the row to keep for a cell: latest time first,
     then success, then the larger price, then the smaller error message (nulls last).
-    The remaining fields make the choice deterministic."""
-    price = F.col("product_price")
+    NaN prices count as unknown. The remaining fields make the choice deterministic."""
+    price = clean_double("product_price")
     return F.struct(
+        F.col("scrape_timestamp").isNull().alias("k_no_time"),
         (-F.unix_micros("scrape_timestamp")).alias("k_time"),
         (~F.coalesce(F.col("scrape_success"), F.lit(False))).alias("k_failed"),
         price.isNull().alias("k_no_price"),
@@ -245,6 +246,6 @@ SELECT platform, address_label, product_name, city, zone_type, product_id, produ
 FROM (SELECT DISTINCT * FROM observations WHERE platform IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY platform, address_label, product_name
                            ORDER BY scrape_timestamp DESC, scrape_success DESC,
-                                    product_price DESC NULLS LAST, error_message ASC NULLS LAST,
+                                    {_nan_sql('product_price')} DESC NULLS LAST, error_message ASC NULLS LAST,
                                     {", ".join(c + " ASC NULLS FIRST" for c in OBSERVATION_COLUMNS)}) = 1
 """

@@ -217,7 +217,7 @@ def observations_from_pages(snapshots, rules, addresses, products, platforms) ->
     from pricebench.operators import assemble as AS
     from pricebench.operators import extract as X
 
-    chosen = X.match_selectors(X.page_elements(snapshots), rules, products)
+    chosen = X.match_selectors(X.page_elements(snapshots), rules, products, skip_unreadable=True)
     ok = snapshots.where(F.col("status") == "ok")
     offers = X.extract_offers(ok, chosen, products, platforms)
     delivery = X.extract_delivery_info(chosen)

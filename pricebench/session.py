@@ -9,6 +9,7 @@ temporary folder, so a cluster never writes to a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -61,6 +62,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The sub-folder in which a job keeps its progress with ``source`` between runs."""
+    return f"{work_root(spark)}/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet to a fresh folder under the work root and reads
     it back: an explicit cut of lineage that survives executor loss."""

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pricebench.functions import normalize_zone
 from pricebench.schema import EXPORT_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from pricebench.session import materialize
 
 # Every observation field as text: the declared schema of a payload.
 PAYLOAD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in OBSERVATION_COLUMNS])
@@ -145,25 +146,27 @@ def conform_landed(raw: DataFrame) -> DataFrame:
     """Every landed record with its conformed fields and ``reject_reason`` (null if accepted)."""
     parsed = parse_payload(raw)
     return parsed.select(
-        "record_id", "payload", "loaded_at", _rejection_reason().alias("reject_reason"), *_conformed_fields()
+        "record_id", "source_file", "payload", "loaded_at", _rejection_reason().alias("reject_reason"), *_conformed_fields()
     )
 
 
 def ingest_raw_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted observations (each payload once, lowest record_id kept) and the
-    quarantine (record_id, source_file, loaded_at, reason, payload).
+    """Accepted observations (each payload once, lowest record_id kept, with its
+    ``payload_hash``) and the quarantine (record_id, source_file, loaded_at, reason, payload).
 
-    De-duplication is a grouped ``min`` keyed on the payload text, combined
-    map-side before the shuffle, so re-delivered copies cost one row per task.
+    Every payload is parsed once, into a table in the work folder that both
+    results read. The lowest record_id per payload is found from hashes and ids
+    alone; only then are those records picked.
     """
-    conformed = conform_landed(raw)
-    accepted = conformed.where(F.col("reject_reason").isNull())
-    best = accepted.groupBy("payload").agg(F.min(F.struct("record_id", *OBSERVATION_COLUMNS)).alias("r"))
-    observations = best.select("r.*")
-    quarantine = (
-        parse_payload(raw)
-        .select("record_id", "source_file", "loaded_at", _rejection_reason().alias("reason"), "payload")
-        .where(F.col("reason").isNotNull())
+    rejected = F.col("reject_reason").isNotNull()
+    hashed = conform_landed(raw).withColumn("payload_hash", F.sha2("payload", 256))
+    landed = materialize(hashed.withColumn("payload", F.when(rejected, F.col("payload"))), "landed_records")
+    accepted = landed.where(~rejected).select("payload_hash", "record_id", *OBSERVATION_COLUMNS)
+    first = accepted.groupBy("payload_hash").agg(F.min("record_id").alias("record_id"))
+    kept = ["payload_hash", "record_id"]
+    observations = accepted.join(first, kept, "left_semi").dropDuplicates(kept)
+    quarantine = landed.where(rejected).select(
+        "record_id", "source_file", "loaded_at", F.col("reject_reason").alias("reason"), "payload"
     )
     return observations, quarantine
 

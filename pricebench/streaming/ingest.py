@@ -14,13 +14,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebench.schema import OBSERVATION_COLUMNS
 from pricebench.sources.records import ingest_raw_records
+from pricebench.sources.tables import table_exists
 
 RAW_RECORD_SCHEMA = T.StructType(
     [
@@ -40,28 +39,15 @@ def record_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written there; any other trouble with reading is raised."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Appends one micro-batch's new observations and rejected records, idempotently."""
     spark = batch.sparkSession
-    accepted, rejected = ingest_raw_records(batch)
-    payload_of = batch.select("record_id", F.sha2("payload", 256).alias("payload_hash"))
-    new_rows = accepted.join(payload_of, "record_id")
-    if _exists(spark, table_path):
+    new_rows, rejected = ingest_raw_records(batch)
+    if table_exists(spark, table_path):
         seen = spark.read.parquet(table_path).select("payload_hash")
         new_rows = new_rows.join(seen, "payload_hash", "left_anti")
     new_rows.select("record_id", *OBSERVATION_COLUMNS, "payload_hash").write.mode("append").parquet(table_path)
-    if _exists(spark, quarantine_path):
+    if table_exists(spark, quarantine_path):
         done = spark.read.parquet(quarantine_path).select("record_id")
         rejected = rejected.join(done, "record_id", "left_anti")
     rejected.write.mode("append").parquet(quarantine_path)

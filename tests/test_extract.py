@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pricebench.operators import assemble as AS
 from pricebench.operators import extract as X
 from pricebench.plans.analysis import observations_from_pages
@@ -90,9 +92,9 @@ def test_cascade_and_assembly(spark):
            observations_from_pages(snapshots, rules, addresses, products, platforms).collect()}
     taco = obs[(1, "taco")]
     assert taco["product_price"] == 25.5 and taco["scrape_success"]
-    assert taco["delivery_fee"] is None
+    assert taco["delivery_fee"] == 19
     assert taco["estimated_delivery_minutes"] == 30
-    assert taco["total_final_price"] == 25.5 and taco["city"] == "Norte" and taco["restaurant_name"] == "Casa"
+    assert taco["total_final_price"] == 44.5 and taco["city"] == "Norte" and taco["restaurant_name"] == "Casa"
     sandwich = obs[(1, "sandwich")]
     assert sandwich["product_price"] == 1299.5 and sandwich["active_promotions"] == ""
     sopa = obs[(1, "sopa")]
@@ -103,6 +105,30 @@ def test_cascade_and_assembly(spark):
                                     for r in failed)
 
 
+def test_readable_values_behind_hidden_and_unreadable_ones(spark):
+    # Made-up card: hidden and sold-out prices of the same rule before the real one.
+    page = """<div data-testid="store-item" hidden><h3>Taco</h3></div>
+    <div data-testid="store-item"><h3>Taco</h3><span data-qa="price" hidden>$1</span>
+    <span data-qa="price">Agotado</span><span data-qa="price">$30</span></div>"""
+    snapshots, rules, products, platforms, _ = _inputs(spark)
+    snapshots = snapshots.where("visit_id = 1").withColumn("html", F.lit(page))
+    elements = X.page_elements(snapshots)
+    read = {r["product_id"]: r for r in X.extract_offers(
+        snapshots, X.match_selectors(elements, rules, products, skip_unreadable=True), products, platforms).collect()}
+    assert read["taco"]["product_price"] == 30 and read["taco"]["error_message"] is None
+    plain = X.match_selectors(elements, rules, products).where("field = 'card' and product_id = 'taco'")
+    assert plain.count() == 0
+
+
+def test_unreadable_page_is_reported(spark):
+    # Made-up page with a declaration that is not HTML.
+    snapshots, rules, products, platforms, addresses = _inputs(spark)
+    snapshots = snapshots.where("visit_id = 1").withColumn("html", F.concat("html", F.lit("<![junk[ x")))
+    rows = observations_from_pages(snapshots, rules, addresses, products, platforms).collect()
+    assert len(rows) == 3
+    assert all(r["error_message"].startswith("page could not be read") and not r["scrape_success"] for r in rows)
+
+
 def test_failure_rows_and_grid(spark):
     snapshots, rules, products, platforms, addresses = _inputs(spark)
     assert AS.failure_rows(snapshots, addresses, products).count() == 3

@@ -8,9 +8,12 @@ import os
 
 from rows import make_obs, row
 
+from pricebench import jobs
 from pricebench.operators import compare as C
-from pricebench.session import new_work_dir
+from pricebench.operators import observations as O
+from pricebench.session import lasting_dir, new_work_dir
 from pricebench.sources import records as RR
+from pricebench.sources.tables import read_observations
 from pricebench.streaming import ingest as SI
 from pricebench.streaming import observations as SO
 
@@ -87,3 +90,24 @@ def test_ingest_stream_exactly_once_across_restarts(spark):
     assert _sorted(got) == _sorted(batch.select(*got.columns))
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert sorted(r["record_id"] for r in quarantine.collect()) == [3, 7]
+
+
+def _tables(spark, folder, rows, recs):
+    make_obs(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/observations.parquet")
+    spark.createDataFrame(recs, SI.RAW_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/raw_records.parquet")
+
+
+def test_jobs_continue_where_the_last_run_stopped(spark):
+    folder = new_work_dir(spark, "test_jobs")
+    pairs = [
+        (jobs.streaming_price_comparison, jobs.price_comparison),
+        (jobs.ingest_raw_records_stream, jobs.ingest_raw_records),
+        (jobs.latest_observation_per_cell, lambda s, d: O.latest_observation_per_cell(read_observations(s, d))),
+    ]
+    for k, rows in enumerate(_batches()):
+        _tables(spark, folder, rows, [(k, "f", T, _payload("Alfa", "A", 1.0)), (10 + k, "f", T, _payload("Alfa", "B", k))])
+        for continued, whole in pairs:
+            want = whole(spark, folder)
+            assert _sorted(continued(spark, folder).select(*want.columns)) == _sorted(want)
+    progress = spark.read.text(f"{lasting_dir(spark, 'stream_price_comparison', folder)}/_checkpoint/sources/0/*")
+    assert progress.where("value like '%.parquet%'").count() == 3
