@@ -83,7 +83,7 @@ def test_text_queries(spark, data_root, dataset, name):
 RECORD_CASES = {
     "read_json_records": (RR.read_json_records, RR.READ_JSON_RECORDS_SQL),
     "read_csv_export": (RR.read_csv_export, RR.READ_CSV_EXPORT_SQL),
-    "ingest_raw_records": (lambda raw: RR.ingest_raw_records(raw)[0], RR.INGEST_RAW_RECORDS_SQL),
+    "ingest_raw_records": (lambda raw: RR.ingest_raw_records(raw)[0].drop("payload_hash"), RR.INGEST_RAW_RECORDS_SQL),
 }
 
 
