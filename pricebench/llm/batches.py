@@ -1,10 +1,12 @@
-"""Arrow-batched helpers shared by the text operators."""
+"""Helpers shared by the text operators: Arrow-batched functions and samples of documents."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StructType
 
@@ -26,3 +28,19 @@ def text_function(schema: str, make: Callable[[], Callable[[str | None], tuple]]
 
     apply.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
     return pandas_udf(apply, schema).asNondeterministic()
+
+
+def sample_documents(documents: DataFrame, size: int, labels: DataFrame | None = None) -> DataFrame:
+    """``text`` of at most ``size`` documents with different texts, chosen by a hash of the text.
+
+    With ``labels`` (``doc_id`` and more columns) only labelled documents are
+    chosen, and those columns are added. Hashes and ids settle the choice, so no
+    text is shuffled but those chosen. ``_place`` is a fixed order of the sample.
+    """
+    texts = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("_place"))
+    places = texts.select("doc_id", "_place")
+    if labels is not None:
+        places = places.join(labels, "doc_id")
+    kinds = [c for c in places.columns if c != "doc_id"]
+    chosen = places.groupBy(*kinds).agg(F.min("doc_id").alias("doc_id")).orderBy(*kinds).limit(size)
+    return texts.join(F.broadcast(chosen), ["doc_id", "_place"]).dropDuplicates(kinds).drop("doc_id")

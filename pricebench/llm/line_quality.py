@@ -6,8 +6,8 @@ chain adds weights for each pair of neighbouring labels. Forward-backward gives
 the probability of "good" for every line, and their mean, weighted by line
 length, is the score of the document.
 
-The field is fitted on at most ``max_documents`` labelled documents, chosen by
-a hash of the text, and the first ``max_lines`` lines of each; the label of a
+The field is fitted on at most ``max_documents`` labelled documents with
+different texts, chosen by a hash of the text, and the first ``max_lines`` lines of each; the label of a
 document counts for each of its lines. Scoring reads whole texts.
 
 Defined cases: a null or empty text is one empty line; blank lines weigh as one
@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebench.llm.batches import text_function
+from pricebench.llm.batches import sample_documents, text_function
 
 MARKS = b"#*$%&|<>{}[]=+~^@\\_"
 DIGITS = b"0123456789"
@@ -118,19 +118,21 @@ def _gradient(x, mask, label, weights):
 
 
 def learn_quality(
-    labelled: DataFrame, max_documents: int = 4_000, max_lines: int = 40, rounds: int = 300, decay: float = 1e-3
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 4_000,
+    max_lines: int = 40,
+    rounds: int = 300,
+    decay: float = 1e-3,
 ) -> np.ndarray:
-    """Weights from the columns ``text`` and ``quality`` (1 good, 0 bad) of ``labelled``."""
-    rows = (
-        labelled.where("quality is not null and text is not null")
-        .select("quality", "text")
-        .orderBy(F.xxhash64("text"), "quality")
-        .limit(max_documents)
-    )
+    """Weights from ``documents`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``quality``: 1 good, 0 bad)."""
+    known = labels.where("quality is not null").select("doc_id", "quality")
+    rows = sample_documents(documents, max_documents, known)
     describe = text_function(
         "lines array<array<double>>", lambda: lambda t: ([r.tolist() for r in line_features(t, max_lines)[0]],)
     )
-    sample = rows.select("quality", describe(F.col("text"))["lines"].alias("lines")).collect()
+    described = rows.select("_place", "quality", describe(F.col("text"))["lines"].alias("lines"))
+    sample = sorted(described.collect(), key=lambda r: (r["_place"], r["quality"]))
     weights = np.zeros(3 * FEATURES + 4)
     if len({r["quality"] for r in sample}) < 2:
         return weights

@@ -79,7 +79,7 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(_remainder(5) != 0)
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    weights = spark.sparkContext.broadcast(LQ.learn_quality(docs.join(labels, "doc_id")))
+    weights = spark.sparkContext.broadcast(LQ.learn_quality(docs, labels))
     return docs.select(
         "doc_id",
         F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"),

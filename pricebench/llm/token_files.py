@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricebench.llm.batches import sample_documents
 from pricebench.llm.tokens import split_words
 
 END = 0
@@ -90,15 +91,17 @@ def _slices(texts: list[str | None], most: int = 4 << 20) -> Iterator[list[str |
 def train_dictionary(
     documents: DataFrame, vocabulary: Broadcast, sample_rows: int = 2_000, sample_bytes: int = 16_384, size: int = 65_536
 ) -> bytes:
-    """A dictionary from the first ``sample_bytes`` of the ids of ``sample_rows`` documents, chosen by a hash of the text."""
-    sample = documents.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(sample_rows)
+    """A dictionary from the first ``sample_bytes`` of the ids of ``sample_rows`` different texts, chosen by a hash."""
+    sample = sample_documents(documents, sample_rows).select("_place", "text")
 
     def ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [text[:sample_bytes] for text in batch["text"]]
-            yield pd.DataFrame({"ids": [i[:sample_bytes] for i in _encoder(vocabulary.value).encode(texts)]})
+            found = [i[:sample_bytes] for i in _encoder(vocabulary.value).encode(texts)]
+            yield pd.DataFrame({"place": batch["_place"], "ids": found})
 
-    samples = [bytes(r["ids"]) for r in sample.mapInPandas(ids, "ids binary").collect()]
+    rows = sample.mapInPandas(ids, "place long, ids binary").collect()
+    samples = [bytes(r["ids"]) for r in sorted(rows, key=lambda r: r["place"])]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples to train on: they serve as they are
