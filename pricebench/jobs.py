@@ -19,6 +19,7 @@ from pricebench.operators import assemble as AS
 from pricebench.operators import compare as C
 from pricebench.operators import extract as X
 from pricebench.operators import insights as I
+from pricebench.operators import monitoring as M
 from pricebench.operators import normalize as N
 from pricebench.operators import observations as O
 from pricebench.operators import report as R
@@ -109,6 +110,26 @@ def approx_delivery_time_comparison(spark: SparkSession, data_dir: str) -> DataF
     return C.approx_delivery_time_comparison(_obs(spark, data_dir))
 
 
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.price_change_history(_obs(spark, data_dir))
+
+
+def price_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.price_by_weekday_and_hour(_obs(spark, data_dir))
+
+
+def misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.misread_prices(read_table(spark, data_dir, "offer_texts"))
+
+
+def page_field_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.page_field_health(
+        read_table(spark, data_dir, "snapshots"),
+        read_table(spark, data_dir, "selector_rules"),
+        read_table(spark, data_dir, "products"),
+    )
+
+
 # Findings
 def price_position_insight(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.rule_for(_obs(spark, data_dir), "price_position", DEFAULT_FOCAL)
