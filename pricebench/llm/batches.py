@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,25 +11,28 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StructType
 
 
-def text_function(schema: str, make: Callable[[], Callable[[str | None], tuple]]):
-    """A column function that turns a text column into a struct of ``schema``.
+def texts_function(schema: str, apply_all: Callable[[list[str | None]], Iterable[tuple]]):
+    """A column function that turns a text column into a struct of ``schema``, many texts at a time.
 
-    ``make`` builds the per-text function once for each batch, so tables it
-    unpacks from a broadcast are not rebuilt for every row. The function is
-    declared nondeterministic only to keep the optimizer from copying it into
-    filters above it, which would run it twice for each row.
+    The function is declared nondeterministic only to keep the optimizer from
+    copying it into filters above it, which would run it twice for each row.
     """
     names = StructType.fromDDL(schema).names
 
     def apply(texts: pd.Series) -> pd.DataFrame:
-        function = make()
-        rows = [function(text if isinstance(text, str) else None) for text in texts]
-        return pd.DataFrame(rows, columns=names)
+        rows = apply_all([text if isinstance(text, str) else None for text in texts])
+        return pd.DataFrame(list(rows), columns=names)
 
     apply.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
     return pandas_udf(apply, schema).asNondeterministic()
 
 
+def text_function(schema: str, make: Callable[[], Callable[[str | None], tuple]]):
+    """The same for a function of one text. ``make`` builds it once for each
+    batch, so tables it unpacks from a broadcast are not rebuilt for every row."""
+    return texts_function(schema, lambda texts: map(make(), texts))
+
+
 def sample_documents(documents: DataFrame, size: int, labels: DataFrame | None = None) -> DataFrame:
     """``text`` of at most ``size`` documents with different texts, chosen by a hash of the text.
 

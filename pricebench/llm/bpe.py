@@ -3,7 +3,8 @@
 The words of the whole corpus are counted; the most frequent are encoded once
 and compiled into a minimal acyclic transducer, which every Python worker
 memory-maps. Words that it lacks are merged pair by pair in the order of the
-vocabulary's merge ranks, so ids never depend on what the lexicon holds.
+vocabulary's merge ranks, many words at a time, so ids never depend on what the
+lexicon holds.
 
 The vocabulary is a tokenizer file with a byte-level BPE model. Special tokens
 written in a text become their ids, as in the tokenizer's own default; no
@@ -20,29 +21,32 @@ import heapq
 import json
 import os
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebench.llm.tokens import split_words
+from pricebench.llm.tokens import split_words, text_groups
 from pricebench.llm.transducer import Lexicon, compile_lexicon
 from pricebench.session import new_work_dir
 
 #: How byte-level tokenizers split a text before merging.
 PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pretokens of up to so many bytes are merged without a queue.
+#: Pretokens of up to so many characters are merged together, so many at a time; longer ones with a queue each.
 SHORT = 40
+TOGETHER = 20_000
 REMEMBERED = 400_000
-ID_BITS = 32
-ID_MASK = (1 << ID_BITS) - 1
-NONE = 1 << 62
+#: The rank of pairs that don't merge.
+APART = (1 << 31) - 1
+PLACE_BITS = 32
 COUNTED = 500_000
 
 
@@ -62,39 +66,63 @@ class BytePairCoder:
         self.bytes = {i: bytes(letters[c] for c in token) for token, i in tokens.items()}
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.bytes.update((i, content.encode()) for content, i in self.special.items())
-        self.letter_ids = [0] * 256
+        self.letter_ids = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self.letter_ids[byte] = tokens[letter]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in stored["model"]["merges"])
-        # A merge is one number: its rank, then the id of the new token.
-        self.merges = {(tokens[a], tokens[b]): rank << ID_BITS | tokens[a + b] for rank, (a, b) in enumerate(pairs)}
+        pairs = [tuple(m if isinstance(m, list) else m.split(" ")) for m in stored["model"]["merges"]]
+        self.joined = np.array([tokens[a + b] for a, b in pairs] or [0], np.int64)
+        self.merges = {(tokens[a], tokens[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.width = max(self.bytes, default=0) + 1
+        keys = np.array([a * self.width + b for a, b in self.merges], np.int64)
+        order = np.argsort(keys)
+        self.pairs = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(np.array([*self.merges.values()], np.int64)[order], APART)
         longest = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, longest)) + ")").split if longest else None
         self.lexicon = lexicon
-        self.after_space: dict[str, tuple[int, ...]] = {}
-        self.merged: dict[str, list[int]] = {}
-
-    def merge(self, word: str) -> list[int]:
-        """Joins neighbouring tokens of one pretoken, lowest rank first, then leftmost."""
-        ids = [self.letter_ids[b] for b in word.encode()]
-        return self._merge_short(ids) if len(ids) <= SHORT else self._merge_long(ids)
-
-    def _merge_short(self, ids: list[int]) -> list[int]:
-        """Keeps the merge of every pair in a list; only those beside a merge are looked up again."""
-        merge = self.merges.get
-        found = list(map(merge, zip(ids, ids[1:], strict=False), repeat(NONE)))
-        while found and (best := min(found)) != NONE:
-            at = found.index(best)
-            ids[at : at + 2] = [best & ID_MASK]
-            del found[at]
-            if at:
-                found[at - 1] = merge((ids[at - 1], ids[at]), NONE)
-            if at < len(found):
-                found[at] = merge((ids[at], ids[at + 1]), NONE)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
+        self.after_space: dict[str, bytes] = {}
+        self.merged: dict[str, bytes] = {}
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * self.width + right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.ranks[at], APART)
+
+    def _merge_together(self, words: list[str]) -> list[bytes]:
+        """In every step each word joins its pair of lowest rank, the leftmost of equal ones, until none is left."""
+        spelled = [word.encode() for word in words]
+        ends = np.cumsum([len(s) for s in spelled])
+        result = self.letter_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        kept = np.ones(len(result), bool)
+        # Of the words still merging: their tokens, the places of these, which end a word, and the ranks with the next.
+        ids, place, last = result, np.arange(len(result)), np.zeros(len(result), bool)
+        last[ends - 1] = True
+        rank = np.append(self._rank(ids[:-1], ids[1:]), APART)
+        rank[last] = APART
+        while len(ids):
+            starts = np.flatnonzero(np.concatenate([[True], last[:-1]]))
+            best = np.minimum.reduceat(rank << PLACE_BITS | np.arange(len(ids)), starts)
+            merging = best >> PLACE_BITS != APART
+            at = best[merging] & ((1 << PLACE_BITS) - 1)
+            ids = ids.copy()
+            ids[at] = result[place[at]] = self.joined[best[merging] >> PLACE_BITS]
+            kept[place[at + 1]] = False
+            last[at] = last[at + 1]
+            stay = np.repeat(merging, np.diff(np.append(starts, len(ids))))
+            stay[at + 1] = False
+            at = (np.cumsum(stay) - 1)[at]
+            ids, place, last, rank = ids[stay], place[stay], last[stay], rank[stay]
+            rank[at[last[at]]] = APART
+            left = np.concatenate([at[at > 0] - 1, at])
+            left = left[~last[left]]
+            rank[left] = self._rank(ids[left], ids[left + 1])
+        stored = result[kept].astype(np.uint32).tobytes()
+        cuts = [0, *(4 * np.cumsum(kept)[ends - 1]).tolist()]
+        return [stored[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _merge_long(self, word: str) -> bytes:
         """Keeps the pairs in a queue, so time grows little more than the length."""
+        ids = self.letter_ids[np.frombuffer(word.encode(), np.uint8)].tolist()
         following, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [
             (found, at, pair)
@@ -107,43 +135,54 @@ class BytePairCoder:
             right = following[at]
             if ids[at] != pair[0] or right >= len(ids) or ids[right] != pair[1]:
                 continue
-            ids[at], ids[right], following[at] = found & ID_MASK, -1, following[right]
+            ids[at], ids[right], following[at] = int(self.joined[found]), -1, following[right]
             if following[at] < len(ids):
                 before[following[at]] = at
             for left, here in ((before[at], at), (at, following[at])):
                 if left >= 0 and here < len(ids) and (new := self.merges.get((ids[left], ids[here]))) is not None:
                     heapq.heappush(queue, (new, left, (ids[left], ids[here])))
-        return [i for i in ids if i >= 0]
-
-    def encode_part(self, part: str) -> tuple[int, ...]:
-        """The ids of a part of a text that no token crosses."""
-        if self.lexicon and (found := self.lexicon.get(part)) is not None:
-            return found
-        ids: list[int] = []
+        return array("I", [i for i in ids if i >= 0]).tobytes()
+
+    def _pretokens(self, parts: list[str]) -> list[list[str]]:
+        """The pretokens and special tokens of each part."""
+        joined = "\0".join(parts)
+        if not any(special in joined for special in self.special):
+            return [[part] if part[1:].isalpha() and part[0] == " " else PRETOKENS.findall(part) for part in parts]
+        pieces = (self.split_special(part) for part in parts)
+        return [[t for p in found for t in ([p] if p in self.special else PRETOKENS.findall(p))] for found in pieces]
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids, as 32-bit integers, of parts of texts that no token crosses."""
+        found = self.lexicon.find(parts) if self.lexicon else [None] * len(parts)
+        split = self._pretokens([part for part, ids in zip(parts, found, strict=True) if ids is None])
         if len(self.merged) > REMEMBERED:
             self.merged.clear()
-        for piece in self.split_special(part) if any(s in part for s in self.special) else [part]:
-            if piece in self.special:
-                ids.append(self.special[piece])
-                continue
-            for pretoken in PRETOKENS.findall(piece):
-                known = self.merged.get(pretoken)
-                if known is None:
-                    known = self.merge(pretoken)
-                    if len(pretoken) <= SHORT:
-                        self.merged[pretoken] = known
-                ids += known
-        return tuple(ids)
+        known = self.merged
+        known.update((content, array("I", [i]).tobytes()) for content, i in self.special.items())
+        new = list(set(chain.from_iterable(split)).difference(known))
+        short = [pretoken for pretoken in new if len(pretoken) <= SHORT]
+        for at in range(0, len(short), TOGETHER):
+            group = short[at : at + TOGETHER]
+            known.update(zip(group, self._merge_together(group), strict=True))
+        long = {pretoken: self._merge_long(pretoken) for pretoken in new if len(pretoken) > SHORT}
+        merged = (b"".join([known[t] if t in known else long[t] for t in pretokens]) for pretokens in split)
+        return [next(merged) if ids is None else ids for ids in found]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[array]:
+        """The token ids of each text."""
+        known = self.after_space
+        for group in text_groups(texts):
+            split = [split_words(text or "") for text in group]
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = list(set().union(*(rest for _, *rest in split)).difference(known))
+            known.update(zip(new, self.encode_parts([" " + word for word in new]), strict=True))
+            for first, (_, *rest) in zip(self.encode_parts([parts[0] for parts in split]), split, strict=True):
+                yield array("I", b"".join([first, *map(known.__getitem__, rest)]))
 
     def encode(self, text: str | None) -> list[int]:
-        """The token ids of a text."""
-        first, *rest = split_words(text or "")
-        known = self.after_space
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(rest).difference(known):
-            known[word] = self.encode_part(" " + word)
-        return [*self.encode_part(first), *chain.from_iterable(map(known.__getitem__, rest))]
+        """The token ids of one text."""
+        return next(self.encode_all([text])).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that aren't valid UTF-8 become replacement characters."""
@@ -176,7 +215,8 @@ def publish_lexicon(texts: DataFrame, vocabulary_path: str, size: int = 50_000,
     top = count_words(texts).where(F.length("word") <= longest).orderBy(F.desc("count"), "word").limit(size)
     with open(vocabulary_path, encoding="utf-8") as file:
         plain = BytePairCoder(file.read())
-    content = compile_lexicon((r["word"], plain.encode_part(r["word"])) for r in top.collect())
+    words = [r["word"] for r in top.collect()]
+    content = compile_lexicon(zip(words, (array("I", ids) for ids in plain.encode_parts(words)), strict=True))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_work_dir(spark, 'lexicon')}/{name}")
     stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)

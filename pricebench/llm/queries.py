@@ -6,6 +6,8 @@ as ``<name>.parquet``, and returns one row for each document or page.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pricebench.llm import quality_rules as QR
 from pricebench.llm import repeats as RE
 from pricebench.llm import simhash as SH
 from pricebench.llm import token_files as TF
-from pricebench.llm.batches import text_function
+from pricebench.llm.batches import texts_function
 from pricebench.session import materialize, new_work_dir
 from pricebench.sources.tables import read_table
 
@@ -124,13 +126,13 @@ def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         vocabulary = spark.sparkContext.broadcast(file.read())
     lexicon = BP.publish_lexicon(docs.select("text"), BP.default_vocabulary())
 
-    def digests(text: str | None) -> tuple[int, str, str]:
-        coder = BP.coder(vocabulary.value, lexicon)
-        ids = coder.encode(text)
-        listed, decoded = ",".join(map(str, ids)), coder.decode(ids)
-        return len(ids), sha256(listed.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
+    def digests(texts: list[str | None]) -> Iterator[tuple[int, str, str]]:
+        coder, written = BP.coder(vocabulary.value, lexicon), cache(str)
+        for ids in coder.encode_all(texts):
+            listed, decoded = ",".join(map(written, ids)), coder.decode(ids)
+            yield len(ids), sha256(listed.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
 
-    found = text_function("n_tokens long, ids_sha256 string, decoded_sha256 string", lambda: digests)
+    found = texts_function("n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
     return docs.select("doc_id", found(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 

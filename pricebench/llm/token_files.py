@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricebench.llm.batches import sample_documents
-from pricebench.llm.tokens import split_words
+from pricebench.llm.tokens import split_words, text_groups
 
 END = 0
 BLOCK_BYTES = 1 << 18
@@ -55,7 +56,8 @@ class LibraryEncoder:
         self.after_space: dict[str, bytes] = {}
 
     def _ids(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers, with the end id."""
@@ -63,7 +65,7 @@ class LibraryEncoder:
         known = self.after_space
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({word for _, *rest in split for word in rest}.difference(known))
+        new = list(set().union(*(rest for _, *rest in split)).difference(known))
         known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
         end = END.to_bytes(4, "little")
         for first, (_, *rest) in zip(self._ids([parts[0] for parts in split]), split, strict=True):
@@ -75,19 +77,6 @@ def _encoder(vocabulary: str) -> LibraryEncoder:
     return LibraryEncoder(vocabulary)
 
 
-def _slices(texts: list[str | None], most: int = 4 << 20) -> Iterator[list[str | None]]:
-    """Neighbouring texts in groups of bounded length, or single longer ones."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text or "") > most:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text or "")
-    if group:
-        yield group
-
-
 def train_dictionary(
     documents: DataFrame, vocabulary: Broadcast, sample_rows: int = 2_000, sample_bytes: int = 16_384, size: int = 65_536
 ) -> bytes:
@@ -140,7 +129,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, level: i
         size = 0
         for batch in batches:
             doc_ids = iter(None if pd.isna(i) else int(i) for i in batch["doc_id"].astype(object))
-            for texts in _slices(batch["text"].tolist()):
+            for texts in text_groups(batch["text"].tolist()):
                 for found in _encoder(sent.value).encode(texts):
                     ids.append(next(doc_ids))
                     counts.append(len(found) // 4)

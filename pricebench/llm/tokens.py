@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 _UNSAFE = re.compile(r"\s (?:\s|\Z)")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
@@ -17,3 +18,16 @@ def split_words(text: str) -> list[str]:
     one token; such texts are split between words only.
     """
     return _BETWEEN.split(text) if _UNSAFE.search(text) else text.split(" ")
+
+
+def text_groups(texts: Iterable[str | None], most: int = 4 << 20) -> Iterator[list[str | None]]:
+    """Neighbouring texts in groups of bounded length, or single longer ones."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text or "") > most:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text or "")
+    if group:
+        yield group
