@@ -7,11 +7,14 @@ before has kept, written as Parquet in between. A stage is a function of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebench.llm import bpe, contamination, credentials, language, simhash
-from pricebench.llm.batches import text_function
+from pricebench.llm.batches import texts_function
 from pricebench.session import materialize
 from pricebench.sources.tables import read_table
 
@@ -47,12 +50,12 @@ def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         vocabulary = spark.sparkContext.broadcast(file.read())
     lexicon = bpe.publish_lexicon(docs.select("text"), bpe.default_vocabulary())
 
-    def encode(text: str | None) -> tuple[list[int], bool]:
+    def encode(texts: list[str | None]) -> Iterator[tuple[np.ndarray, bool]]:
         coder = bpe.coder(vocabulary.value, lexicon)
-        ids = coder.encode(text)
-        return ids, coder.decode(ids) == (text or "")
+        for text, ids in zip(texts, coder.encode_all(texts), strict=True):
+            yield np.array(ids, np.int32), coder.decode(ids) == (text or "")
 
-    found = text_function("token_ids array<int>, exact boolean", lambda: encode)
+    found = texts_function("token_ids array<int>, exact boolean", encode)
     return docs.withColumn("_found", found(F.col("text"))).select(*docs.columns, "_found.token_ids", "_found.exact")
 
 
