@@ -10,13 +10,14 @@ the surge and dive points move to the edges of that element, so short headings
 and closing lines are kept too.
 
 Defined cases: a null or empty page, or one without text, gives an empty text;
-unclosed elements end with the page; a page cut inside a tag loses that tag
+unclosed elements end where HTML implies it, else with their article or the page; a page cut inside a tag loses that tag
 only; equal pages give equal texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 
 from pyspark.sql import Column
@@ -29,17 +30,27 @@ SURGE = 80
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)(?:>|\Z)", re.DOTALL
 )
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
 #: Elements that never hold article text.
 CHROME = {"head", "nav", "footer", "aside", "form", "button", "select", "template", "svg", "dialog", "menu", "object"}
-#: Words in class, id or role that mark such parts in other elements.
-CHROME_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|"
+#: Names in class, id or role that mark such parts in other elements: one of the
+#: first words, alone or with words that only say where or what kind of box it is.
+#: So "cookie-banner" is one, but "has-sidebar", "no-comments" and "related-work" are not.
+CHROME_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|menu|nav|navbar|navigation|"
     r"breadcrumbs?|sidebar|footer|comments?|replies|respond|disqus|share|sharing|social|related|recommend\w*|"
-    r"newsletter|subscribe|signup|login|search|widget|toolbar|masthead|complementary|contentinfo)(?![a-z])"
+    r"newsletter|subscribe|signup|login|search|widget|toolbar|masthead|complementary|contentinfo)"
 )
+BOX_WORD = (
+    r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|box|block|bar|list|item|section|container|"
+    r"wrapper|wrap|area|inner|outer|panel|slot|unit|form|links?|buttons?|icons?|posts?|articles?|stories|content|"
+    r"header|title|text|media|overlay|message|thread|google|js|\d+)"
+)
+CHROME_NAME = re.compile(rf"(?:{BOX_WORD}[-_]+)*{CHROME_WORD}(?:[-_]+(?:{BOX_WORD}|{CHROME_WORD}))*[-_]*")
+#: Elements whose id only serves as the target of links.
+TARGETS = {"a", "h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -47,6 +58,20 @@ INLINE = {
 }
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
+#: Elements whose end tag may be missing: the tags that end them, and the elements that they end with.
+CELLS = {"td", "th", "tr", "tbody", "thead", "tfoot"}
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+    "menu", "nav", "ol", "p", "pre", "section", "table", "ul", *CELLS,
+}
+OPTIONAL_END = {
+    "p": (BLOCKS, BLOCKS),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), (CELLS, {"table"})),
+    "tr": (CELLS - {"td", "th"}, {"table"}),
+}
 
 
 def _is_chrome(name: str, attributes: str, inside: bool) -> bool:
@@ -54,12 +79,74 @@ def _is_chrome(name: str, attributes: str, inside: bool) -> bool:
         return True
     if name in ARTICLE and not inside or name in {"html", "body"} or not attributes:
         return False
-    return any(CHROME_WORDS.search("".join(m.groups("")).lower()) for m in ATTRIBUTE.finditer(attributes))
+    return any(
+        CHROME_NAME.fullmatch(word)
+        for kind, *values in ATTRIBUTE.findall(attributes)
+        if kind.lower() != "id" or name not in TARGETS
+        for word in "".join(values).lower().split()
+    )
+
+
+def _behind_raw(html: str, name: str, at: int) -> int:
+    end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(html, at)
+    return end.end() if end else len(html)
+
+
+def _tags(html: str, at: int, end: int) -> Iterator[re.Match]:
+    """The tags from ``at`` up to ``end``, without what only looks like tags in scripts and the like."""
+    while token := TOKEN.search(html, at, end):
+        at = token.end()
+        if token[2]:
+            yield token
+            if not token[1] and token[2].lower() in RAW:
+                at = _behind_raw(html, token[2].lower(), at)
 
 
-def blocks(html: str) -> list[tuple[str, int, int]]:
-    """``(text, length that counts, article)`` of every block in page order; article 0 is outside any."""
+def _behind(html: str, name: str, at: int) -> int:
+    """The place behind an element ``name`` whose content begins at ``at``.
+
+    It ends with its end tag, with the article around it, or where HTML implies its end."""
+    followers, around = OPTIONAL_END.get(name, ((), ()))
+    level, inner = 1, 0
+    for token in _tags(html, at, len(html)):
+        other, ending = token[2].lower(), token[1]
+        if other == name and not (followers and inner):
+            if followers:
+                return token.end() if ending else token.start()
+            level += -1 if ending else 1
+            if not level:
+                return token.end()
+        elif not inner and other in followers and (not ending or other in CELLS):
+            return token.start()
+        elif other in around or other in ARTICLE:
+            if ending and not inner:
+                return token.start()
+            inner += -1 if ending else 1
+    return len(html)
+
+
+def _longest_article(html: str, name: str, at: int, end: int) -> tuple[int, int]:
+    """Length of text and place of the longest article in a skipped element; in a form, which
+    may span the whole page, a main heading begins one too."""
+    best, last = (0, 0), at
+    for token in _tags(html, at, end):
+        other = token[2].lower()
+        if token.start() < last or token[1] or other not in ARTICLE and (name, other) != ("form", "h1"):
+            continue
+        last = min(end, _behind(html, other, token.end())) if other in ARTICLE else end
+        size, before = 0, token.end()
+        for tag in _tags(html, before, last):
+            size += len(html[before : tag.start()].strip())
+            before = tag.end() if tag[1] or tag[2].lower() not in RAW else _behind_raw(html, tag[2].lower(), tag.end())
+        best = max(best, (size + len(html[before:last].strip()), token.start()))
+    return best
+
+
+def blocks(html: str, kept: int = -1) -> tuple[list[tuple[str, int, int]], tuple[int, int]]:
+    """``(text, length that counts, article)`` of every block in page order; article 0 is outside any.
+    Also the length and place of the longest article in a skipped element; none that holds the place ``kept`` is skipped."""
     out: list[tuple[str, int, int]] = []
+    hidden = (0, 0)
     parts: list[str] = []
     linked = depth = articles = at = in_link = 0
 
@@ -97,29 +184,28 @@ def blocks(html: str) -> list[tuple[str, int, int]]:
         if ending or name in EMPTY or attributes.endswith("/"):
             continue
         if name in RAW:
-            end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            at = _behind_raw(html, name, at)
         elif _is_chrome(name, attributes, bool(depth)):
-            at = _behind(html, name, at)
+            end = _behind(html, name, at)
+            if at <= kept < end:
+                continue
+            if not depth:
+                hidden = max(hidden, _longest_article(html, name, at, end))
+            at = end
             out.append(("", 0, 0))
     close()
-    return out
-
-
-def _behind(html: str, name: str, at: int) -> int:
-    """The place behind the end tag of an element ``name`` whose content begins at ``at``."""
-    level = 1
-    for token in TOKEN.finditer(html, at):
-        if (token[2] or "").lower() == name:
-            level += -1 if token[1] else 1
-            if not level:
-                return token.end()
-    return len(html)
+    return out, hidden
 
 
 def main_text(html: str | None) -> str:
     """The article text of one page, one line for each block."""
-    lines = blocks(html or "")
+    lines, (size, place) = blocks(html or "")
+    text = _article_text(lines)
+    # A skipped element with a longer article than the rest of the page has was not beside the article but around it.
+    return max(text, _article_text(blocks(html, place)[0]), key=len) if size > len(text) else text
+
+
+def _article_text(lines: list[tuple[str, int, int]]) -> str:
     lengths = [length for _, length, _ in lines]
     sums = [sum(lengths[k : k + WINDOW]) for k in range(len(lines))]
     surge = min(SURGE, max(sums, default=0))
