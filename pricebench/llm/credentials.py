@@ -26,16 +26,26 @@ from pricebench.llm.batches import text_function
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``least`` characters at least, counted from the end of ``prefix`` (a regular expression) if given."""
+    """A kind of secret: ``least`` characters at least, counted from the end of ``prefix`` (a regular expression) if given.
+    ``rest`` is what belongs to the secret too where it follows ``pattern``."""
 
     kind: str
     pattern: str
     least: int
     ignore_case: bool = False
     prefix: str = ""
+    rest: str = ""
 
 
 ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+#: A private key up to its end line; if that is missing, its header fields and all key characters, on
+#: lines of their own or with the line breaks written as spaces or escapes.
+KEY_END = r"(-{0,4}[\x00-\x2c\x2e-\xff])*-----END [A-Z ]*PRIVATE KEY-----"
+KEY_BREAK = r"""([\x09\x0a\x0d\x20\\"'>#*|,]|\\n|\\r)+"""
+KEY_LINES = (
+    rf"({KEY_BREAK}(Proc-Type:\x20*4,[A-Z-]+|DEK-Info:\x20*[A-Z0-9-]+(,[0-9A-Fa-f]+)?))*"
+    rf"(({KEY_BREAK}[A-Za-z0-9+/=]{{16,}})+((\x0d?\x0a|\x20|\\n)[A-Za-z0-9+/=]+)?|\x0d?\x0a[A-Za-z0-9+/=]+)?"
+)
 
 #: The first three are the base kinds; the rest are well-known credential formats.
 RULES = (
@@ -43,7 +53,7 @@ RULES = (
     Rule("assign", ASSIGNED + r"[A-Za-z0-9+/_.=-]+", 12, True, ASSIGNED),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27, rest=f"{KEY_END}|{KEY_LINES}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 15),
@@ -54,7 +64,7 @@ BASE_KINDS = ("assign", "access", "hex")
 @lru_cache(maxsize=4)
 def _compiled(rules: tuple[Rule, ...]):
     patterns = [(r.pattern, r.ignore_case) for r in rules]
-    ends = compile_rules(patterns)
+    ends = compile_rules([(f"({r.pattern})({r.rest})?" if r.rest else r.pattern, r.ignore_case) for r in rules])
     prefixes = [re.compile(r.prefix.encode(), re.IGNORECASE * r.ignore_case) for r in rules]
     return compile_rules(patterns, backward=True, anywhere=True).linked(), ends, prefixes
 
