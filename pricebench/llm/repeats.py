@@ -17,6 +17,9 @@ the corpus that hold all copies of a string together:
 Before each shuffle a task settles what it can: of equal segments only those of
 the least document travel, as the others are repeats already. So a passage that
 fills a third of the corpus reaches its shard once for each task, not for each copy.
+At the edges of such a passage the segments differ from document to document.
+So segments of an anchor that has more of them than fill a shard are cut into
+their strings of ``LENGTH`` bytes, and each string goes to the shard of its own hash.
 
 Defined cases: a null text is empty; texts shorter than ``LENGTH`` keep all
 bytes; rows that repeat an id don't count as earlier than each other; rows
@@ -25,6 +28,7 @@ without an id keep all bytes and are earlier than none.
 
 from __future__ import annotations
 
+import hashlib
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator
@@ -96,18 +100,25 @@ def _by_document(ids: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pd.Da
     return pd.DataFrame({"doc_id": ids[edges], "key": keys[edges], "found": found})
 
 
-def _shared(prints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries have a print that another id has too; and one entry of each such print."""
+def _shared(prints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which entries have a print that another id has too; one entry of each such print; and how many have it."""
     order = np.argsort(prints, kind="stable")
     edges = np.flatnonzero(np.concatenate([[True], prints[order][1:] != prints[order][:-1]]))
     several = np.minimum.reduceat(ids[order], edges) < np.maximum.reduceat(ids[order], edges)
+    counts = np.diff(np.append(edges, len(prints)))
     mask = np.zeros(len(prints), bool)
-    mask[order] = np.repeat(several, np.diff(np.append(edges, len(prints))))
-    return mask, order[edges[several]]
+    mask[order] = np.repeat(several, counts)
+    return mask, order[edges[several]], counts[several]
+
+
+def _anchor_codes(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of every anchor and, in the low half, its print there."""
+    return (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
 def _send_anchors(buckets: int):
-    """Anchors of each document by bucket: those known to be shared, one print of each of them, and the open ones."""
+    """Anchors of each document by bucket: the open ones, and one print of each that is known to be shared with
+    its count. The places of the latter need no bucket of their own, so they are dealt out by document."""
 
     def flush(held: list[tuple[int, int, np.ndarray]]) -> pd.DataFrame:
         counts = [len(h) for _, _, h in held]
@@ -115,19 +126,21 @@ def _send_anchors(buckets: int):
         keys = np.repeat([k for _, k, _ in held], counts)
         hashes = np.concatenate([h for _, _, h in held])
         number = np.concatenate([np.arange(c) for c in counts])
-        known, one = _shared(hashes, ids)
-        target = (hashes >> np.uint64(32)) % np.uint64(buckets)
-        prints = hashes.astype(np.uint32)
+        known, one, times = _shared(hashes, ids)
+        codes = _anchor_codes(hashes, buckets)
+        home, prints = codes >> np.uint64(32), codes.astype(np.uint32)
+        by_document = (ids.astype(np.uint64) * FACTOR >> np.uint64(32)) % np.uint64(buckets)
+        target = np.where(known, by_document, home)
         rows = []
-        by_target = np.argsort(target, kind="stable")
+        by_target, by_home = np.argsort(target, kind="stable"), np.argsort(home[one], kind="stable")
         edges = np.searchsorted(target[by_target], np.arange(buckets + 1))
-        one_of = np.zeros(len(hashes), bool)
-        one_of[one] = True
-        for bucket in np.flatnonzero(np.diff(edges)):
+        one_edges = np.searchsorted(home[one][by_home], np.arange(buckets + 1))
+        for bucket in np.flatnonzero(np.diff(edges) + np.diff(one_edges)):
             here = by_target[edges[bucket] : edges[bucket + 1]]
             settled, still = here[known[here]], here[~known[here]]
+            first = by_home[one_edges[bucket] : one_edges[bucket + 1]]
             columns = [(np.diff(x, prepend=0)) for s in (settled, still) for x in (ids[s], keys[s], number[s])]
-            rows.append((int(bucket), _packed(*columns, prints[still], prints[here[one_of[here]]])))
+            rows.append((int(bucket), _packed(*columns, prints[still], prints[one[first]], times[first])))
         return pd.DataFrame(rows, columns=["bucket", "content"])
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,21 +160,37 @@ def _send_anchors(buckets: int):
     return send
 
 
-def _match_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
-    """The numbers of all segments of a bucket whose anchor is in two documents or more."""
-    parts = [_unpacked(content) for content in bucket["content"]]
-    join = lambda k: np.concatenate([p[k] if k > 5 else np.cumsum(p[k]) for p in parts])
-    ids, keys, numbers, prints, known = join(3), join(4), join(5), join(6), join(7)
-    shared = np.isin(prints, known)
-    if len(prints):
-        shared |= _shared(prints, ids)[0]
-    return _by_document(
-        np.concatenate([join(0), ids[shared]]), np.concatenate([join(1), keys[shared]]), np.concatenate([join(2), numbers[shared]])
-    )
+def _match_anchors(most: int):
+    """The numbers of all segments of a bucket whose anchor is in two documents or more; and, as rows
+    with a count of ``segments``, the codes of anchors that have more than ``most``."""
+
+    def match(bucket: pd.DataFrame) -> pd.DataFrame:
+        parts = [_unpacked(content) for content in bucket["content"]]
+        join = lambda k: np.concatenate([p[k] if k > 5 else np.cumsum(p[k]) for p in parts])
+        ids, keys, numbers, prints, known = join(3), join(4), join(5), join(6), join(7)
+        shared = np.isin(prints, known)
+        if len(prints):
+            shared |= _shared(prints, ids)[0]
+        found = _by_document(
+            np.concatenate([join(0), ids[shared]]), np.concatenate([join(1), keys[shared]]), np.concatenate([join(2), numbers[shared]])
+        )
+        anchors, of = np.unique(np.concatenate([known, prints[shared]]), return_inverse=True)
+        counts = np.bincount(of, np.concatenate([join(8), np.ones(shared.sum())]), len(anchors)).astype(np.int64)
+        large = counts > most
+        codes = anchors[large].astype(np.int64) | int(bucket["bucket"].iloc[0]) << 32
+        hot = pd.DataFrame({"doc_id": 0, "key": codes, "found": b"", "segments": counts[large]})
+        return pd.concat([found.assign(segments=0), hot]) if len(hot) else found.assign(segments=0)
+
+    return match
+
+
+def _string_hash(string: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little")
 
 
-def _send_segments(shards: int):
-    """Segments with shared anchors by shard; of equal ones those of the least document, the others are removed at once."""
+def _send_segments(shards: int, buckets: int, hot: np.ndarray):
+    """Segments with shared anchors by shard; of equal ones those of the least document, the others are removed at once.
+    Those whose anchor code is in ``hot`` (ascending) are cut into their strings."""
 
     def flush(held: dict[bytes, list], removed: list[tuple[int, int, int, int]]) -> pd.DataFrame:
         by_shard: dict[int, list] = defaultdict(list)
@@ -173,37 +202,51 @@ def _send_segments(shards: int):
             columns = [np.array(x) for x in ([len(t) for t in texts], ids, keys, starts)]
             rows.append((shard, _packed(b"".join(texts), *columns, np.array(prints, np.uint32))))
         if removed:
-            rows.append((rows[0][0], _packed(np.array(removed))))
+            # Any shard will do; the hash of a text deals them out.
+            rows.append((removed[0][1] % shards, _packed(np.array(removed))))
         return pd.DataFrame(rows, columns=["shard", "content"])
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[bytes, list] = {}
         removed: list[tuple[int, int, int, int]] = []
+        cut_up: dict[bytes, int] = {}
         size = 0
         for batch in batches:
             for doc_id, key, text, found in zip(batch["doc_id"], batch["key"], batch["text"], batch["found"], strict=True):
                 data = text.encode()
                 starts, ends, hashes = _segments(data)
                 chosen = np.unique(np.concatenate([np.frombuffer(f, np.int64) for f in found]))
-                columns = (starts[chosen].tolist(), ends[chosen].tolist(), hashes[chosen].tolist())
-                for start, end, anchor in zip(*columns, strict=True):
-                    end += LENGTH - 1
-                    segment = data[start:end]
-                    entry = held.get(segment)
-                    if entry is None:
-                        held[segment] = [anchor, doc_id, [(key, start)]]
-                        size += len(segment) + 100
-                    elif doc_id > entry[1]:
-                        removed.append((doc_id, key, start, end))
-                    elif doc_id == entry[1]:
-                        entry[2].append((key, start))
-                        size += len(segment)
-                    else:
-                        removed += [(entry[1], k, s, s + len(segment)) for k, s in entry[2]]
-                        entry[1:] = doc_id, [(key, start)]
+                codes = _anchor_codes(hashes[chosen], buckets).astype(np.int64)
+                is_hot = np.searchsorted(hot, codes) < np.searchsorted(hot, codes, side="right")
+                columns = (starts[chosen].tolist(), ends[chosen].tolist(), hashes[chosen].tolist(), is_hot.tolist())
+                for first, last, anchor, divided in zip(*columns, strict=True):
+                    pieces = ((first, last + LENGTH - 1, anchor),)
+                    if divided:
+                        segment = data[first : last + LENGTH - 1]
+                        if doc_id > cut_up.get(segment, doc_id):
+                            removed.append((doc_id, key, first, last + LENGTH - 1))
+                            pieces = ()
+                        else:
+                            cut_up[segment] = doc_id
+                            size += len(segment) + 100
+                            pieces = [(k, k + LENGTH, _string_hash(data[k : k + LENGTH])) for k in range(first, last)]
+                    for start, end, place in pieces:
+                        segment = data[start:end]
+                        entry = held.get(segment)
+                        if entry is None:
+                            held[segment] = [place, doc_id, [(key, start)]]
+                            size += len(segment) + 100
+                        elif doc_id > entry[1]:
+                            removed.append((doc_id, key, start, end))
+                        elif doc_id == entry[1]:
+                            entry[2].append((key, start))
+                            size += len(segment)
+                        else:
+                            removed += [(entry[1], k, s, s + len(segment)) for k, s in entry[2]]
+                            entry[1:] = doc_id, [(key, start)]
                     if size + 32 * len(removed) > BYTES_HELD:
                         yield flush(held, removed)
-                        held, removed, size = {}, [], 0
+                        held, removed, cut_up, size = {}, [], {}, 0
         if held:
             yield flush(held, removed)
 
@@ -294,7 +337,7 @@ def _cut_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["doc_id"]].reset_index(drop=True), kept], axis=1)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id``, ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans`` for each row of ``doc_id`` and ``text``."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     named = rows.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("key"), "text")
@@ -304,15 +347,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     shared = (
         named.mapInPandas(_send_anchors(buckets), "bucket long, content binary")
         .groupBy("bucket")
-        .applyInPandas(_match_anchors, found)
+        .applyInPandas(_match_anchors(shard_bytes // (LENGTH + REACH)), f"{found}, segments long")
     )
     shared = materialize(shared, "shared-anchors")
     count = shared.agg(F.sum(F.length("found") / 8).alias("count")).first()["count"] or 0
-    shards = 12 + int(count * (LENGTH + REACH // 2)) // SHARD_BYTES
+    large = shared.where("segments > 0").select("key", "segments").collect()
+    shared = shared.where("segments = 0")
+    hot = np.array(sorted(r["key"] for r in large), np.int64)
+    # A segment that is cut gives half of REACH strings on average.
+    count += sum(r["segments"] for r in large) * (REACH // 2)
+    shards = 12 + int(count * (LENGTH + REACH // 2)) // shard_bytes
     together = lambda table: table.groupBy("doc_id", "key").agg(F.collect_list("found").alias("found"))
     removed = (
         named.join(together(shared), ["doc_id", "key"])
-        .mapInPandas(_send_segments(shards), "shard long, content binary")
+        .mapInPandas(_send_segments(shards, buckets, hot), "shard long, content binary")
         .groupBy("shard")
         .applyInPandas(_match_segments, found)
     )
