@@ -3,9 +3,11 @@
 Markup is stripped so that every block element gives one line of text, and the
 text lengths of a few neighbouring lines are summed at each line. The sum
 surges where the article begins and dives where it ends; of all stretches
-between a surge and a dive the one with most text is kept. Lines of elements
-that never hold article text (menus, forms, notices, ...) and the text of links
-outside an article element count as empty. Where the page marks its article,
+between a surge and a dive the one with most text shows which parts of the page
+hold the article, and all text of these parts is kept, with the short lines
+(heading, byline, date) right before it. Lines of elements that never hold
+article text (menus, forms, notices, ...) and the text of links outside an
+article element count as empty. Where the page marks its article,
 the surge and dive points move to the edges of that element, so short headings
 and closing lines are kept too.
 
@@ -19,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import Column
 
@@ -74,6 +77,25 @@ OPTIONAL_END = {
 }
 
 
+#: Elements that divide a page into parts, and those whose lines of links are menus.
+PARTS = {"body", "center", "div", "form", "section", "td"}
+LISTS = {"dl", "ol", "ul"}
+#: How many open parts an end tag is compared with, so stray ones cost little.
+NESTED = 64
+
+
+class Block(NamedTuple):
+    """One line of text. ``length`` is what counts of it; ``article`` is 0 outside any; ``part`` is
+    the same for neighbouring parts of one kind, and empty for the page itself."""
+
+    text: str
+    length: int
+    article: int
+    part: tuple
+    tag: str
+    listed: bool
+
+
 def _is_chrome(name: str, attributes: str, inside: bool) -> bool:
     if name in CHROME or name == "header" and not inside:
         return True
@@ -142,10 +164,11 @@ def _longest_article(html: str, name: str, at: int, end: int) -> tuple[int, int]
     return best
 
 
-def blocks(html: str, kept: int = -1) -> tuple[list[tuple[str, int, int]], tuple[int, int]]:
-    """``(text, length that counts, article)`` of every block in page order; article 0 is outside any.
-    Also the length and place of the longest article in a skipped element; none that holds the place ``kept`` is skipped."""
-    out: list[tuple[str, int, int]] = []
+def blocks(html: str, kept: int = -1) -> tuple[list[Block], tuple[int, int]]:
+    """All blocks in page order; a skipped element is one without text. Also the length and place of the longest article in a skipped element; none that holds the place ``kept`` is skipped."""
+    out: list[Block] = []
+    opened: list[tuple[str, int, tuple]] = [("", 0, ())]
+    tag, lists, numbers = "", 0, 0
     hidden = (0, 0)
     parts: list[str] = []
     linked = depth = articles = at = in_link = 0
@@ -154,7 +177,8 @@ def blocks(html: str, kept: int = -1) -> tuple[list[tuple[str, int, int]], tuple
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            out.append((text, len(text) if depth else max(0, len(text) - linked), articles if depth else 0))
+            length = len(text) if depth else max(0, len(text) - linked)
+            out.append(Block(text, length, articles if depth else 0, opened[-1][2], tag, lists > 0))
         parts.clear()
         linked = 0
 
@@ -171,6 +195,12 @@ def blocks(html: str, kept: int = -1) -> tuple[list[tuple[str, int, int]], tuple
             continue
         if name not in INLINE:
             close()
+            tag = "" if ending else name
+        if name in LISTS:
+            lists = max(0, lists + (-1 if ending else 1))
+        elif name in PARTS and ending and any(name == other for other, *_ in opened[: -NESTED - 1 : -1]):
+            while opened.pop()[0] != name:
+                pass
         if name == "br":
             parts.append(" ")
         elif name == "a":
@@ -187,12 +217,18 @@ def blocks(html: str, kept: int = -1) -> tuple[list[tuple[str, int, int]], tuple
             at = _behind_raw(html, name, at)
         elif _is_chrome(name, attributes, bool(depth)):
             end = _behind(html, name, at)
-            if at <= kept < end:
+            if not at <= kept < end:
+                if not depth:
+                    hidden = max(hidden, _longest_article(html, name, at, end))
+                at = end
+                lists -= name in LISTS
+                out.append(Block("", 0, 0, opened[-1][2], "", False))
                 continue
-            if not depth:
-                hidden = max(hidden, _longest_article(html, name, at, end))
-            at = end
-            out.append(("", 0, 0))
+        if name in PARTS:
+            numbers += 1
+            names = "" if name == "section" else attributes
+            part = (opened[-1][1], name, names) if name in {"div", "section"} else (numbers,)
+            opened.append((name, numbers, () if name == "body" else part))
     close()
     return out, hidden
 
@@ -205,27 +241,57 @@ def main_text(html: str | None) -> str:
     return max(text, _article_text(blocks(html, place)[0]), key=len) if size > len(text) else text
 
 
-def _article_text(lines: list[tuple[str, int, int]]) -> str:
-    lengths = [length for _, length, _ in lines]
+def _article_text(lines: list[Block]) -> str:
+    lengths = [line.length for line in lines]
     sums = [sum(lengths[k : k + WINDOW]) for k in range(len(lines))]
     surge = min(SURGE, max(sums, default=0))
     if not surge:
         return ""
-    best, start = (0, 0, 0), None
+    stretches, start = [], None
     for k, total in enumerate([*sums, 0]):
         if start is None and total >= surge:
             start = k
         elif start is not None and not total:
-            best = max(best, (sum(lengths[start:k]), -start, k))
+            stretches.append((sum(lengths[start:k]), -start, k))
             start = None
-    first, last = -best[1], best[2]
+    _, first, last = max(stretches)
     weight: dict[int, int] = {}
-    for _, length, article in lines[first:last]:
-        weight[article] = weight.get(article, 0) + length
+    parts: dict[tuple, int] = {}
+    for line in lines[-first:last]:
+        weight[line.article] = weight.get(line.article, 0) + line.length
+        parts[line.part] = parts.get(line.part, 0) + line.length
     marked = max((a for a in weight if a), key=weight.get, default=0)
     if marked:
-        return "\n".join(text for text, _, article in lines if article == marked and text)
-    return "\n".join(text for text, length, _ in lines[first:last] if length)
+        return "\n".join(line.text for line in lines if line.article == marked and line.text)
+    least = min(surge, max(parts.values()))
+    return "\n".join(lines[k].text for k in _in_parts(lines, {p for p, n in parts.items() if n >= least}, stretches))
+
+
+def _in_parts(lines: list[Block], parts: set[tuple], stretches: list[tuple[int, int, int]]) -> list[int]:
+    """The lines of an article that fills ``parts`` of the page."""
+    counted = {k for k, line in enumerate(lines) if line.length and line.part in parts}
+    for _, start, end in stretches:
+        if any(k in counted for k in range(-start, end)):
+            counted.update(k for k in range(-start, end) if lines[k].length)
+    first, last = min(counted), max(counted)
+    # Paragraphs made only of links belong to the text, but around a text without a part of its own they are menus.
+    links = {
+        k
+        for k, line in enumerate(lines)
+        if line.text and line.part in parts and line.tag == "p" and not line.listed and (line.part or first < k < last)
+    }
+    # Back over short lines up to the heading; menus end the way, and only a heading is taken from behind a gap.
+    begin, gap = first, False
+    for k in range(first - 1, -1, -1) if lines[first].tag != "h1" else ():
+        line = lines[k]
+        if line.text and not line.length and (line.listed or k and lines[k - 1].text and not lines[k - 1].length):
+            break
+        gap |= not line.text
+        if line.tag == "h1" or line.text and not gap:
+            begin = k
+        if line.tag == "h1":
+            break
+    return sorted(counted | links | {k for k in range(begin, first) if lines[k].text})
 
 
 def extract_main_text(html: Column) -> Column:
