@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from pricebench.llm import bpe as BP
 from pricebench.llm import contamination as CO
 from pricebench.llm import credentials as SE
+from pricebench.llm import jaccard_join as JJ
 from pricebench.llm import language as LG
 from pricebench.llm import line_quality as LQ
 from pricebench.llm import main_text as MT
 from pricebench.llm import quality_rules as QR
+from pricebench.llm import ranked_search as RS
 from pricebench.llm import repeats as RE
 from pricebench.llm import simhash as SH
 from pricebench.llm import token_files as TF
+from pricebench.llm import whitening as WH
 from pricebench.llm.batches import texts_function
 from pricebench.session import materialize, new_work_dir
 from pricebench.sources.tables import read_table
@@ -153,3 +156,19 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar word shingle sets that every document belongs to."""
+    return JJ.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of every stored embedding."""
+    return WH.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    index = materialize(RS.build_index(read_table(spark, data_dir, "documents")), "search-index")
+    return RS.search(index, read_table(spark, data_dir, "benchmark"))
