@@ -43,7 +43,8 @@ PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: Pretokens of up to so many characters are merged together, so many at a time; longer ones with a queue each.
 SHORT = 40
 TOGETHER = 20_000
-REMEMBERED = 400_000
+#: Words and pretokens kept with their ids; when there are more, only those just met again stay.
+REMEMBERED = 100_000
 #: The rank of pairs that don't merge.
 APART = (1 << 31) - 1
 PLACE_BITS = 32
@@ -155,11 +156,12 @@ class BytePairCoder:
         """The ids, as 32-bit integers, of parts of texts that no token crosses."""
         found = self.lexicon.find(parts) if self.lexicon else [None] * len(parts)
         split = self._pretokens([part for part, ids in zip(parts, found, strict=True) if ids is None])
+        asked = set(chain.from_iterable(split))
         if len(self.merged) > REMEMBERED:
-            self.merged.clear()
+            self.merged = {pretoken: self.merged[pretoken] for pretoken in asked.intersection(self.merged)}
         known = self.merged
         known.update((content, array("I", [i]).tobytes()) for content, i in self.special.items())
-        new = list(set(chain.from_iterable(split)).difference(known))
+        new = list(asked.difference(known))
         short = [pretoken for pretoken in new if len(pretoken) <= SHORT]
         for at in range(0, len(short), TOGETHER):
             group = short[at : at + TOGETHER]
@@ -170,12 +172,13 @@ class BytePairCoder:
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[array]:
         """The token ids of each text."""
-        known = self.after_space
-        for group in text_groups(texts):
+        for group in text_groups(texts, 1 << 20):
             split = [split_words(text or "") for text in group]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = list(set().union(*(rest for _, *rest in split)).difference(known))
+            asked = set().union(*(rest for _, *rest in split))
+            if len(self.after_space) > REMEMBERED:
+                self.after_space = {word: self.after_space[word] for word in asked.intersection(self.after_space)}
+            known = self.after_space
+            new = list(asked.difference(known))
             known.update(zip(new, self.encode_parts([" " + word for word in new]), strict=True))
             for first, (_, *rest) in zip(self.encode_parts([parts[0] for parts in split]), split, strict=True):
                 yield array("I", b"".join([first, *map(known.__getitem__, rest)]))

@@ -23,6 +23,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 CHUNK = 1 << 20
 #: ASCII bytes that are not letters separate words; all others count as letters.
 TO_SPACES = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)
