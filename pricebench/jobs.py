@@ -22,15 +22,21 @@ from pricebench.operators import insights as I
 from pricebench.operators import monitoring as M
 from pricebench.operators import normalize as N
 from pricebench.operators import observations as O
+from pricebench.operators import price_levels as PL
 from pricebench.operators import report as R
+from pricebench.operators import rivals as RV
+from pricebench.operators import schedule as SC
 from pricebench.plans import analysis as A
+from pricebench.plans import collection as CR
 from pricebench.schema import DEFAULT_FOCAL, OBSERVATION_COLUMNS
 from pricebench.session import lasting_dir, new_work_dir
 from pricebench.sources import exports as EX
 from pricebench.sources import records as RR
 from pricebench.sources.tables import read_observations, read_table, read_version, table_stream_path, write_version
+from pricebench.streaming import current_prices as CP
 from pricebench.streaming import ingest as SI
 from pricebench.streaming import observations as SO
+from pricebench.streaming import price_summaries as PS
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +136,24 @@ def page_field_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.price_level_shifts(_obs(spark, data_dir))
+
+
+def price_against_last_rival_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RV.price_against_last_rival_price(_obs(spark, data_dir), DEFAULT_FOCAL)
+
+
+def price_change_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RV.price_change_followers(_obs(spark, data_dir))
+
+
+def visits_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SC.visits_due(
+        read_table(spark, data_dir, "platforms"), read_table(spark, data_dir, "addresses"), _obs(spark, data_dir)
+    )
+
+
 # Findings
 def price_position_insight(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.rule_for(_obs(spark, data_dir), "price_position", DEFAULT_FOCAL)
@@ -411,6 +435,20 @@ def collect_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "observations"))
 
 
+def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole benchmark over the stored pages, saving and publishing all it finds."""
+    return CR.collect_and_report(
+        read_table(spark, data_dir, "snapshots"),
+        read_table(spark, data_dir, "selector_rules"),
+        read_table(spark, data_dir, "addresses"),
+        read_table(spark, data_dir, "products"),
+        read_table(spark, data_dir, "platforms"),
+        _obs(spark, data_dir),
+        read_table(spark, data_dir, "insight_templates"),
+        new_work_dir(spark, "benchmark_run"),
+    )
+
+
 # Streams
 def _observation_source(data_dir: str) -> str:
     return table_stream_path(data_dir, "observations")
@@ -435,3 +473,18 @@ def streaming_promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def streaming_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = SO.observation_stream(spark, _observation_source(data_dir))
     return _run_stream(spark, data_dir, "stream_hourly_coverage", SO.hourly_coverage_stream(stream))
+
+
+def refresh_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges new observations and landed records into the stored current prices and returns these."""
+    return CP.refresh_current_prices(
+        SO.observation_stream(spark, _observation_source(data_dir)),
+        SI.record_stream(spark, table_stream_path(data_dir, "raw_records")),
+        lasting_dir(spark, "current_prices", data_dir),
+    )
+
+
+def price_medians_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds new observations to the stored daily summaries and answers all months from these."""
+    stream = SO.observation_stream(spark, _observation_source(data_dir))
+    return PS.price_medians_by_period(PS.update_summaries(stream, lasting_dir(spark, "price_summaries", data_dir)))

@@ -13,6 +13,7 @@ as the de-duplication key.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,12 +48,24 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str) -> Non
         seen = spark.read.parquet(table_path).select("payload_hash")
         new_rows = new_rows.join(seen, "payload_hash", "left_anti")
     new_rows.select("record_id", *OBSERVATION_COLUMNS, "payload_hash").write.mode("append").parquet(table_path)
-    if table_exists(spark, quarantine_path):
-        done = spark.read.parquet(quarantine_path).select("record_id")
+    append_rejected(rejected, quarantine_path)
+
+
+def append_rejected(rejected: DataFrame, quarantine_path: str) -> None:
+    """Appends rejected records that the quarantine doesn't hold yet."""
+    if table_exists(rejected.sparkSession, quarantine_path):
+        done = rejected.sparkSession.read.parquet(quarantine_path).select("record_id")
         rejected = rejected.join(done, "record_id", "left_anti")
     rejected.write.mode("append").parquet(quarantine_path)
 
 
+def run_available(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hands everything available from ``stream`` to ``take``, batch by batch, and remembers
+    in ``checkpoint`` how far it came."""
+    query = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def run_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Ingests everything available from ``stream`` into ``out_dir``/observations and
     ``out_dir``/quarantine; resumable from ``checkpoint``."""
@@ -62,13 +75,7 @@ def run_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     def write(batch: DataFrame, _batch_id: int) -> None:
         ingest_batch(batch, table_path, quarantine_path)
 
-    query = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(stream, write, checkpoint)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
