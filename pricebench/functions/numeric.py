@@ -33,13 +33,21 @@ def safe_pct(numerator: Column, denominator: Column) -> Column:
 # Means are summed as exact decimals, so the result does not depend on row order
 # or partitioning; they are then rounded like every other value.
 EXACT_TYPE = "decimal(38,9)"
+#: Larger numbers are misreadings, not money or minutes.
+LARGEST_AMOUNT = 1e12
+
+
+def exact_amount(c: Column) -> Column:
+    """A number as an exact decimal. Infinite and impossibly large ones are unknown: they
+    would fail a sum, or drown all others in it."""
+    return F.when(F.abs(c) <= LARGEST_AMOUNT, c).cast(EXACT_TYPE)
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Aggregate: mean of the non-null values, from an exact decimal sum
+    """Aggregate: mean of the known values, from an exact decimal sum
     (divided to 9 places, half up); null when there are none."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(EXACT_TYPE)) / F.count(c)
+    amount = exact_amount(F.col(c) if isinstance(c, str) else c)
+    return F.sum(amount) / F.count(amount)
 
 
 def round_decimal(c: Column, places: int) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricebench.functions import clean_double, normalize_zone, round_decimal, round_half_even, safe_pct
-from pricebench.functions.numeric import EXACT_TYPE
+from pricebench.functions.numeric import exact_amount
 from pricebench.operators.compare import SIMILAR_PRICE_BAND, price_position
 from pricebench.operators.observations import successful
 from pricebench.schema import DEFAULT_FOCAL, INSIGHT_COLUMNS
@@ -49,9 +49,6 @@ RULE_ORDER = (
 PRIORITY_ORDER = ("high", "medium", "low")
 DEFAULT_TOP_K = 5
 
-def _exact(c: Column) -> Column:
-    return c.cast(EXACT_TYPE)
-
 
 def _mean(s: str, n: str) -> Column:
     return F.when(F.col(n) > 0, F.col(s) / F.col(n))
@@ -71,13 +68,14 @@ def measure_cells(obs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     pooled position). Its size follows the dimensions, not the row count."""
     price = clean_double("product_price")
     fee = clean_double("delivery_fee")
-    values = {
+    measured = {
         "price": price,
         "fee": fee,
         "svc": F.when(fee.isNotNull(), clean_double("service_fee")),
         "total": clean_double("total_final_price"),
         "eta": F.col("estimated_delivery_minutes"),
     }
+    values = {m: exact_amount(v) for m, v in measured.items()}
     keys = list(dict.fromkeys([*scope, "platform", "product_name", "city"]))
     return (
         successful(obs)
@@ -85,7 +83,7 @@ def measure_cells(obs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count("active_promotions").alias("n_promo"),
-            *[a for m, v in values.items() for a in (F.count(v).alias(f"n_{m}"), F.sum(_exact(v)).alias(f"s_{m}"))],
+            *[a for m, v in values.items() for a in (F.count(v).alias(f"n_{m}"), F.sum(v).alias(f"s_{m}"))],
         )
     )
 

@@ -31,9 +31,11 @@ OFFSET_PATTERN = r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 _TYPES = {f.name: f.dataType for f in OBSERVATION_SCHEMA.fields}
 
-# The types of the collector's records: text in a numeric field doesn't fit. Times are parsed from text.
+# The types of the collector's records: text in a numeric field doesn't fit, nor does a number in a text
+# field, so text fields keep their JSON type until it is checked. Times are parsed from text.
+_AS_TEXT = (T.StringType, T.TimestampType)
 STRICT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType() if isinstance(t, T.TimestampType) else t) for n, t in _TYPES.items()]
+    [T.StructField(n, T.VariantType() if isinstance(t, _AS_TEXT) else t) for n, t in _TYPES.items()]
 )
 
 
@@ -80,8 +82,15 @@ def read_json_records(raw: DataFrame) -> DataFrame:
     typed = F.from_json("payload", STRICT_SCHEMA, {"allowNonNumericNumbers": "false"})
     keys = F.json_object_keys("payload")
     parsed = raw.where(F.array_contains(keys, "product_id")).select("record_id", typed.alias("_p"))
-    time = lambda name: isinstance(_TYPES[name], T.TimestampType)
-    values = [parse_iso_timestamp(F.col(f"_p.{c}")) if time(c) else F.col(f"_p.{c}") for c in OBSERVATION_COLUMNS]
+    text = lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def fitting(name: str) -> Column:
+        value = F.col(f"_p.{name}")
+        if isinstance(_TYPES[name], T.TimestampType):
+            return parse_iso_timestamp(text(value))
+        return text(value) if isinstance(_TYPES[name], T.StringType) else value
+
+    values = [fitting(c) for c in OBSERVATION_COLUMNS]
     return parsed.select("record_id", *[v.alias(c) for v, c in zip(values, OBSERVATION_COLUMNS, strict=True)])
 
 
