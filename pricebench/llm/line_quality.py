@@ -7,8 +7,9 @@ the probability of "good" for every line, and their mean, weighted by line
 length, is the score of the document.
 
 The field is fitted on at most ``max_documents`` labelled documents with
-different texts, chosen by a hash of the text, and the first ``max_lines`` lines of each; the label of a
-document counts for each of its lines. Scoring reads whole texts.
+different texts, chosen by a hash of the text, as far as they have ``max_lines``
+lines together. All lines of a chosen document count, each with the document's
+label; chains are cut every ``CHAIN`` lines while fitting. Scoring reads whole texts.
 
 Defined cases: a null or empty text is one empty line; blank lines weigh as one
 character; equal texts score alike; with no usable labels every score is 0.5.
@@ -21,7 +22,7 @@ from operator import eq
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebench.llm.batches import sample_documents, text_function
@@ -29,6 +30,7 @@ from pricebench.llm.batches import sample_documents, text_function
 MARKS = b"#*$%&|<>{}[]=+~^@\\_"
 DIGITS = b"0123456789"
 FEATURES = 11
+CHAIN = 40
 
 
 def _line(line: str, seen: set[int]) -> tuple[float, ...]:
@@ -53,9 +55,9 @@ def _line(line: str, seen: set[int]) -> tuple[float, ...]:
     )
 
 
-def line_features(text: str | None, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """One row for each line: its features, those of both neighbours; and its length."""
-    lines = (text or "").split("\n", -1 if most is None else most)[:most]
+    lines = (text or "").split("\n")
     seen: set[int] = set()
     own = np.array([_line(line, seen) for line in lines], np.float64)
     around = np.zeros((len(own) + 2, FEATURES))
@@ -121,18 +123,23 @@ def learn_quality(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 4_000,
-    max_lines: int = 40,
+    max_lines: int = 200_000,
     rounds: int = 300,
     decay: float = 1e-3,
 ) -> np.ndarray:
     """Weights from ``documents`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``quality``: 1 good, 0 bad)."""
     known = labels.where("quality is not null").select("doc_id", "quality")
     rows = sample_documents(documents, max_documents, known)
-    describe = text_function(
-        "lines array<array<double>>", lambda: lambda t: ([r.tolist() for r in line_features(t, max_lines)[0]],)
-    )
+    length = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    so_far = F.sum(length).over(Window.orderBy("_place", "quality"))
+    rows = rows.withColumn("_lines", so_far).where(F.col("_lines") <= max_lines)
+    describe = text_function("lines array<array<double>>", lambda: lambda t: ([r.tolist() for r in line_features(t)[0]],))
     described = rows.select("_place", "quality", describe(F.col("text"))["lines"].alias("lines"))
-    sample = sorted(described.collect(), key=lambda r: (r["_place"], r["quality"]))
+    sample = [
+        {"quality": r["quality"], "lines": r["lines"][at : at + CHAIN]}
+        for r in sorted(described.collect(), key=lambda r: (r["_place"], r["quality"]))
+        for at in range(0, len(r["lines"]), CHAIN)
+    ]
     weights = np.zeros(3 * FEATURES + 4)
     if len({r["quality"] for r in sample}) < 2:
         return weights

@@ -77,16 +77,25 @@ def _encoder(vocabulary: str) -> LibraryEncoder:
     return LibraryEncoder(vocabulary)
 
 
+def pieces(ids: bytes, most: int, size: int = 1024) -> bytes:
+    """Evenly spread pieces of an id array, of ``most`` bytes together; short arrays whole."""
+    if len(ids) <= most:
+        return ids
+    count = max(1, most // size)
+    starts = np.linspace(0, (len(ids) - size) // 4, count).astype(int) * 4
+    return b"".join(ids[at : at + size] for at in starts.tolist())
+
+
 def train_dictionary(
     documents: DataFrame, vocabulary: Broadcast, sample_rows: int = 2_000, sample_bytes: int = 16_384, size: int = 65_536
 ) -> bytes:
-    """A dictionary from the first ``sample_bytes`` of the ids of ``sample_rows`` different texts, chosen by a hash."""
+    """A dictionary from the ids of ``sample_rows`` different texts, chosen by a hash. Of longer
+    ones, pieces from all their parts count, ``sample_bytes`` together."""
     sample = sample_documents(documents, sample_rows).select("_place", "text")
 
     def ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [text[:sample_bytes] for text in batch["text"]]
-            found = [i[:sample_bytes] for i in _encoder(vocabulary.value).encode(texts)]
+            found = [pieces(ids, sample_bytes) for ids in _encoder(vocabulary.value).encode(batch["text"].tolist())]
             yield pd.DataFrame({"place": batch["_place"], "ids": found})
 
     rows = sample.mapInPandas(ids, "place long, ids binary").collect()
