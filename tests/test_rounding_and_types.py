@@ -27,7 +27,7 @@ def test_impossible_amounts_neither_stop_nor_spoil_means(spark):
     assert prices == {"Alfa": 150.0, "Beta": 90.0}
     fees = {r["platform"]: r["mean_delivery_fee"] for r in delivery_fee_comparison(obs).collect()}
     assert fees == {"Alfa": 20.0, "Beta": 5.0}
-    assert competitive_position(obs, "Alfa").first()["focal_avg_price"] == 150.0
+    assert competitive_position(obs, "Alfa").first()["focal_avg_product_price"] == 150.0
     assert top_insights(obs, "Alfa").count() > 0
 
 
