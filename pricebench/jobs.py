@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 
 from pricebench.operators import assemble as AS
 from pricebench.operators import compare as C
+from pricebench.operators import confidence as CF
 from pricebench.operators import extract as X
 from pricebench.operators import insights as I
 from pricebench.operators import monitoring as M
 from pricebench.operators import normalize as N
 from pricebench.operators import observations as O
+from pricebench.operators import order_cost as OC
 from pricebench.operators import price_levels as PL
+from pricebench.operators import product_names as PN
 from pricebench.operators import report as R
 from pricebench.operators import rivals as RV
 from pricebench.operators import schedule as SC
 from pricebench.plans import analysis as A
 from pricebench.plans import collection as CR
 from pricebench.schema import DEFAULT_FOCAL, OBSERVATION_COLUMNS
-from pricebench.session import lasting_dir, new_work_dir
+from pricebench.session import lasting_dir, materialize, new_work_dir
 from pricebench.sources import exports as EX
 from pricebench.sources import records as RR
 from pricebench.sources.tables import read_observations, read_table, read_version, table_stream_path, write_version
@@ -449,6 +452,22 @@ def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_gap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CF.price_gap_confidence(_obs(spark, data_dir))
+
+
+def order_cost_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    return OC.order_cost_by_address(_obs(spark, data_dir))
+
+
+def unify_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the observations under unified product names; returns which name stands for which."""
+    obs, out = _obs(spark, data_dir), new_work_dir(spark, "unified_products")
+    unified = materialize(PN.unify_product_names(obs), "unified_names")
+    PN.with_unified_names(obs, unified).write.parquet(os.path.join(out, "observations"))
+    return unified
+
+
 # Streams
 def _observation_source(data_dir: str) -> str:
     return table_stream_path(data_dir, "observations")
