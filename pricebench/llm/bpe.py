@@ -11,8 +11,8 @@ written in a text become their ids, as in the tokenizer's own default; no
 tokens are added, and truncation and padding aren't applied.
 
 Defined cases: a null or empty text has no tokens and decodes to an empty text;
-ties among equally frequent words are broken by the word; an empty table gives
-an empty lexicon; extra columns don't matter.
+equally frequent words are in the lexicon together or not at all; an empty table
+gives an empty lexicon; extra columns don't matter.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from pricebench.llm.tokens import split_words, text_groups
 from pricebench.llm.transducer import Lexicon, compile_lexicon
-from pricebench.session import new_work_dir
+from pricebench.session import materialize, new_work_dir
 
 #: How byte-level tokenizers split a text before merging.
 PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -49,6 +49,8 @@ REMEMBERED = 100_000
 APART = (1 << 31) - 1
 PLACE_BITS = 32
 COUNTED = 500_000
+#: Counts that differ by less than about 1 % are one class when frequent words are chosen.
+CLASSES_PER_DOUBLING = 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -211,14 +213,27 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.select(F.concat(F.lit(" "), "word").alias("word"), "count")
 
 
+def frequent_words(counts: DataFrame, size: int) -> DataFrame:
+    """The most frequent words that occur more than once, at most ``size`` of them.
+
+    Words are taken by classes of nearly equal counts, and a class that doesn't fit whole
+    stays out with all below it. So only the sizes of the classes, at most a few
+    thousand numbers, are needed to choose, and only chosen words leave their tasks."""
+    known = materialize(counts.where(F.col("count") > 1), "word_counts")
+    frequency = F.floor(F.log2("count") * CLASSES_PER_DOUBLING)
+    classes = known.groupBy(frequency.alias("class")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("class")).collect()
+    fitting = [c["class"] for c, total in zip(classes, accumulate(c["words"] for c in classes), strict=True) if total <= size]
+    return known.where(frequency >= fitting[-1]) if fitting else known.limit(0)
+
+
 def publish_lexicon(texts: DataFrame, vocabulary_path: str, size: int = 50_000, longest: int = 64) -> str:
-    """Compiles the ``size`` most frequent words of up to ``longest`` characters
+    """Compiles the most frequent words of up to ``longest`` characters, at most ``size``,
     and gives the file to all executors; returns its name for :func:`coder`."""
     spark = texts.sparkSession
-    top = count_words(texts).where(F.length("word") <= longest).orderBy(F.desc("count"), "word").limit(size)
+    top = frequent_words(count_words(texts).where(F.length("word") <= longest), size)
     with open(vocabulary_path, encoding="utf-8") as file:
         plain = BytePairCoder(file.read())
-    words = [r["word"] for r in top.collect()]
+    words = sorted(r["word"] for r in top.select("word").collect())
     content = compile_lexicon(zip(words, (array("I", ids) for ids in plain.encode_parts(words)), strict=True))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_work_dir(spark, 'lexicon')}/{name}")

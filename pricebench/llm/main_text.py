@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from html import unescape
 from typing import NamedTuple
 
@@ -121,34 +122,72 @@ def _tags(html: str, at: int, end: int) -> Iterator[re.Match]:
         at = token.end()
         if token[2]:
             yield token
-            if not token[1] and token[2].lower() in RAW:
+            if not token[1] and token[2].lower() in RAW and not token[3].endswith("/"):
                 at = _behind_raw(html, token[2].lower(), at)
 
 
-def _behind(html: str, name: str, at: int) -> int:
-    """The place behind an element ``name`` whose content begins at ``at``.
-
-    It ends with its end tag, with the article around it, or where HTML implies its end."""
-    followers, around = OPTIONAL_END.get(name, ((), ()))
-    level, inner = 1, 0
-    for token in _tags(html, at, len(html)):
-        other, ending = token[2].lower(), token[1]
-        if other == name and not (followers and inner):
-            if followers:
-                return token.end() if ending else token.start()
-            level += -1 if ending else 1
-            if not level:
-                return token.end()
-        elif not inner and other in followers and (not ending or other in CELLS):
-            return token.start()
-        elif other in around or other in ARTICLE:
-            if ending and not inner:
-                return token.start()
-            inner += -1 if ending else 1
-    return len(html)
-
-
-def _longest_article(html: str, name: str, at: int, end: int) -> tuple[int, int]:
+class Ends:
+    """Where the elements of a page end: with their end tag, with the article around them, or
+    where HTML implies their end. All elements of a kind are settled in one pass over the page."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.known: dict[str, dict[int, int]] = {}
+
+    @cached_property
+    def tags(self) -> list[tuple[str, bool, int, int]]:
+        return [(tag[2].lower(), bool(tag[1]), *tag.span()) for tag in _tags(self.html, 0, len(self.html))]
+
+    def behind(self, name: str, start: int) -> int:
+        """The place behind the element ``name`` whose start tag is at ``start``."""
+        kind = name if name in OPTIONAL_END or name in ARTICLE else ""
+        if kind not in self.known:
+            self.known[kind] = self._implied(name) if name in OPTIONAL_END else self._matched(kind)
+        return self.known[kind].get(start, len(self.html))
+
+    def _matched(self, kind: str) -> dict[int, int]:
+        """Ends of articles of one kind, or of all elements that need an end tag."""
+        ends: dict[int, int] = {}
+        opened: dict[str, list[int]] = {}
+        levels: list[list[int]] = [[]]
+        for name, ending, start, end in self.tags:
+            if name in ARTICLE and name != kind:
+                _change_level(levels, ending, start, ends)
+            elif name == kind or not kind and name not in OPTIONAL_END:
+                if not ending:
+                    opened.setdefault(name, []).append(start)
+                    levels[-1].append(start)
+                elif opened.get(name):
+                    ends.setdefault(opened[name].pop(), end)
+        return ends
+
+    def _implied(self, kind: str) -> dict[int, int]:
+        """Ends of the elements of one kind whose end tag may be missing."""
+        followers, around = OPTIONAL_END[kind]
+        ends: dict[int, int] = {}
+        levels: list[list[int]] = [[]]
+        for name, ending, start, end in self.tags:
+            if name == kind or name in followers and (not ending or name in CELLS):
+                for place in levels[-1]:
+                    ends[place] = end if name == kind and ending else start
+                levels[-1] = [start] if name == kind and not ending else []
+            elif name in around or name in ARTICLE:
+                _change_level(levels, ending, start, ends)
+        return ends
+
+
+def _change_level(levels: list[list[int]], ending: bool, place: int, ends: dict[int, int]) -> None:
+    """Enters an element that holds others in, or leaves it, which ends what is still open there."""
+    if not ending:
+        levels.append([])
+        return
+    for start in levels.pop():
+        ends.setdefault(start, place)
+    if not levels:
+        levels.append([])
+
+
+def _longest_article(html: str, ends: Ends, name: str, at: int, end: int) -> tuple[int, int]:
     """Length of text and place of the longest article in a skipped element; in a form, which
     may span the whole page, a main heading begins one too."""
     best, last = (0, 0), at
@@ -156,7 +195,7 @@ def _longest_article(html: str, name: str, at: int, end: int) -> tuple[int, int]
         other = token[2].lower()
         if token.start() < last or token[1] or other not in ARTICLE and (name, other) != ("form", "h1"):
             continue
-        last = min(end, _behind(html, other, token.end())) if other in ARTICLE else end
+        last = min(end, ends.behind(other, token.start())) if other in ARTICLE else end
         size, before = 0, token.end()
         for tag in _tags(html, before, last):
             size += len(html[before : tag.start()].strip())
@@ -168,6 +207,7 @@ def _longest_article(html: str, name: str, at: int, end: int) -> tuple[int, int]
 def blocks(html: str, kept: int = -1) -> tuple[list[Block], tuple[int, int]]:
     """All blocks in page order; a skipped element is one without text. Also the length and place of the longest article in a skipped element; none that holds the place ``kept`` is skipped."""
     out: list[Block] = []
+    ends = Ends(html)
     opened: list[tuple[str, int, tuple]] = [("", 0, ())]
     tag, lists, numbers = "", 0, 0
     hidden = (0, 0)
@@ -217,10 +257,10 @@ def blocks(html: str, kept: int = -1) -> tuple[list[Block], tuple[int, int]]:
         if name in RAW:
             at = _behind_raw(html, name, at)
         elif _is_chrome(name, attributes, bool(depth)):
-            end = _behind(html, name, at)
+            end = ends.behind(name, token.start())
             if not at <= kept < end:
                 if not depth:
-                    hidden = max(hidden, _longest_article(html, name, at, end))
+                    hidden = max(hidden, _longest_article(html, ends, name, at, end))
                 at = end
                 lists -= name in LISTS
                 out.append(Block("", 0, 0, opened[-1][2], "", False))
