@@ -40,6 +40,7 @@ from pricebench.streaming import current_prices as CP
 from pricebench.streaming import ingest as SI
 from pricebench.streaming import observations as SO
 from pricebench.streaming import price_summaries as PS
+from pricebench.streaming import undercut as SU
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,3 +508,9 @@ def price_medians_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds new observations to the stored daily summaries and answers all months from these."""
     stream = SO.observation_stream(spark, _observation_source(data_dir))
     return PS.price_medians_by_period(PS.update_summaries(stream, lasting_dir(spark, "price_summaries", data_dir)))
+
+
+def undercut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes in newly landed records and returns every alert raised so far."""
+    records = SI.record_stream(spark, table_stream_path(data_dir, "raw_records"))
+    return SU.undercut_alerts(records, lasting_dir(spark, "undercut_alerts", data_dir), DEFAULT_FOCAL)
