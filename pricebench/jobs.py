@@ -29,6 +29,7 @@ from pricebench.operators import product_names as PN
 from pricebench.operators import report as R
 from pricebench.operators import rivals as RV
 from pricebench.operators import schedule as SC
+from pricebench.operators import selector_repair as SR
 from pricebench.plans import analysis as A
 from pricebench.plans import collection as CR
 from pricebench.schema import DEFAULT_FOCAL, OBSERVATION_COLUMNS
@@ -140,6 +141,14 @@ def page_field_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_selector_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.suggest_selector_rules(
+        read_table(spark, data_dir, "snapshots"),
+        read_table(spark, data_dir, "selector_rules"),
+        read_table(spark, data_dir, "products"),
+    )
+
+
 def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.price_level_shifts(_obs(spark, data_dir))
 
