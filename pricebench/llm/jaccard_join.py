@@ -149,11 +149,15 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
 
     sets = marked.where("n_shingles > 0")
     members = sets.select("node", "group").distinct()
-    groups = sets.groupBy("group").agg(F.min("node").alias("lead"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    many = (F.min("node") < F.max("node")).alias("many")
+    groups = sets.groupBy("group").agg(F.min("node").alias("lead"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), many)
     # Dealt by shingle once; finding the hubs and joining them back both keep to that.
-    lists = groups.select("lead", "n", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
-    hubs = lists.groupBy("shingle").agg(F.min(F.struct("at", "n", "lead")).alias("hub"), F.count("*").alias("held"))
-    shared = materialize(lists.join(hubs.where("held > 1").drop("held"), "shingle"), "jaccard-lists")
+    lists = groups.select("lead", "n", "many", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
+    hubs = lists.groupBy("shingle").agg(F.min(F.struct("at", "n", "lead", "many")).alias("hub"), F.count("*").alias("held"))
+    # The first list of a group counts even if no other group is in it: members may be
+    # similar to one another, but not to their lead.
+    hubs = hubs.where("held > 1 or (hub.at = 0 and hub.many)").drop("held")
+    shared = materialize(lists.drop("many").join(hubs, "shingle"), "jaccard-lists")
 
     leads = members.groupBy("group").agg(F.min("node").alias("lead"))
     members = materialize(members.join(leads, "group").select("node", "lead"), "jaccard-members")

@@ -99,6 +99,21 @@ def test_similarity_groups_equal_all_pairs(spark, seed):
     assert sorted((tuple(r) for r in found), key=str) == plain_groups(rows)
 
 
+def test_members_similar_to_each_other_but_not_to_the_lead_of_their_group(spark):
+    # Made-up texts: four share their rarest passage, and two and two of them most of the rest.
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    rare, texts = words("rare", 40), []
+    for part in "ab":
+        for end in "xy":
+            rest = words(part, 60) + words(part + end, 6)
+            texts.append(rare + rest)
+            texts += [rare[-4:] + rest + words(f"{part}{end}{k}other", 200) for k in range(6)]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = sorted((tuple(r) for r in jaccard_join.similar_documents(documents(spark, rows)).collect()), key=str)
+    assert found == plain_groups(rows)
+    assert {i: c for i, _, c in found if i % 7 == 0} == {0: 0, 7: 0, 14: 14, 21: 14}
+
+
 def test_similarity_groups_of_no_documents(spark):
     assert jaccard_join.similar_documents(documents(spark, [])).collect() == []
 
