@@ -30,28 +30,27 @@ def price_change_history(obs: DataFrame) -> DataFrame:
 
     Checks at the same time count as one, with the highest price. Failed checks
     neither end nor split a period; the last period has no ``valid_to``."""
-    in_time = Window.partitionBy(*SERIES).orderBy("scrape_timestamp")
-    checks = _priced(obs).groupBy(*SERIES, "scrape_timestamp").agg(F.max("product_price").alias("product_price"))
-    before = checks.withColumn("before", F.lag("product_price").over(in_time))
-    changed = F.when(F.col("before") == F.col("product_price"), 0).otherwise(1)
-    periods = (
-        before.withColumn("period", F.sum(changed).over(in_time))
-        .groupBy(*SERIES, "period")
-        .agg(
-            F.max("product_price").alias("product_price"),
-            F.min("scrape_timestamp").alias("valid_from"),
-            F.count(F.lit(1)).alias("check_count"),
-        )
+    series = Window.partitionBy(*SERIES)
+    # Everything below keeps to this one order, so rows are dealt and sorted once.
+    dearest_first = series.orderBy("scrape_timestamp", F.desc("product_price"))
+    in_time = series.orderBy("scrape_timestamp")
+    time = F.struct("scrape_timestamp")
+    checks = _priced(obs).withColumn("repeated", time.eqNullSafe(F.lag(time).over(dearest_first))).where(~F.col("repeated"))
+    counted = checks.select(
+        *SERIES, "scrape_timestamp", "product_price",
+        F.lag("product_price").over(in_time).alias("before"),
+        F.row_number().over(in_time).alias("place"),
+        F.count(F.lit(1)).over(series).alias("checks"),
     )
-    in_order = Window.partitionBy(*SERIES).orderBy("period")
-    last = F.lag("product_price").over(in_order)
-    return periods.select(
+    price, before = F.col("product_price"), F.col("before")
+    starts = counted.where(before.isNull() | (before != price))
+    return starts.select(
         *SERIES,
         "product_price",
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-        "check_count",
-        F.when(last != 0, (F.col("product_price") - last) / last * 100).alias("change_pct"),
+        F.col("scrape_timestamp").alias("valid_from"),
+        F.lead("scrape_timestamp").over(in_time).alias("valid_to"),
+        (F.coalesce(F.lead("place").over(in_time), F.col("checks") + 1) - F.col("place")).alias("check_count"),
+        F.when(before != 0, (price - before) / before * 100).alias("change_pct"),
     )
 
 

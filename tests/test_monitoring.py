@@ -42,3 +42,9 @@ def test_page_field_health(spark):
     found = {r["field"]: (r["pages"], r["pages_read"], r["pages_by_fallback"])
              for r in M.page_field_health(snapshots, rules, products).collect()}
     assert found == {"card": (1, 1, 1), "price": (1, 1, 1), "promotion": (1, 1, 0), "eta": (1, 1, 0), "delivery_fee": (1, 1, 0)}
+
+
+def test_price_changes_sort_the_checks_once(spark, capsys):
+    M.price_change_history(make_obs(spark, [row()])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == plan.count("Sort ") == 1
