@@ -2,7 +2,7 @@
 
 Each writer overwrites its target folder and keeps every value intact:
 nulls are written as nulls, times keep microseconds, and CSV quoting keeps
-commas, quotes, newlines and leading spaces. ``read_*`` counterparts read an
+commas, quotes, newlines and leading spaces. JSON files are compressed with gzip. ``read_*`` counterparts read an
 export back with the declared schema (no inference).
 """
 
@@ -19,7 +19,17 @@ from pricebench.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 # Times are written with microseconds and an explicit offset so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "timestampFormat": TIMESTAMP_FORMAT}
+# One task reads a compressed file, or a CSV with newlines in its values, as a whole: files stay small.
+_ROWS_PER_FILE = {"maxRecordsPerFile": "500000"}
+_JSON_OPTIONS = {
+    **_ROWS_PER_FILE,
+    "ignoreNullFields": "false",
+    "encoding": "UTF-8",
+    "timestampFormat": TIMESTAMP_FORMAT,
+    # Every row repeats all names and few different values, so even the fastest level makes files much smaller.
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+}
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',

@@ -167,3 +167,11 @@ def test_read_first_existing_and_export_csv(spark, tmp_path):
     r = EX.read_export_csv(spark, str(csv_file)).collect()[0]
     assert r["address_label"] == "Centro, 1" and r["product_id"] is None and r["estimated_delivery_minutes"] == 13
     assert r["scrape_success"] is True and r["delivery_fee"] is None and r["zone_type"] == "Wealthy"
+
+
+def test_json_exports_are_compressed(spark):
+    path = new_work_dir(spark, "test_json_size")
+    obs = make_obs(spark, [row()]).crossJoin(spark.range(2000)).drop("id").coalesce(1)
+    EX.write_json(obs, path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    assert size < 2000 * 100 and EX.read_json(spark, path).count() == 2000
