@@ -31,6 +31,7 @@ _JSON_OPTIONS = {
     "zlib.compress.level": "BEST_SPEED",
 }
 _CSV_OPTIONS = {
+    **_ROWS_PER_FILE,
     "header": "true",
     "escape": '"',
     "quoteAll": "false",

@@ -175,3 +175,10 @@ def test_json_exports_are_compressed(spark):
     EX.write_json(obs, path)
     size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
     assert size < 2000 * 100 and EX.read_json(spark, path).count() == 2000
+
+
+def test_large_csv_exports_have_several_files(spark):
+    path = new_work_dir(spark, "test_csv_files")
+    EX.write_csv(make_obs(spark, [row()]).crossJoin(spark.range(0, 600_000, 1, 1)).drop("id").coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 2
+    assert EX.read_csv(spark, path).count() == 600_000
