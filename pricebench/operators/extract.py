@@ -3,7 +3,7 @@
 ``page_elements`` is the only step that runs Python on the executors: the
 standard library's HTML parser turns each page into element rows (document
 order, subtree range, tag, attributes, text, visibility) inside
-``mapInPandas``, batch by batch. Everything after it is built-in Spark:
+``mapInArrow``, page by page. Everything after it is built-in Spark:
 
 * selector rules (a fixed table) are broadcast and matched against elements
   with ``forall`` predicates, *before* any shuffle, so only matching
@@ -24,7 +24,7 @@ import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,9 @@ ELEMENT_SCHEMA = T.StructType(
         T.StructField("visible", T.BooleanType()),
     ]
 )
+ELEMENT_TYPES = (
+    pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.map_(pa.string(), pa.string()), pa.string(), pa.bool_()
+)
 
 # Elements that never have content.
 VOID_TAGS = frozenset(
@@ -158,34 +161,35 @@ def parse_page(html: str) -> list[list]:
         return [[0, 0, UNREADABLE, {}, f"page could not be read: {error}", False]]
 
 
-def _elements_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in ELEMENT_SCHEMA.fields]
+def _as_batch(elements: list[tuple]) -> pa.RecordBatch:
+    columns = [pa.array(values, kind) for values, kind in zip(zip(*elements), ELEMENT_TYPES)]
+    return pa.RecordBatch.from_arrays(columns, [field.name for field in ELEMENT_SCHEMA.fields])
 
-    def frame(rows: list[list]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=cols).astype({"node_id": "int32", "last_descendant_id": "int32"})
 
-    for pdf in batches:
-        out: list[list] = []
-        for visit_id, platform, html in zip(pdf["visit_id"], pdf["platform"], pdf["html"]):
-            if html is None:
-                continue
+def _elements_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements of the pages, which become Python objects one page at a time."""
+    for batch in batches:
+        out: list[tuple] = []
+        for place in range(batch.num_rows):
+            visit_id, platform, html = (column[place].as_py() for column in batch.columns)
             for node_id, last, tag, attrs, text, visible in parse_page(html):
-                out.append([visit_id, platform, node_id, last, tag, attrs, text, visible])
+                out.append((visit_id, platform, node_id, last, tag, list(attrs.items()), text, visible))
             if len(out) >= ELEMENTS_PER_BATCH:
-                yield frame(out)
+                yield _as_batch(out)
                 out = []
-        yield frame(out)
+        if out:
+            yield _as_batch(out)
 
 
 def page_elements(snapshots: DataFrame) -> DataFrame:
     """One row per element of each stored page (pages without HTML give none).
 
     The parser is shipped to the executors by value, so workers need only
-    the standard library and pandas, not this package.
+    the standard library and Arrow, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pages = snapshots.where(F.col("html").isNotNull()).select("visit_id", "platform", "html")
-    return spread(pages).mapInPandas(_elements_of_batches, ELEMENT_SCHEMA)
+    return spread(pages).mapInArrow(_elements_of_batches, ELEMENT_SCHEMA)
 
 
 def spread(pages: DataFrame) -> DataFrame:

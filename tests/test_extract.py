@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pricebench.operators import assemble as AS
@@ -86,6 +87,21 @@ def test_page_elements_survive_messy_html(spark):
     assert not script["visible"]
 
 
+def test_pages_are_parsed_one_at_a_time(monkeypatch):
+    # Made-up pages; parsing the second one before the first is handed over would fail.
+    def page(html):
+        assert html == "first"
+        return parse("<p>1</p>")
+
+    parse = X.parse_page
+    monkeypatch.setattr(X, "parse_page", page)
+    monkeypatch.setattr(X, "ELEMENTS_PER_BATCH", 1)
+    pages = pa.RecordBatch.from_pydict({"visit_id": [1, 2], "platform": ["Alfa"] * 2, "html": ["first", "second"]})
+    assert next(X._elements_of_batches(iter([pages]))).to_pylist() == [
+        {"visit_id": 1, "platform": "Alfa", "node_id": 0, "last_descendant_id": 0, "tag": "p", "attrs": [], "text": "1", "visible": True}
+    ]
+
+
 def test_cascade_and_assembly(spark):
     snapshots, rules, products, platforms, addresses = _inputs(spark)
     obs = {(r["visit_id"], r["product_id"]): r for r in
