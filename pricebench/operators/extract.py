@@ -284,14 +284,16 @@ def _accepted(field: Column, text: Column, visible: Column, parsers: dict) -> Co
 
 
 def _cascade(cands: DataFrame, keys: list[str], skip_unreadable: bool) -> DataFrame:
-    """First match per rule rank in document order, then the first accepted rank."""
+    """First match per rule rank in document order, then the first accepted rank.
+
+    With ``skip_unreadable`` all candidates are readable, so the first match of the first rank is accepted."""
+    match = F.struct("node_id", "last_descendant_id", "text", "visible")
     if skip_unreadable:
-        cands = cands.where(_accepted(F.col("field"), F.col("text"), F.col("visible"), READABLE))
-    first = cands.groupBy(*keys, "rank").agg(
-        F.min(F.struct("node_id", "last_descendant_id", "text", "visible")).alias("m")
-    )
-    accepted = first.where(_accepted(F.col("field"), F.col("m.text"), F.col("m.visible"), MUST_PARSE))
-    best = accepted.groupBy(*keys).agg(F.min(F.struct("rank", "m")).alias("b"))
+        best = cands.groupBy(*keys).agg(F.min(F.struct("rank", match.alias("m"))).alias("b"))
+    else:
+        first = cands.groupBy(*keys, "rank").agg(F.min(match).alias("m"))
+        accepted = first.where(_accepted(F.col("field"), F.col("m.text"), F.col("m.visible"), MUST_PARSE))
+        best = accepted.groupBy(*keys).agg(F.min(F.struct("rank", "m")).alias("b"))
     return best.select(
         *keys,
         F.col("b.rank").alias("rank"),
@@ -317,11 +319,14 @@ def match_selectors(
     The matched candidates (a small fraction of the elements) are written once
     to the shared work folder: both cascades read them, the page parse runs
     once, and a lost executor does not send the pages back through Python.
+    What is chosen is written as well, since most jobs read it several times.
     """
-    cands = materialize(rule_candidates(elements, rules, products), "selector_candidates")
-    page = _cascade(
-        cands.where(F.col("field").isin(*PAGE_FIELDS)), ["visit_id", "platform", "field", "product_id"], skip_unreadable
-    )
+    cands = rule_candidates(elements, rules, products)
+    if skip_unreadable:
+        cands = cands.where(_accepted(F.col("field"), F.col("text"), F.col("visible"), READABLE))
+    cands = materialize(cands, "selector_candidates")
+    keys = ["visit_id", "platform", "field", "product_id"]
+    page = materialize(_cascade(cands.where(F.col("field").isin(*PAGE_FIELDS)), keys, skip_unreadable), "page_choices")
     cards = page.where(F.col("field") == "card").select(
         "visit_id",
         F.col("product_id").alias("card_product"),
@@ -338,8 +343,7 @@ def match_selectors(
         inner["visit_id"], "platform", "field", "rank", F.col("card_product").alias("product_id"),
         "node_id", "last_descendant_id", "text", "visible",
     )
-    card_scope = _cascade(in_card, ["visit_id", "platform", "field", "product_id"], skip_unreadable)
-    return page.unionByName(card_scope)
+    return page.unionByName(materialize(_cascade(in_card, keys, skip_unreadable), "card_choices"))
 
 
 def extract_delivery_info(chosen: DataFrame) -> DataFrame:

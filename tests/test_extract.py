@@ -102,6 +102,13 @@ def test_pages_are_parsed_one_at_a_time(monkeypatch):
     ]
 
 
+def test_choices_are_stored_for_the_jobs_that_read_them(spark):
+    snapshots, rules, products, *_ = _inputs(spark)
+    for skip_unreadable in (False, True):
+        files = X.match_selectors(X.page_elements(snapshots), rules, products, skip_unreadable).inputFiles()
+        assert files and all("_choices/" in f for f in files)
+
+
 def test_cascade_and_assembly(spark):
     snapshots, rules, products, platforms, addresses = _inputs(spark)
     obs = {(r["visit_id"], r["product_id"]): r for r in
