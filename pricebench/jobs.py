@@ -442,10 +442,10 @@ def assemble_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pages to saved observation rows, end to end; returns them as stored."""
     out = new_work_dir(spark, "collected")
-    rows = assemble_observations(spark, data_dir)
-    EX.write_by_platform(rows.select(*OBSERVATION_COLUMNS), os.path.join(out, "by_platform"))
-    rows.write.mode("overwrite").parquet(os.path.join(out, "observations"))
-    return spark.read.parquet(os.path.join(out, "observations"))
+    assemble_observations(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out, "observations"))
+    saved = spark.read.parquet(os.path.join(out, "observations"))
+    EX.write_by_platform(saved, os.path.join(out, "by_platform"))
+    return saved
 
 
 def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
