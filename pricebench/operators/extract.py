@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -73,6 +74,7 @@ class _PageParser(HTMLParser):
         self.rows: list[list] = []
         self.stack: list[tuple[int, str, int, bool, bool]] = []
         self.chunks: list[str] = []
+        self.open_tags: Counter[str] = Counter()
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         amap = {k.lower(): (v if v is not None else "") for k, v in attrs}
@@ -81,7 +83,7 @@ class _PageParser(HTMLParser):
         hidden = (
             parent_hidden
             or "hidden" in amap
-            or bool(_HIDDEN_STYLE.search(amap.get("style", "")))
+            or ("style" in amap and bool(_HIDDEN_STYLE.search(amap["style"])))
             or "hidden" in amap.get("class", "").split()
         )
         unrendered = parent_unrendered or tag in NON_RENDERED_TAGS
@@ -89,16 +91,18 @@ class _PageParser(HTMLParser):
         self.rows.append([node_id, node_id, tag, amap, "", not (hidden or unrendered)])
         if tag not in VOID_TAGS:
             self.stack.append((node_id, tag, len(self.chunks), hidden, unrendered))
+            self.open_tags[tag] += 1
 
     def _close_top(self) -> None:
-        node_id, _, start, _, _ = self.stack.pop()
+        node_id, tag, start, _, _ = self.stack.pop()
+        self.open_tags[tag] -= 1
         row = self.rows[node_id]
         row[1] = len(self.rows) - 1
         row[4] = "".join(self.chunks[start:])
 
     def handle_starttag(self, tag, attrs):
         tag = tag.lower()
-        if tag in CLOSES_PARAGRAPH and any(t == "p" for _, t, *_ in self.stack):
+        if tag in CLOSES_PARAGRAPH and self.open_tags["p"]:
             while self.stack and self.stack[-1][1] != "p" and self.stack[-1][1] not in ("div", "section", "article", "li", "main", "body"):
                 self._close_top()
             if self.stack and self.stack[-1][1] == "p":
@@ -123,7 +127,7 @@ class _PageParser(HTMLParser):
 
     def handle_endtag(self, tag):
         tag = tag.lower()
-        if not any(t == tag for _, t, *_ in self.stack):
+        if not self.open_tags[tag]:
             return
         while self.stack:
             top_tag = self.stack[-1][1]
