@@ -22,8 +22,9 @@ from __future__ import annotations
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -46,9 +47,7 @@ ELEMENT_SCHEMA = T.StructType(
         T.StructField("visible", T.BooleanType()),
     ]
 )
-ELEMENT_TYPES = (
-    pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.map_(pa.string(), pa.string()), pa.string(), pa.bool_()
-)
+ELEMENT_TYPES = (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), None, pa.string(), pa.bool_())
 
 # Elements that never have content.
 VOID_TAGS = frozenset(
@@ -165,8 +164,14 @@ def parse_page(html: str) -> list[list]:
         return [[0, 0, UNREADABLE, {}, f"page could not be read: {error}", False]]
 
 
+def _as_maps(attrs: Iterable[dict[str, str]]) -> pa.MapArray:
+    starts = pa.array([0, *accumulate(map(len, attrs))], pa.int32())
+    names = pa.array([name for a in attrs for name in a], pa.string())
+    return pa.MapArray.from_arrays(starts, names, pa.array([value for a in attrs for value in a.values()], pa.string()))
+
+
 def _as_batch(elements: list[tuple]) -> pa.RecordBatch:
-    columns = [pa.array(values, kind) for values, kind in zip(zip(*elements), ELEMENT_TYPES)]
+    columns = [pa.array(values, kind) if kind else _as_maps(values) for values, kind in zip(zip(*elements), ELEMENT_TYPES)]
     return pa.RecordBatch.from_arrays(columns, [field.name for field in ELEMENT_SCHEMA.fields])
 
 
@@ -176,8 +181,7 @@ def _elements_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         out: list[tuple] = []
         for place in range(batch.num_rows):
             visit_id, platform, html = (column[place].as_py() for column in batch.columns)
-            for node_id, last, tag, attrs, text, visible in parse_page(html):
-                out.append((visit_id, platform, node_id, last, tag, list(attrs.items()), text, visible))
+            out.extend((visit_id, platform, *element) for element in parse_page(html))
             if len(out) >= ELEMENTS_PER_BATCH:
                 yield _as_batch(out)
                 out = []
@@ -264,8 +268,8 @@ def rule_candidates(elements: DataFrame, rules: DataFrame, products: DataFrame)
     )
     el = elements.withColumn("mtext", _match_text(F.col("text")))
     matched = el.join(r, el["platform"] == r["r_platform"]).where(_rule_predicate())
-    spark = elements.sparkSession
-    no_product = spark.createDataFrame([(None, None)], "product_id string, p_text string")
+    none = F.lit(None).cast("string")
+    no_product = elements.sparkSession.range(1).select(none.alias("product_id"), none.alias("p_text"))
     prods = F.broadcast(
         products.select("product_id", _match_text(F.col("product_name")).alias("p_text")).unionByName(no_product)
     )

@@ -102,6 +102,13 @@ def test_pages_are_parsed_one_at_a_time(monkeypatch):
     ]
 
 
+def test_only_pages_need_python_workers(spark, capsys):
+    snapshots, rules, products, *_ = _inputs(spark)
+    X.rule_candidates(X.page_elements(snapshots), rules, products).explain()
+    # Only the made-up tables come from Python: pages, products, and the rules twice.
+    assert capsys.readouterr().out.count("ExistingRDD") == 4
+
+
 def test_choices_are_stored_for_the_jobs_that_read_them(spark):
     snapshots, rules, products, *_ = _inputs(spark)
     for skip_unreadable in (False, True):
