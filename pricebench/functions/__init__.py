@@ -9,6 +9,8 @@ from pricebench.functions.numeric import (
     safe_pct,
 )
 from pricebench.functions.text import (
+    has_delivery_fee,
+    has_price,
     normalize_zone,
     parse_delivery_fee,
     parse_eta_minutes,
@@ -23,6 +25,8 @@ __all__ = [
     "round_decimal",
     "round_half_even",
     "safe_pct",
+    "has_delivery_fee",
+    "has_price",
     "normalize_zone",
     "parse_delivery_fee",
     "parse_eta_minutes",

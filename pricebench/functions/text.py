@@ -38,6 +38,16 @@ def parse_delivery_fee(text: Column | str) -> Column:
     return F.when(t.rlike(FREE_DELIVERY_PATTERN), F.lit(0.0)).otherwise(parse_price(t))
 
 
+def has_price(text: Column | str) -> Column:
+    """Whether :func:`parse_price` reads an amount: any ASCII digit gives one."""
+    return _col(text).rlike("[0-9]")
+
+
+def has_delivery_fee(text: Column | str) -> Column:
+    """Whether :func:`parse_delivery_fee` reads an amount."""
+    return has_price(text) | _col(text).rlike(FREE_DELIVERY_PATTERN)
+
+
 def parse_eta_minutes(text: Column | str) -> Column:
     """Minutes in a delivery-time text: the midpoint (rounded down) of the first
     'a - b' range, else the first integer, else null. An en dash is no range."""

@@ -23,6 +23,7 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebench.functions import parse_delivery_fee, parse_eta_minutes, parse_price
+from pricebench.functions import has_delivery_fee, has_price, parse_delivery_fee, parse_eta_minutes, parse_price
 from pricebench.session import materialize
 
 ELEMENT_SCHEMA = T.StructType(
@@ -63,6 +64,14 @@ CLOSES_PARAGRAPH = frozenset(
 # Elements closed by the start of a sibling of the same kind.
 SELF_CLOSING_SIBLINGS = frozenset(["li", "p", "option", "dt", "dd", "tr", "td", "th"])
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Elements whose content may not be read as markup.
+RAW_TAGS = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
+# A tag as most are written, with the text before it: an end tag, or a start tag whose attributes are all quoted
+# and free of character references. Everything else is left to the library's parser.
+_PLAIN_TAG = re.compile(
+    r'([^<]*)<(?:/([a-zA-Z][a-zA-Z0-9]*)|([a-zA-Z][a-zA-Z0-9]*)((?:[ \t\r\n]+[a-zA-Z][a-zA-Z0-9_:-]*="[^"&]*")*))>'
+)
+_PLAIN_ATTRIBUTE = re.compile(r'([a-zA-Z][a-zA-Z0-9_:-]*)="([^"&]*)"')
 
 
 class _PageParser(HTMLParser):
@@ -76,16 +85,15 @@ class _PageParser(HTMLParser):
         self.open_tags: Counter[str] = Counter()
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        amap = {k.lower(): (v if v is not None else "") for k, v in attrs}
-        parent_hidden = self.stack[-1][3] if self.stack else False
-        parent_unrendered = self.stack[-1][4] if self.stack else False
-        hidden = (
-            parent_hidden
-            or "hidden" in amap
-            or ("style" in amap and bool(_HIDDEN_STYLE.search(amap["style"])))
-            or "hidden" in amap.get("class", "").split()
-        )
-        unrendered = parent_unrendered or tag in NON_RENDERED_TAGS
+        amap = {k.lower(): (v if v is not None else "") for k, v in attrs} if attrs else {}
+        hidden, unrendered = self.stack[-1][3:] if self.stack else (False, False)
+        if amap and not hidden:
+            hidden = (
+                "hidden" in amap
+                or ("style" in amap and bool(_HIDDEN_STYLE.search(amap["style"])))
+                or ("class" in amap and "hidden" in amap["class"].split())
+            )
+        unrendered = unrendered or tag in NON_RENDERED_TAGS
         node_id = len(self.rows)
         self.rows.append([node_id, node_id, tag, amap, "", not (hidden or unrendered)])
         if tag not in VOID_TAGS:
@@ -99,6 +107,22 @@ class _PageParser(HTMLParser):
         row[1] = len(self.rows) - 1
         row[4] = "".join(self.chunks[start:])
 
+    def parse_starttag(self, i):
+        """Reads plain tags and the texts between them, up to the first tag of another form."""
+        page, at = self.rawdata, i
+        while found := _PLAIN_TAG.match(page, at):
+            text, closed, opened, attrs = found.groups()
+            if opened and opened.lower() in RAW_TAGS:
+                break
+            if text:
+                self.handle_data(unescape(text) if "&" in text else text)
+            if closed:
+                self.handle_endtag(closed)
+            else:
+                self.handle_starttag(opened, _PLAIN_ATTRIBUTE.findall(attrs) if attrs else ())
+            at = found.end()
+        return at if at > i else super().parse_starttag(i)
+
     def handle_starttag(self, tag, attrs):
         tag = tag.lower()
         if tag in CLOSES_PARAGRAPH and self.open_tags["p"]:
@@ -218,28 +242,36 @@ def spread(pages: DataFrame) -> DataFrame:
 PAGE_FIELDS = ("card", "eta", "delivery_fee", "service_fee", UNREADABLE)
 CARD_FIELDS = ("price", "promotion")
 # Fields whose cascade continues past a visible match that does not parse.
-MUST_PARSE = {"price": parse_price, "eta": parse_eta_minutes}
+MUST_PARSE = {"price": has_price, "eta": lambda text: parse_eta_minutes(text).isNotNull()}
 # The same when unreadable matches are passed over.
-READABLE = {**MUST_PARSE, "delivery_fee": parse_delivery_fee, "service_fee": parse_price}
+READABLE = {**MUST_PARSE, "delivery_fee": has_delivery_fee, "service_fee": has_price}
 PRODUCT_TOKEN = "{product_name}"
 
 
-def _match_text(text: Column) -> Column:
-    """Text as matched by rules: white space collapsed, lower case."""
-    return F.lower(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
+def _one_spaced(text: Column) -> Column:
+    """Text with single spaces for all white space, and none around it."""
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+
+
+def _meets(attrs: Column, condition: Column) -> Column:
+    """Whether an element's attributes meet one condition of a rule."""
+    value = F.element_at(attrs, condition["name"])
+    met = F.when(condition["op"] == F.lit("equals"), value == condition["value"]).otherwise(value.contains(condition["value"]))
+    return F.coalesce(met, F.lit(False))
 
 
 def _rule_predicate() -> Column:
+    """The conditions of a rule, the cheapest first. Most rules have one condition on attributes
+    and on the text at most, so functions over arrays are only called for the others."""
     tag_ok = F.col("r_tag").isNull() | (F.col("r_tag") == F.col("tag"))
-    attrs_ok = F.forall(
-        F.col("r_attrs"),
-        lambda a: F.when(
-            a["op"] == F.lit("equals"), F.coalesce(F.element_at(F.col("attrs"), a["name"]) == a["value"], F.lit(False))
-        ).otherwise(F.coalesce(F.element_at(F.col("attrs"), a["name"]).contains(a["value"]), F.lit(False))),
+    attrs_ok = (F.size("r_attrs") == 0) | (
+        _meets(F.col("attrs"), F.col("r_attr"))
+        & ((F.size("r_attrs") == 1) | F.forall("r_attrs", lambda a: _meets(F.col("attrs"), a)))
     )
-    text_ok = F.forall(
-        F.col("r_text"),
-        lambda t: (t == F.lit(PRODUCT_TOKEN)) | F.col("mtext").contains(F.lower(t)),
+    # White space matters only to words that hold some.
+    text = F.when(F.col("r_spaced"), _one_spaced(F.col("lower_text"))).otherwise(F.col("lower_text"))
+    text_ok = (F.size("r_words") == 0) | (
+        text.contains(F.col("r_word")) & ((F.size("r_words") == 1) | F.forall("r_words", lambda w: text.contains(w)))
     )
     return tag_ok & attrs_ok & text_ok
 
@@ -256,6 +288,7 @@ def rule_candidates(elements: DataFrame, rules: DataFrame, products: DataFrame)
         "platform", F.lit(UNREADABLE).alias("field"), F.lit(1).alias("rank"), F.lit(UNREADABLE).alias("tag"),
         F.array().cast(rules.schema["attrs"].dataType).alias("attrs"), F.array().cast("array<string>").alias("text_contains"),
     )
+    words = F.transform(F.filter("text_contains", lambda t: ~t.eqNullSafe(F.lit(PRODUCT_TOKEN))), F.lower)
     r = F.broadcast(
         rules.unionByName(unreadable, allowMissingColumns=True).select(
             F.col("platform").alias("r_platform"),
@@ -263,32 +296,31 @@ def rule_candidates(elements: DataFrame, rules: DataFrame, products: DataFrame)
             "rank",
             F.col("tag").alias("r_tag"),
             F.col("attrs").alias("r_attrs"),
-            F.col("text_contains").alias("r_text"),
+            F.get("attrs", F.lit(0)).alias("r_attr"),
+            words.alias("r_words"),
+            F.get(words, F.lit(0)).alias("r_word"),
+            F.exists(words, lambda w: w.rlike(r"(?U)\s")).alias("r_spaced"),
+            F.array_contains("text_contains", F.lit(PRODUCT_TOKEN)).alias("needs_product"),
         ).dropDuplicates(["r_platform", "field", "rank"])
     )
-    el = elements.withColumn("mtext", _match_text(F.col("text")))
+    el = elements.withColumn("lower_text", F.lower("text"))
     matched = el.join(r, el["platform"] == r["r_platform"]).where(_rule_predicate())
-    none = F.lit(None).cast("string")
-    no_product = elements.sparkSession.range(1).select(none.alias("product_id"), none.alias("p_text"))
-    prods = F.broadcast(
-        products.select("product_id", _match_text(F.col("product_name")).alias("p_text")).unionByName(no_product)
-    )
-    needs_product = F.array_contains(F.col("r_text"), F.lit(PRODUCT_TOKEN))
-    pairs = matched.join(
-        prods,
-        F.when(needs_product, F.col("p_text").isNotNull() & F.col("mtext").contains(F.col("p_text"))).otherwise(
-            F.col("p_text").isNull()
-        ),
+    no_product = elements.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("product_id"), F.lit(None).cast("string").alias("name"), F.lit(False).alias("is_product")
     )
+    names = products.select("product_id", F.lower(_one_spaced(F.col("product_name"))).alias("name"), F.lit(True).alias("is_product"))
+    p = F.broadcast(names.unionByName(no_product))
+    shown = matched.withColumn("shown", F.when(F.col("needs_product"), _one_spaced(F.col("lower_text"))))
+    pairs = shown.join(p, (shown["needs_product"] == p["is_product"]) & (~p["is_product"] | shown["shown"].contains(p["name"])))
     keep = ["visit_id", "platform", "field", "rank", "product_id", "node_id", "last_descendant_id", "text", "visible"]
     return pairs.select(*keep)
 
 
-def _accepted(field: Column, text: Column, visible: Column, parsers: dict) -> Column:
-    ok = visible | (field == F.lit(UNREADABLE))
-    for name, parser in parsers.items():
-        ok = F.when(field == F.lit(name), visible & parser(text).isNotNull()).otherwise(ok)
-    return ok
+def _accepted(field: Column, text: Column, visible: Column, readable: dict) -> Column:
+    ok = F.lit(True)
+    for name, test in readable.items():
+        ok = F.when(field == F.lit(name), test(text)).otherwise(ok)
+    return (visible & ok) | (field == F.lit(UNREADABLE))
 
 
 def _cascade(cands: DataFrame, keys: list[str], skip_unreadable: bool) -> DataFrame:
@@ -329,6 +361,8 @@ def match_selectors(
     once, and a lost executor does not send the pages back through Python.
     What is chosen is written as well, since most jobs read it several times.
     """
+    if skip_unreadable:
+        elements = elements.where(F.col("visible") | (F.col("tag") == F.lit(UNREADABLE)))
     cands = rule_candidates(elements, rules, products)
     if skip_unreadable:
         cands = cands.where(_accepted(F.col("field"), F.col("text"), F.col("visible"), READABLE))

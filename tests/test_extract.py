@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from pricebench.functions import has_delivery_fee, has_price, parse_delivery_fee, parse_price
 from pricebench.operators import assemble as AS
 from pricebench.operators import extract as X
 from pricebench.plans.analysis import observations_from_pages
@@ -109,6 +112,52 @@ def test_only_pages_need_python_workers(spark, capsys):
     assert capsys.readouterr().out.count("ExistingRDD") == 4
 
 
+def test_plain_tags_are_read_in_runs(monkeypatch):
+    calls = []
+    library = X.HTMLParser.parse_starttag
+    monkeypatch.setattr(X.HTMLParser, "parse_starttag", lambda self, i: calls.append(i) or library(self, i))
+    X.parse_page('<div class="card"><h3>Taco &amp; Sopa</h3><span data-qa="price">$1</span></div>')
+    assert not calls
+
+
+def test_runs_of_plain_tags_give_the_same_elements(monkeypatch):
+    # Made-up pieces of well-formed and broken markup.
+    pieces = [
+        "<p>", "</p>", '<DIV Class="a hidden">', "<div hidden>", "</div>", "<li>", "<ul>", "</ul>", "<br/>", "<img src=a>",
+        '<a href="?x&amp;y">', "</a >", "<!-- <b> -->", "<?pi?>", "<script>a<b</script>", "<title>a<b></title>", "a &lt; b", "&", "<",
+        '"', " ", '<b a="1" A="<2>">', '<b a="1"b="2">', "</", '<p\n id="q">', '<i style="display:none">',
+    ]
+    dice = random.Random(7)
+    pages = ["".join(dice.choices(pieces, k=12)) for _ in range(3000)] + [PAGE]
+    in_runs = [X.parse_page(page) for page in pages]
+    monkeypatch.setattr(X, "_PLAIN_TAG", re.compile("(?!)"))
+    assert in_runs == [X.parse_page(page) for page in pages]
+
+
+def test_texts_with_an_amount(spark):
+    texts = ["$1,299.50", "2 x $99", "Gratis", "", None, "12.", "9" * 400, "٣", "Consultar", "envío FREE", "$ , 5"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        has_price("t").alias("price"), parse_price("t").isNotNull().alias("read_price"),
+        has_delivery_fee("t").alias("fee"), parse_delivery_fee("t").isNotNull().alias("read_fee"),
+    )
+    for r in found.collect():
+        assert bool(r["price"]) == r["read_price"] and bool(r["fee"]) == r["read_fee"]
+
+
+def test_rules_with_several_conditions(spark):
+    # Made-up page and rules.
+    page = '<p class="a b" id="x">Costo  de\u00a0Envío $5</p><p class="a">Costo de envío $6</p>'
+    rules = [
+        ("Alfa", "delivery_fee", 1, "p", [_a("class", "contains", "a"), _a("id", "equals", "y")], []),
+        ("Alfa", "delivery_fee", 2, None, [_a("class", "contains", "a"), _a("id", "equals", "x")], ["costo DE envío", "$5"]),
+        ("Alfa", "delivery_fee", 3, "p", [], ["Costo", "$6"]),
+    ]
+    snapshots, _, products, *_ = _inputs(spark)
+    elements = X.page_elements(snapshots.where("visit_id = 1").withColumn("html", F.lit(page)))
+    found = X.rule_candidates(elements, spark.createDataFrame(rules, RULE_SCHEMA), products).collect()
+    assert sorted((r["rank"], r["node_id"]) for r in found) == [(2, 0), (3, 1)]
+
+
 def test_choices_are_stored_for_the_jobs_that_read_them(spark):
     snapshots, rules, products, *_ = _inputs(spark)
     for skip_unreadable in (False, True):
