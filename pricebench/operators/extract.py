@@ -213,15 +213,18 @@ def _elements_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield _as_batch(out)
 
 
-def page_elements(snapshots: DataFrame) -> DataFrame:
-    """One row per element of each stored page (pages without HTML give none).
+def page_elements(snapshots: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+    """One row per element of each stored page (pages without HTML give none), or only of the pages of ``visits``.
 
     The parser is shipped to the executors by value, so workers need only
     the standard library and Arrow, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pages = snapshots.where(F.col("html").isNotNull()).select("visit_id", "platform", "html")
-    return spread(pages).mapInArrow(_elements_of_batches, ELEMENT_SCHEMA)
+    pages = spread(pages)
+    if visits is not None:  # joined only now, as counting the partitions of a join would run it
+        pages = pages.join(visits.select("visit_id"), "visit_id", "left_semi")
+    return pages.mapInArrow(_elements_of_batches, ELEMENT_SCHEMA)
 
 
 def spread(pages: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def suggest_selector_rules(
     lost = materialize(pages.join(read, ["visit_id", "field"], "left_anti"), "fields_lost")
 
     # Only pages that lost a field are parsed again.
-    elements = X.page_elements(stored.join(lost, "visit_id", "left_semi")).where("visible")
+    elements = X.page_elements(stored, lost).where("visible")
     held = (
         elements.select("visit_id", "tag", wording(F.col("text")).alias("wording"), F.explode(_marks(F.col("attrs"))).alias("mark"))
         .groupBy("visit_id", "tag", "mark", "wording")

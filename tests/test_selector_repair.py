@@ -61,3 +61,11 @@ def test_nothing_to_suggest(spark, tables):
     rules, products = tables
     for layouts in ([], [OLD] * 4, [NEW] * 4, [OLD] * 4 + [NEW] * 2):
         assert suggest_selector_rules(_pages(spark, layouts), rules, products).count() == 0
+
+
+def test_lost_pages_are_chosen_once(spark, tables, monkeypatch):
+    # Whatever is spread has its partitions counted, which runs the joins it holds.
+    spread, joins = X.spread, []
+    monkeypatch.setattr(X, "spread", lambda pages: joins.append("Join" in pages._jdf.queryExecution().toString()) or spread(pages))
+    suggest_selector_rules(_pages(spark, [OLD, NEW]), *tables)
+    assert joins == [False, False]
