@@ -5,6 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _UNSAFE = re.compile(r"\s (?:\s|\Z)")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 
@@ -20,6 +24,17 @@ def split_words(text: str) -> list[str]:
     return _BETWEEN.split(text) if _UNSAFE.search(text) else text.split(" ")
 
 
+def split_texts(texts: list[str]) -> pa.ListArray:
+    """The parts that :func:`split_words` finds in each text, as an Arrow array."""
+    unsafe = [at for at, text in enumerate(texts) if _UNSAFE.search(text)]
+    found = pc.split_pattern(pa.array(texts, pa.string()), " ")
+    if not unsafe:
+        return found
+    places = np.arange(len(texts))
+    places[unsafe] = len(texts) + np.arange(len(unsafe))
+    return pa.concat_arrays([found, pa.array([split_words(texts[at]) for at in unsafe], found.type)]).take(pa.array(places))
+
+
 def text_groups(texts: Iterable[str | None], most: int = 4 << 20) -> Iterator[list[str | None]]:
     """Neighbouring texts in groups of bounded length, or single longer ones."""
     group, size = [], 0
