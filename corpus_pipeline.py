@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +70,10 @@ def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         coder = bpe.coder(vocabulary.value, lexicon)
         for batch in batches:
             start = 0
-            for texts in text_groups(batch.column("text").to_pylist(), 1 << 20):
-                found = list(coder.encode_all(texts))
-                exact = [coder.decode(ids) == (text or "") for text, ids in zip(texts, found, strict=True)]
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.array(np.frombuffer(b"".join(found), np.int32))
-                added = [pa.ListArray.from_arrays(pa.array(ends), ids), pa.array(exact, pa.bool_())]
+            for texts in text_groups(batch.column("text").to_pylist(), bpe.GROUP):
+                ids = coder.encode_lists(texts)
+                exact = [decoded == (text or "") for text, decoded in zip(texts, coder.decode_lists(ids), strict=True)]
+                added = [ids.cast(pa.list_(pa.int32())), pa.array(exact, pa.bool_())]
                 yield pa.RecordBatch.from_arrays([*batch.slice(start, len(texts)).columns, *added], names)
                 start += len(texts)
 

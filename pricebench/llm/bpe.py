@@ -22,19 +22,19 @@ import json
 import os
 import uuid
 from array import array
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebench.llm.tokens import split_words, text_groups
+from pricebench.llm.tokens import IDS, WordEncoder, cut_lists, split_texts, text_groups
 from pricebench.llm.transducer import Lexicon, compile_lexicon
 from pricebench.session import materialize, new_work_dir
 
@@ -43,12 +43,15 @@ PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: Pretokens of up to so many characters are merged together, so many at a time; longer ones with a queue each.
 SHORT = 40
 TOGETHER = 20_000
-#: Words and pretokens kept with their ids; when there are more, only those just met again stay.
-REMEMBERED = 100_000
+#: Characters of texts that are encoded together.
+GROUP = 2 << 20
+#: Words kept with their ids; when there are more, only those just met again stay.
+REMEMBERED = 200_000
 #: The rank of pairs that don't merge.
 APART = (1 << 31) - 1
 PLACE_BITS = 32
-COUNTED = 500_000
+#: Characters of texts whose words are counted together before they are sent on.
+COUNTED = 16 << 20
 #: Counts that differ by less than about 1 % are one class when frequent words are chosen.
 CLASSES_PER_DOUBLING = 64
 
@@ -60,22 +63,38 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-class BytePairCoder:
+def join_pieces(pieces: pa.LargeBinaryArray, ids: pa.ListArray) -> Iterator[memoryview]:
+    """For each list of ids, the pieces at these places in a row."""
+    found = pieces.take(ids.values)
+    ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy()))
+    content, cuts = memoryview(found.buffers()[2] or b""), ends[ids.offsets.to_numpy()].tolist()
+    return (content[start:end] for start, end in zip(cuts, cuts[1:], strict=False))
+
+
+def interleave(chosen: np.ndarray, yes: Iterable[pa.ListArray], no: Iterable[pa.ListArray]) -> pa.ListArray:
+    """Lists in one order, of which those ``chosen`` come from ``yes`` and the others from ``no``."""
+    places = np.where(chosen, np.cumsum(chosen) - 1, np.count_nonzero(chosen) + np.cumsum(~chosen) - 1)
+    return pa.concat_arrays([*yes, *no]).take(pa.array(places))
+
+
+class BytePairCoder(WordEncoder):
     """Encodes and decodes with the vocabulary file's content, and an optional lexicon."""
 
     def __init__(self, vocabulary: str, lexicon: Lexicon | None = None):
+        super().__init__(REMEMBERED)
         stored = json.loads(vocabulary)
         letters, tokens = _byte_letters(), stored["model"]["vocab"]
         self.bytes = {i: bytes(letters[c] for c in token) for token, i in tokens.items()}
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.bytes.update((i, content.encode()) for content, i in self.special.items())
+        self.spelled = pa.array([self.bytes.get(i) for i in range(max(self.bytes, default=0) + 1)], pa.large_binary())
         self.letter_ids = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self.letter_ids[byte] = tokens[letter]
         pairs = [tuple(m if isinstance(m, list) else m.split(" ")) for m in stored["model"]["merges"]]
         self.joined = np.array([tokens[a + b] for a, b in pairs] or [0], np.int64)
         self.merges = {(tokens[a], tokens[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self.width = max(self.bytes, default=0) + 1
+        self.width = len(self.spelled)
         keys = np.array([a * self.width + b for a, b in self.merges], np.int64)
         order = np.argsort(keys)
         self.pairs = np.append(keys[order], np.iinfo(np.int64).max)
@@ -83,15 +102,13 @@ class BytePairCoder:
         longest = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, longest)) + ")").split if longest else None
         self.lexicon = lexicon
-        self.after_space: dict[str, bytes] = {}
-        self.merged: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.width + right
         at = np.searchsorted(self.pairs, keys)
         return np.where(self.pairs[at] == keys, self.ranks[at], APART)
 
-    def _merge_together(self, words: list[str]) -> list[bytes]:
+    def _merge_together(self, words: list[str]) -> pa.ListArray:
         """In every step each word joins its pair of lowest rank, the leftmost of equal ones, until none is left."""
         spelled = [word.encode() for word in words]
         ends = np.cumsum([len(s) for s in spelled])
@@ -119,11 +136,10 @@ class BytePairCoder:
             left = np.concatenate([at[at > 0] - 1, at])
             left = left[~last[left]]
             rank[left] = self._rank(ids[left], ids[left + 1])
-        stored = result[kept].astype(np.uint32).tobytes()
-        cuts = [0, *(4 * np.cumsum(kept)[ends - 1]).tolist()]
-        return [stored[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        cuts = np.append(0, np.cumsum(kept)[ends - 1])
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(result[kept], pa.uint32()))
 
-    def _merge_long(self, word: str) -> bytes:
+    def _merge_long(self, word: str) -> list[int]:
         """Keeps the pairs in a queue, so time grows little more than the length."""
         ids = self.letter_ids[np.frombuffer(word.encode(), np.uint8)].tolist()
         following, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
@@ -144,7 +160,7 @@ class BytePairCoder:
             for left, here in ((before[at], at), (at, following[at])):
                 if left >= 0 and here < len(ids) and (new := self.merges.get((ids[left], ids[here]))) is not None:
                     heapq.heappush(queue, (new, left, (ids[left], ids[here])))
-        return array("I", [i for i in ids if i >= 0]).tobytes()
+        return [i for i in ids if i >= 0]
 
     def _pretokens(self, parts: list[str]) -> list[list[str]]:
         """The pretokens and special tokens of each part."""
@@ -154,41 +170,48 @@ class BytePairCoder:
         pieces = (self.split_special(part) for part in parts)
         return [[t for p in found for t in ([p] if p in self.special else PRETOKENS.findall(p))] for found in pieces]
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The ids, as 32-bit integers, of parts of texts that no token crosses."""
+    def _merge(self, pretokens: list[str]) -> pa.ListArray:
+        """The ids of different pretokens and special tokens."""
+        alone = np.array([len(pretoken) > SHORT or pretoken in self.special for pretoken in pretokens], bool)
+        short = [pretoken for pretoken, is_alone in zip(pretokens, alone.tolist(), strict=True) if not is_alone]
+        others = [pretokens[at] for at in np.flatnonzero(alone).tolist()]
+        found = [[self.special[other]] if other in self.special else self._merge_long(other) for other in others]
+        groups = (short[at : at + TOGETHER] for at in range(0, len(short), TOGETHER))
+        return interleave(alone, [pa.array(found, IDS)], map(self._merge_together, groups))
+
+    def _part_lists(self, parts: list[str]) -> pa.ListArray:
         found = self.lexicon.find(parts) if self.lexicon else [None] * len(parts)
         split = self._pretokens([part for part, ids in zip(parts, found, strict=True) if ids is None])
-        asked = set(chain.from_iterable(split))
-        if len(self.merged) > REMEMBERED:
-            self.merged = {pretoken: self.merged[pretoken] for pretoken in asked.intersection(self.merged)}
-        known = self.merged
-        known.update((content, array("I", [i]).tobytes()) for content, i in self.special.items())
-        new = list(asked.difference(known))
-        short = [pretoken for pretoken in new if len(pretoken) <= SHORT]
-        for at in range(0, len(short), TOGETHER):
-            group = short[at : at + TOGETHER]
-            known.update(zip(group, self._merge_together(group), strict=True))
-        long = {pretoken: self._merge_long(pretoken) for pretoken in new if len(pretoken) > SHORT}
-        merged = (b"".join([known[t] if t in known else long[t] for t in pretokens]) for pretokens in split)
-        return [next(merged) if ids is None else ids for ids in found]
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[array]:
+        pretokens = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        merged = self._merge(pretokens.dictionary.to_pylist()).take(pretokens.indices)
+        cuts = merged.offsets.take(pa.array(np.cumsum([0, *map(len, split)])))
+        known = [np.frombuffer(ids, np.uint32) for ids in found if ids is not None]
+        is_known = np.array([ids is not None for ids in found], bool)
+        return interleave(is_known, [pa.array(known, IDS)], [pa.ListArray.from_arrays(cuts, merged.values)])
+
+    def encode_first(self, parts: pa.StringArray) -> pa.ListArray:
+        return self._part_lists(parts.to_pylist())
+
+    def encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        return self._part_lists([" " + word for word in words.to_pylist()])
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids, as 32-bit integers, of parts of texts that no token crosses."""
+        return [ids.tobytes() for ids in cut_lists(self._part_lists(parts))]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
-        for group in text_groups(texts, 1 << 20):
-            split = [split_words(text or "") for text in group]
-            asked = set().union(*(rest for _, *rest in split))
-            if len(self.after_space) > REMEMBERED:
-                self.after_space = {word: self.after_space[word] for word in asked.intersection(self.after_space)}
-            known = self.after_space
-            new = list(asked.difference(known))
-            known.update(zip(new, self.encode_parts([" " + word for word in new]), strict=True))
-            for first, (_, *rest) in zip(self.encode_parts([parts[0] for parts in split]), split, strict=True):
-                yield array("I", b"".join([first, *map(known.__getitem__, rest)]))
+        for group in text_groups(texts, GROUP):
+            yield from cut_lists(self.encode_lists(group))
 
     def encode(self, text: str | None) -> list[int]:
         """The token ids of one text."""
         return next(self.encode_all([text])).tolist()
 
+    def decode_lists(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of token ids; bytes that aren't valid UTF-8 become replacement characters."""
+        return [str(text, "utf-8", "replace") for text in join_pieces(self.spelled, ids)]
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that aren't valid UTF-8 become replacement characters."""
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -197,19 +220,17 @@ class BytePairCoder:
 def count_words(texts: DataFrame) -> DataFrame:
     """``word``, ``count`` over the first column of ``texts``; words keep the space before them."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.iloc[:, 0]:
-                found.update(split_words(text)[1:])
-                if len(found) > COUNTED:
-                    yield pd.DataFrame(found.items(), columns=["word", "count"])
-                    found.clear()
-        if found:
-            yield pd.DataFrame(found.items(), columns=["word", "count"])
+            for group in text_groups(batch.column(0).to_pylist(), COUNTED):
+                split = split_texts(group)
+                follows = np.ones(len(split.values), bool)
+                follows[split.offsets.to_numpy()[:-1]] = False
+                found = split.values.filter(pa.array(follows)).value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "count"])
 
     present = texts.where(F.col(texts.columns[0]).isNotNull())
-    counted = present.mapInPandas(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counted = present.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
     return counted.select(F.concat(F.lit(" "), "word").alias("word"), "count")
 
 

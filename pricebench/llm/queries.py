@@ -7,9 +7,9 @@ as ``<name>.parquet``, and returns one row for each document or page.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from pricebench.llm import simhash as SH
 from pricebench.llm import token_files as TF
 from pricebench.llm import whitening as WH
 from pricebench.llm.batches import texts_function
+from pricebench.llm.tokens import text_groups
 from pricebench.session import materialize, new_work_dir
 from pricebench.sources.tables import read_table
 
@@ -130,10 +131,13 @@ def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = BP.publish_lexicon(docs.select("text"), BP.default_vocabulary())
 
     def digests(texts: list[str | None]) -> Iterator[tuple[int, str, str]]:
-        coder, written = BP.coder(vocabulary.value, lexicon), cache(str)
-        for ids in coder.encode_all(texts):
-            listed, decoded = ",".join(map(written, ids)), coder.decode(ids)
-            yield len(ids), sha256(listed.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
+        coder = BP.coder(vocabulary.value, lexicon)
+        numbers = pa.array([b",%d" % i for i in range(coder.width)], pa.large_binary())
+        for group in text_groups(texts, BP.GROUP):
+            ids = coder.encode_lists(group)
+            sizes = ids.value_lengths().to_pylist()
+            for size, listed, decoded in zip(sizes, BP.join_pieces(numbers, ids), coder.decode_lists(ids), strict=True):
+                yield size, sha256(listed[1:]).hexdigest(), sha256(decoded.encode()).hexdigest()
 
     found = texts_function("n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
     return docs.select("doc_id", found(F.col("text")).alias("found")).select("doc_id", "found.*")

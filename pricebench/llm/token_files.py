@@ -35,27 +35,24 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricebench.llm.batches import sample_documents
-from pricebench.llm.tokens import split_texts, text_groups
+from pricebench.llm.tokens import IDS, WordEncoder, cut_lists, text_groups
 
 END = 0
 BLOCK_BYTES = 1 << 18
 REMEMBERED = 400_000
 #: Words that the library encodes as one string.
 TOGETHER = 100
-IDS = pa.list_(pa.uint32())
 BLOCKS = (
     "part int, first_id long, n_ids long, doc_ids array<long>, counts array<long>, offsets array<long>,"
     " frames binary, dictionary string"
 )
 
 
-class LibraryEncoder:
-    """Encodes texts with the tokenizers library, every distinct word once.
-
-    Words and their ids are kept in Arrow arrays, so that no step but the library's own handles single words.
-    """
+class LibraryEncoder(WordEncoder):
+    """Encodes texts with the tokenizers library, every distinct word once."""
 
     def __init__(self, vocabulary: str):
+        super().__init__(REMEMBERED)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
@@ -65,14 +62,16 @@ class LibraryEncoder:
         sizes |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.token_bytes = np.zeros(max(sizes, default=0) + 1, np.int64)
         self.token_bytes[list(sizes)] = list(sizes.values())
-        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], IDS)
 
     def _ids(self, parts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of each word with a space before it. The library gets lines of many words, as each call for
-        a string costs more than a word; the sizes of the tokens in bytes tell where a word ends."""
+    def encode_first(self, parts: pa.StringArray) -> pa.ListArray:
+        return pa.array(self._ids(parts.to_pylist()), IDS)
+
+    def encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """The library gets lines of many words, as each call for a string costs more than a word; the sizes
+        of the tokens in bytes tell where a word ends."""
         sizes = pc.binary_length(words).to_numpy()
         bare = pc.binary_length(pc.utf8_rtrim_whitespace(words)).to_numpy()
         # White space at the end of a word could join the next space, so such a word ends its line.
@@ -83,37 +82,10 @@ class LibraryEncoder:
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes + 1)) + 1
         return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(ids))
 
-    def _places(self, words: pa.StringArray) -> np.ndarray:
-        """Where each of some different words stands among the known ones, to which new words are added."""
-        found = pc.index_in(words, value_set=self.words)
-        if len(self.words) > REMEMBERED:  # only words just met again stay
-            met = found.drop_null()
-            self.words, self.word_ids = self.words.take(met), self.word_ids.take(met)
-            found = pc.index_in(words, value_set=self.words)
-        missing = found.is_null()
-        new = words.filter(missing)
-        if len(new):
-            added = pa.array(np.arange(len(self.words), len(self.words) + len(new)), pa.int32())
-            found = pc.replace_with_mask(found, missing, added)
-            self.word_ids = pa.concat_arrays([self.word_ids, self._encode_words(new)])
-            self.words = pa.concat_arrays([self.words, new])
-        return found.to_numpy()
-
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers, with the end id."""
-        split = split_texts([text or "" for text in texts])
-        starts, ends = split.offsets.to_numpy()[:-1], split.offsets.to_numpy()[1:]
-        first = pa.array(self._ids(split.values.take(pa.array(starts)).to_pylist()), IDS)
-        # The first part of a text has no space before it: an empty word holds its place.
-        is_first = np.zeros(len(split.values), bool)
-        is_first[starts] = True
-        words = pc.if_else(pa.array(is_first), "", split.values).dictionary_encode()
-        places = self._places(words.dictionary)[words.indices.to_numpy()]
-        places[starts] = len(self.words) + np.arange(len(split))
-        found = pa.concat_arrays([self.word_ids, first]).take(pa.array(places))
-        ids, cuts = found.flatten().to_numpy(), found.offsets.to_numpy()[ends].tolist()
-        for start, end in zip([0, *cuts], cuts, strict=False):
-            yield ids[start:end].tobytes() + END.to_bytes(4, "little")
+        for ids in cut_lists(self.encode_lists(texts)):
+            yield ids.tobytes() + END.to_bytes(4, "little")
 
 
 @lru_cache(maxsize=2)

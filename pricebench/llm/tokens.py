@@ -1,4 +1,4 @@
-"""Splitting texts where a byte-level tokenizer splits them too."""
+"""Splitting texts where a byte-level tokenizer splits them too, and encoding every different word once."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 _UNSAFE = re.compile(r"\s (?:\s|\Z)")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+IDS = pa.list_(pa.uint32())
 
 
 def split_words(text: str) -> list[str]:
@@ -46,3 +47,59 @@ def text_groups(texts: Iterable[str | None], most: int = 4 << 20) -> Iterator[li
         size += len(text or "")
     if group:
         yield group
+
+
+def cut_lists(ids: pa.ListArray) -> Iterator[np.ndarray]:
+    """Each list of ids as an array of its own."""
+    content, cuts = ids.values.to_numpy(), ids.offsets.to_numpy().tolist()
+    return (content[start:end] for start, end in zip(cuts, cuts[1:], strict=False))
+
+
+class WordEncoder:
+    """Encodes texts word by word. Subclasses encode the words that aren't known yet.
+
+    Words and their ids are kept in Arrow arrays, so that no step here handles single words. When there are
+    more than ``remembered``, only those just met again stay.
+    """
+
+    def __init__(self, remembered: int):
+        self.remembered = remembered
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], IDS)
+
+    def encode_first(self, parts: pa.StringArray) -> pa.ListArray:
+        """The ids of parts as they are."""
+        raise NotImplementedError
+
+    def encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each word with a space before it."""
+        raise NotImplementedError
+
+    def _places(self, words: pa.StringArray) -> np.ndarray:
+        """Where each of some different words stands among the known ones, to which new words are added."""
+        found = pc.index_in(words, value_set=self.words)
+        if len(self.words) > self.remembered:
+            met = found.drop_null()
+            self.words, self.word_ids = self.words.take(met), self.word_ids.take(met)
+            found = pc.index_in(words, value_set=self.words)
+        missing = found.is_null()
+        new = words.filter(missing)
+        if len(new):
+            added = pa.array(np.arange(len(self.words), len(self.words) + len(new)), pa.int32())
+            found = pc.replace_with_mask(found, missing, added)
+            self.word_ids = pa.concat_arrays([self.word_ids, self.encode_words(new)])
+            self.words = pa.concat_arrays([self.words, new])
+        return found.to_numpy()
+
+    def encode_lists(self, texts: list[str | None]) -> pa.ListArray:
+        """The token ids of each text."""
+        split = split_texts([text or "" for text in texts])
+        starts, ends = split.offsets.to_numpy()[:-1], split.offsets.to_numpy()
+        first = self.encode_first(split.values.take(pa.array(starts)))
+        # The first part of a text has no space before it: an empty word holds its place.
+        is_first = np.zeros(len(split.values), bool)
+        is_first[starts] = True
+        words = pc.if_else(pa.array(is_first), "", split.values).dictionary_encode()
+        places = self._places(words.dictionary)[words.indices.to_numpy()]
+        places[starts] = len(self.words) + np.arange(len(split))
+        found = pa.concat_arrays([self.word_ids, first]).take(pa.array(places))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(ends)), found.values)
